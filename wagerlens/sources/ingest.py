@@ -92,18 +92,23 @@ def key_report(df: DataFrame, key: str) -> DataFrame:
     return out.withColumn("reason", reason)
 
 
-def split_slice(slice_df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Accepted rows (one distinct row per non-NULL key) and rejected keys.
+def split_slice(slice_df: DataFrame, key: str, keep_last_by: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Accepted rows (one row per non-NULL key) and rejected keys.
 
-    Identical repeats count once. A key with two different rows, or a NULL
-    key, is rejected as a whole.
+    Identical repeats count once. By default a key with two different rows,
+    or a NULL key, is rejected as a whole. With ``keep_last_by`` (a column
+    giving arrival order) a conflicting key keeps its last arrival and is
+    still reported; only NULL keys are dropped.
     """
-    columns = slice_df.columns
-    grouped = slice_df.distinct().groupBy(key).agg(
-        F.count(F.lit(1)).alias("_versions"),
-        F.any_value(F.struct(*[F.col(c) for c in columns])).alias("_row"),
-    )
-    accepted = grouped.where(F.col(key).isNotNull() & (F.col("_versions") == 1)).select("_row.*")
+    columns = [c for c in slice_df.columns if c != keep_last_by]
+    rows = slice_df.dropDuplicates(columns) if keep_last_by else slice_df.distinct()
+    row = F.struct(*[F.col(c) for c in columns])
+    pick = F.max_by(row, F.col(keep_last_by)) if keep_last_by else F.any_value(row)
+    grouped = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"), pick.alias("_row"))
+    usable = F.col(key).isNotNull()
+    if not keep_last_by:
+        usable = usable & (F.col("_versions") == 1)
+    accepted = grouped.where(usable).select("_row.*")
     rejected = grouped.where(F.col(key).isNull() | (F.col("_versions") > 1)).select(
         key, F.col("_versions").alias("versions"),
         F.when(F.col(key).isNull(), "null_key").otherwise("conflict").alias("reason"),
@@ -182,7 +187,7 @@ class MergeResult:
 
 
 def upsert(spark: SparkSession, target: str, source_rows: DataFrame, spec: FactSpec,
-           quarantine: str | None = None) -> MergeResult:
+           quarantine: str | None = None, keep_last_by: str | None = None) -> MergeResult:
     """Merge ``source_rows`` into the partitioned copy at ``target`` by key.
 
     Creates the copy when it is missing. Rejected keys (NULL or conflicting
@@ -190,10 +195,10 @@ def upsert(spark: SparkSession, target: str, source_rows: DataFrame, spec: FactS
     Returns the merged table, a one-row report (updated, inserted, affected,
     rejected) and the rejected keys.
     """
-    columns = source_rows.columns
+    columns = [c for c in source_rows.columns if c != keep_last_by]
     key = spec.key
     finish_pending(spark, target)
-    accepted, rejected = split_slice(source_rows, key)
+    accepted, rejected = split_slice(source_rows, key, keep_last_by)
     accepted = with_partition(accepted, spec)
     schema = accepted.schema
 
