@@ -59,42 +59,49 @@ def is_permanently_excluded(self_exclude: str = "SelfExclude") -> Column:
     return X.truthy(X.after_day(self_exclude, R.PERMANENT_AFTER))
 
 
-def lifetime_days(accounts: DataFrame, clock: Clock, rules: AccountRules = R.DEFAULT_ACCOUNT_RULES) -> DataFrame:
+def lifetime_days_column(clock: Clock) -> Column:
     end = (
         F.when(X.after_day("ClosedDate", R.UNSET_BEFORE), F.to_date("ClosedDate"))
         .when(is_permanently_excluded(), F.to_date("SelfExcludeSetOn"))
         .otherwise(day(clock.as_of))
     )
-    return metric_accounts(accounts, rules).select(
-        "AccountID", F.datediff(end, F.to_date("DateOpened")).alias("lifetime_days")
-    )
+    return F.datediff(end, F.to_date("DateOpened")).alias("lifetime_days")
 
 
-def affiliate_status(accounts: DataFrame, rules: AccountRules = R.DEFAULT_ACCOUNT_RULES) -> DataFrame:
+def lifetime_days(accounts: DataFrame, clock: Clock, rules: AccountRules = R.DEFAULT_ACCOUNT_RULES) -> DataFrame:
+    return metric_accounts(accounts, rules).select("AccountID", lifetime_days_column(clock))
+
+
+def affiliate_name_column(rules: AccountRules = R.DEFAULT_ACCOUNT_RULES) -> Column:
     unmanaged = X.starts_with_literal(F.upper(F.col("AffiliateName")), rules.unmanaged_affiliate_prefix)
-    name = F.when(unmanaged, F.lit(None).cast("string")).otherwise(F.col("AffiliateName"))
-    a = metric_accounts(accounts, rules).select("AccountID", name.alias("affiliate_name"))
-    managed = (
+    return F.when(unmanaged, F.lit(None).cast("string")).otherwise(F.col("AffiliateName")).alias("affiliate_name")
+
+
+def managed_column(rules: AccountRules = R.DEFAULT_ACCOUNT_RULES) -> Column:
+    """Reads ``affiliate_name`` (see :func:`affiliate_name_column`)."""
+    return (
         F.when(F.col("affiliate_name").isNull(), F.lit("Organic"))
         .when(F.col("affiliate_name") == rules.restricted_affiliate, F.lit("Restricted"))
         .otherwise(F.lit("Managed"))
-    )
-    return a.withColumn("Managed", managed)
+    ).alias("Managed")
+
+
+def affiliate_status(accounts: DataFrame, rules: AccountRules = R.DEFAULT_ACCOUNT_RULES) -> DataFrame:
+    a = metric_accounts(accounts, rules).select("AccountID", affiliate_name_column(rules))
+    return a.select("*", managed_column(rules))
 
 
 def trading_profiles(accounts: DataFrame, rules: AccountRules = R.DEFAULT_ACCOUNT_RULES) -> DataFrame:
     return metric_accounts(accounts, rules).select("AccountID", X.trading_profile().alias("trading_profile"))
 
 
-def rg_status(accounts: DataFrame, statuses: DataFrame, clock: Clock,
-              rules: AccountRules = R.DEFAULT_ACCOUNT_RULES) -> DataFrame:
-    """Responsible-gambling status and the exclusion columns of the metrics table."""
-    a = with_status(metric_accounts(accounts, rules), statuses)
+def rg_columns(clock: Clock) -> list[Column]:
+    """Status and exclusion columns; reads ``Status`` and the raw account columns."""
     perm = is_permanently_excluded()
-    limits = [F.col(c) for c in LIMIT_COLUMNS.values()]
     none_set = F.lit(True)
     all_null = F.lit(True)
-    for c in limits:
+    for name in LIMIT_COLUMNS.values():
+        c = F.col(name)
         none_set = none_set & (c > X.dec(R.NO_LIMIT_ABOVE))
         all_null = all_null & c.isNull()
     status = (
@@ -104,13 +111,18 @@ def rg_status(accounts: DataFrame, statuses: DataFrame, clock: Clock,
         .when(none_set | all_null, F.lit("Deposit Limit Not Set"))
         .otherwise(F.lit("Deposit Limit Set"))
     )
-    return a.select(
-        "AccountID",
+    return [
         status.alias("rg_current_status"),
         F.when(perm, F.col("SelfExcludeSetOn")).alias("permanent_self_excluded_on_date"),
         F.when(perm, ntz(R.PERMANENT_EXCLUSION_OUTPUT)).alias("SelfExclude"),
         F.col("SelfExclude").alias("self_exclude_raw"),
-    )
+    ]
+
+
+def rg_status(accounts: DataFrame, statuses: DataFrame, clock: Clock,
+              rules: AccountRules = R.DEFAULT_ACCOUNT_RULES) -> DataFrame:
+    """Responsible-gambling status and the exclusion columns of the metrics table."""
+    return with_status(metric_accounts(accounts, rules), statuses).select("AccountID", *rg_columns(clock))
 
 
 def acquisition_category(heard_about: Column, account_id: Column, rules: BrandRules = R.DEFAULT_BRAND) -> Column:
@@ -136,6 +148,31 @@ def acquisition_categories(accounts: DataFrame, rules: R.Rules = R.DEFAULT_RULES
     )
 
 
+def account_attributes(accounts: DataFrame, statuses: DataFrame, clock: Clock,
+                       rules: R.Rules = R.DEFAULT_RULES) -> DataFrame:
+    """Every per-account attribute of the metrics table in one pass over the accounts."""
+    a = with_status(metric_accounts(accounts, rules.accounts), statuses)
+    ident = account_identity(accounts, statuses, rules.accounts).columns
+    first = a.select(
+        *[c for c in a.columns],
+        (F.col("AccountID") + R.PIN_OFFSET).alias("PIN"),
+        F.when(X.truthy(F.col("verified") == 1), "true").otherwise("false").alias("ID_verified"),
+        F.col("DateOpened").alias("account_opened_date"),
+        F.when(X.truthy(F.col("Status") == "Closed"), F.col("ClosedDate")).alias("account_closed_date"),
+        F.col("ClientRating").alias("client_rating"),
+        F.col("HeardAbout").alias("acquisition_source"),
+        F.col("comment").alias("trader_comment"),
+        *[F.col(src).alias(f"deposit_limit_{name}") for name, src in LIMIT_COLUMNS.items()],
+        lifetime_days_column(clock),
+        affiliate_name_column(rules.accounts),
+        X.trading_profile().alias("trading_profile"),
+        acquisition_category(F.col("HeardAbout"), F.col("AccountID"), rules.brand).alias("acquisition_source_category"),
+    )
+    keep = ident + ["HeardAbout", "RunningBalance", "RunningFreeBetBalance", *LIMIT_COLUMNS.values(),
+                    "lifetime_days", "affiliate_name", "trading_profile", "acquisition_source_category"]
+    return first.select(*keep, managed_column(rules.accounts), *rg_columns(clock))
+
+
 def target_generosity(profiles: DataFrame) -> DataFrame:
     a, b, c = R.GENEROSITY_CURVE
     y = F.when(X.truthy(F.col("mean_sim_yield") > 0), F.col("mean_sim_yield")).otherwise(F.lit(R.GENEROSITY_DEFAULT_YIELD))
@@ -150,35 +187,38 @@ def target_generosity(profiles: DataFrame) -> DataFrame:
     )
 
 
-def deposit_headroom(accounts: DataFrame, deposits_by_window: DataFrame,
-                     rules: AccountRules = R.DEFAULT_ACCOUNT_RULES) -> DataFrame:
+HEADROOM_WINDOWS = {"daily": "deposits_today", "weekly": "deposits_last_7_days",
+                    "fortnightly": "deposits_last_14_days", "monthly": "deposits_last_28_days"}
+
+
+def headroom_columns(rules: AccountRules = R.DEFAULT_ACCOUNT_RULES) -> list[Column]:
     """Remaining deposit allowance under each limit, and the largest offer.
 
-    ``deposits_by_window`` holds per account ``deposits_today`` and
+    Reads the four raw limit columns and ``deposits_today`` /
     ``deposits_last_{7,14,28}_days``. By default the 7, 14 and 28-day totals
     end yesterday and the offer uses the raw daily limit; strict protection
     counts today's deposits in every window and caps the offer by the daily
     headroom.
     """
-    d = deposits_by_window.select(
-        F.col("account_id").alias("_d_account"), "deposits_today", "deposits_last_7_days",
-        "deposits_last_14_days", "deposits_last_28_days",
-    )
-    a = metric_accounts(accounts, rules).join(d, F.col("AccountID") == F.col("_d_account"), "left")
-    pairs = {"daily": "deposits_today", "weekly": "deposits_last_7_days",
-             "fortnightly": "deposits_last_14_days", "monthly": "deposits_last_28_days"}
-    cols = []
-    for name, used in pairs.items():
+    remaining = {}
+    for name, used in HEADROOM_WINDOWS.items():
         spent = F.coalesce(F.col(used), F.lit(0))
         if rules.strict_protection and name != "daily":
             spent = spent + F.coalesce(F.col("deposits_today"), F.lit(0))
         limit = F.coalesce(F.col(LIMIT_COLUMNS[name]), X.dec(R.DEFAULT_DEPOSIT_LIMIT))
-        cols.append(F.greatest(F.lit(0), limit - spent).cast("decimal(38,4)").alias(f"deposit_limit_remaining_{name}"))
-    out = a.select("AccountID", "DepositLimitDaily", *cols)
-    first = F.col("deposit_limit_remaining_daily") if rules.strict_protection else F.col("DepositLimitDaily")
-    offer = F.least(first, F.col("deposit_limit_remaining_weekly"), F.col("deposit_limit_remaining_fortnightly"),
-                    F.col("deposit_limit_remaining_monthly")).cast("decimal(38,4)")
-    return out.withColumn("MaxDepositOffer", offer).drop("DepositLimitDaily")
+        remaining[name] = F.greatest(F.lit(0), limit - spent).cast("decimal(38,4)")
+    first = remaining["daily"] if rules.strict_protection else F.col("DepositLimitDaily")
+    offer = F.least(first, remaining["weekly"], remaining["fortnightly"], remaining["monthly"]).cast("decimal(38,4)")
+    cols = [c.alias(f"deposit_limit_remaining_{name}") for name, c in remaining.items()]
+    return cols + [offer.alias("MaxDepositOffer")]
+
+
+def deposit_headroom(accounts: DataFrame, deposits_by_window: DataFrame,
+                     rules: AccountRules = R.DEFAULT_ACCOUNT_RULES) -> DataFrame:
+    """Headroom per customer account from per-account deposit window totals."""
+    d = deposits_by_window.select(F.col("account_id").alias("_d_account"), *HEADROOM_WINDOWS.values())
+    a = metric_accounts(accounts, rules).join(d, F.col("AccountID") == F.col("_d_account"), "left")
+    return a.select("AccountID", *headroom_columns(rules))
 
 
 def blocked(bdt_profile: Column, rg: Column, affiliate: Column, rules: AccountRules = R.DEFAULT_ACCOUNT_RULES) -> Column:

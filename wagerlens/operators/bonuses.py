@@ -11,7 +11,7 @@ from wagerlens.functions.clock import Clock, day, ntz
 from wagerlens.functions.rules import AccountRules
 
 
-def bonus_totals(bonuses: DataFrame, clock: Clock) -> DataFrame:
+def bonus_total_aggs(clock: Clock) -> list:
     """Issued and used bonus value over the lifetime and recent periods.
 
     The period sums are keyed on ``ClaimedAt`` compared with midnight bounds,
@@ -27,7 +27,7 @@ def bonus_totals(bonuses: DataFrame, clock: Clock) -> DataFrame:
     def period_sum(cond):
         return F.coalesce(F.sum(F.when(X.truthy(cond), value)), X.money_zero()).cast("decimal(29,4)")
 
-    return bonuses.groupBy("AccountID").agg(
+    return [
         F.greatest(
             F.max("CreatedEstimate"),
             F.max(F.when(claimed < F.col("CreatedEstimate"), claimed)),
@@ -38,31 +38,53 @@ def bonus_totals(bonuses: DataFrame, clock: Clock) -> DataFrame:
         period_sum(claimed.between(start_91, today)).alias("bonus_bet_issued_last_91_days"),
         period_sum((claimed >= last_month) & (claimed < month)).alias("Last_Month_Bonus_bet_Issued"),
         period_sum(claimed >= month).alias("This_Month_Bonus_bet_Issued"),
-    )
+    ]
 
 
-def offer_funnel(bonuses: DataFrame) -> DataFrame:
-    """CRM offers sent, redeemed and not redeemed, and the conversion fraction."""
+def offer_funnel_aggs() -> list:
+    """CRM offers sent, redeemed and not redeemed.
+
+    Bonus ids are unique in the bonus table, so counting qualifying rows
+    counts distinct ids without a distinct aggregation.
+    """
     crm = X.truthy(F.lower(F.col("BonusBetPromotion")).contains("crm"))
     claimed = F.col("ClaimedAt").isNotNull()
-    ids = F.col("BonusBetID")
-    out = bonuses.groupBy("AccountID").agg(
-        F.count_distinct(F.when(crm, ids)).alias("offers_sent"),
-        F.count_distinct(F.when(crm & claimed, ids)).alias("offers_redeemed"),
-        F.count_distinct(F.when(crm & ~claimed, ids)).alias("offers_not_redeemed"),
-    )
+    has_id = F.col("BonusBetID").isNotNull()
+    return [
+        F.count_if(crm & has_id).alias("offers_sent"),
+        F.count_if(crm & claimed & has_id).alias("offers_redeemed"),
+        F.count_if(crm & ~claimed & has_id).alias("offers_not_redeemed"),
+    ]
+
+
+def conversion_column() -> "F.Column":
+    """Redeemed over sent as a two-decimal fraction, 0 when nothing was sent."""
     fraction = F.round(F.col("offers_redeemed").cast("decimal(20,0)") / F.col("offers_sent").cast("decimal(20,0)"), 2)
-    return out.withColumn(
-        "offer_conversion_percentage",
-        F.when(F.col("offers_sent") > 0, fraction).otherwise(F.lit(0)).cast("decimal(3,2)"),
-    )
+    return F.when(F.col("offers_sent") > 0, fraction).otherwise(F.lit(0)).cast("decimal(3,2)").alias(
+        "offer_conversion_percentage")
+
+
+def unclaimed_aggs() -> list:
+    """Bonus bets never claimed (ids are unique); expiry is not considered."""
+    return [F.count_if(F.col("ClaimedAt").isNull() & F.col("BonusBetID").isNotNull()).alias("live_unclaimed_bb_offer")]
+
+
+def bonus_totals(bonuses: DataFrame, clock: Clock) -> DataFrame:
+    return bonuses.groupBy("AccountID").agg(*bonus_total_aggs(clock))
+
+
+def offer_funnel(bonuses: DataFrame) -> DataFrame:
+    return bonuses.groupBy("AccountID").agg(*offer_funnel_aggs()).select("*", conversion_column())
 
 
 def unclaimed_offers(bonuses: DataFrame) -> DataFrame:
-    """Bonus bets never claimed; expiry is not considered."""
-    return bonuses.groupBy("AccountID").agg(
-        F.count_distinct(F.when(F.col("ClaimedAt").isNull(), F.col("BonusBetID"))).alias("live_unclaimed_bb_offer")
-    )
+    return bonuses.groupBy("AccountID").agg(*unclaimed_aggs())
+
+
+def bonus_measures(bonuses: DataFrame, clock: Clock) -> DataFrame:
+    """All per-account bonus measures of the metrics table in one aggregation."""
+    out = bonuses.groupBy("AccountID").agg(*bonus_total_aggs(clock), *offer_funnel_aggs(), *unclaimed_aggs())
+    return out.select("*", conversion_column())
 
 
 def abuse_level(flags: DataFrame) -> DataFrame:

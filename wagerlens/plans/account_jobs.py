@@ -20,6 +20,7 @@ from wagerlens.operators import ledger as L
 from wagerlens.operators import rollups as U
 from wagerlens.plans.common import Tables, clock
 from wagerlens.plans.daily_jobs import _REPORTABLE_SQL
+from wagerlens.sources.tables import checkpoint_root
 
 
 def _daily(t: Tables) -> DataFrame:
@@ -210,24 +211,12 @@ def account_metrics(t: Tables, c: Clock, daily_summary: DataFrame | None = None,
     aggs += (U.average_aggs() + U.extreme_aggs() + U.activity_date_aggs() + U.weekday_aggs()
              + U.trailing_aggs(c, trailing) + U.calendar_aggs(c) + U.monthly_kpi_aggs(c))
     rollup = U.account_rollup(daily, aggs)
-    deposits_1 = rollup.select("account_id", F.col("deposits_today").alias("deposits_last_1_days"))
     recent = U.recent_deposits(daily)
-    bonus = B.bonus_totals(t.bonus_bets, c)
-    funnel = B.offer_funnel(t.bonus_bets)
-    unclaimed = B.unclaimed_offers(t.bonus_bets)
+    bonus = B.bonus_measures(t.bonus_bets, c)
     abuse = B.abuse_level(t.abuse_flags)
     managed = B.managed_history(t.affiliate_spans, rules.accounts)
     profile = A.target_generosity(t.account_profiles)
-    ident = A.account_identity(t.accounts, t.status_codes, rules.accounts)
-    base = (
-        ident.join(A.lifetime_days(t.accounts, c, rules.accounts), "AccountID", "left")
-        .join(A.affiliate_status(t.accounts, rules.accounts), "AccountID", "left")
-        .join(A.trading_profiles(t.accounts, rules.accounts), "AccountID", "left")
-        .join(A.rg_status(t.accounts, t.status_codes, c, rules.accounts), "AccountID", "left")
-        .join(A.acquisition_categories(t.accounts, rules), "AccountID", "left")
-        .join(t.accounts.select("AccountID", "HeardAbout", "RunningBalance", "RunningFreeBetBalance",
-                                *A.LIMIT_COLUMNS.values()), "AccountID", "left")
-    )
+    base = A.account_attributes(t.accounts, t.status_codes, c, rules)
 
     def keyed(df: DataFrame, key: str, prefix: str) -> tuple[DataFrame, str]:
         name = f"_{prefix}_account"
@@ -235,13 +224,14 @@ def account_metrics(t: Tables, c: Clock, daily_summary: DataFrame | None = None,
 
     joined = base
     for df, key, prefix in [
-        (rollup, "account_id", "r"), (deposits_1, "account_id", "d1"), (recent, "account_id", "w"),
-        (bonus, "AccountID", "b"), (funnel, "AccountID", "f"), (unclaimed, "AccountID", "u"),
+        (rollup, "account_id", "r"), (recent, "account_id", "w"),
+        (bonus, "AccountID", "b"),
         (abuse, "AccountID", "x"), (managed, "account_id", "m"), (profile, "AccountID", "p"),
     ]:
         right, name = keyed(df, key, prefix)
         joined = joined.join(right, F.col("AccountID") == F.col(name), "left")
-    joined = joined.withColumn("account_id", F.col("_r_account"))
+    joined = joined.withColumn("account_id", F.col("_r_account")).withColumn(
+        "deposits_last_1_days", F.col("deposits_today"))
     joined = joined.drop(*[c_ for c_ in joined.columns if c_.startswith("_") and c_.endswith("_account")])
 
     joined = (
@@ -259,14 +249,7 @@ def account_metrics(t: Tables, c: Clock, daily_summary: DataFrame | None = None,
             F.try_divide(F.col(f"{p}_Month_Bonus_bet_Issued").cast("double"),
                          F.nullif(F.col(f"{p}_Month_Revenue_Gross").cast("double"), F.lit(0.0))),
         )
-    headroom = A.deposit_headroom(
-        t.accounts,
-        joined.select(F.col("AccountID").alias("account_id"),
-                      F.coalesce("deposits_today", F.lit(0)).alias("deposits_today"),
-                      "deposits_last_7_days", "deposits_last_14_days", "deposits_last_28_days"),
-        rules.accounts,
-    )
-    joined = joined.join(headroom, "AccountID", "left")
+    joined = joined.select("*", *A.headroom_columns(rules.accounts))
     joined = joined.withColumn("recommendation_eligible", A.recommendation_eligible(joined, c, rules.accounts))
     eligible, cap = A.promotion_rules(c, rules.accounts)
     joined = joined.withColumn("mbs_eligible", eligible).withColumn("mbs_cap", cap)
@@ -280,7 +263,9 @@ def account_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
     t = Tables(spark, base_dir)
     c = clock(spark)
-    return account_metrics(t, c, daily_summary(t.wagers, t.tax_legs, c.now_local))
+    checkpoint_root(spark)
+    summary = daily_summary(t.wagers, t.tax_legs, c.now_local).checkpoint()
+    return account_metrics(t, c, summary)
 
 
 # ---------------------------------------------------------------------------
