@@ -46,14 +46,21 @@ def contains(c: str | Column, text: str) -> Column:
     return truthy(col(c).contains(text))
 
 
-def reporting_day(placed: str = "TransactionDate", finalised: str = "Finalised") -> Column:
+def reporting_day(placed: str = "TransactionDate", finalised: str = "Finalised", rule: str = "elapsed") -> Column:
     """The day a wager is reported on.
 
-    The settlement date when settlement came at least 24 whole hours after
-    placement, else the placement date. Unsettled bets carry 1900-01-01 and
-    therefore keep their placement day.
+    With ``rule="elapsed"`` (the book's rule) the settlement date when
+    settlement came at least 24 whole hours after placement, else the
+    placement date; a bet placed at 23:00 and settled at 01:00 keeps its
+    placement day. With ``rule="calendar"`` any later settlement date
+    counts. Unsettled bets carry 1900-01-01 and keep their placement day.
     """
-    settled_late = col(finalised) >= col(placed) + F.expr("INTERVAL 1 DAY")
+    if rule == "calendar":
+        settled_late = F.to_date(col(finalised)) > F.to_date(col(placed))
+    elif rule == "elapsed":
+        settled_late = col(finalised) >= col(placed) + F.expr("INTERVAL 1 DAY")
+    else:
+        raise ValueError(f"unknown reporting-day rule {rule!r}")
     return F.when(settled_late, F.to_date(col(finalised))).otherwise(F.to_date(col(placed)))
 
 

@@ -57,7 +57,7 @@ def reporting_days(wagers: DataFrame) -> DataFrame:
     )
 
 
-def reportable_wagers(wagers: DataFrame) -> DataFrame:
+def reportable_wagers(wagers: DataFrame, day_rule: str = "elapsed") -> DataFrame:
     """Distinct wager rows that count in activity, with their reporting day.
 
     Rows with a NULL status or the excluded status are dropped. Exact repeats
@@ -68,7 +68,7 @@ def reportable_wagers(wagers: DataFrame) -> DataFrame:
         wagers.select(*_ACTIVITY_COLUMNS)
         .where(F.col("BetStatusID").isNotNull() & (F.col("BetStatusID") != R.BET_STATUS_EXCLUDED))
         .withColumn("account_id", F.col("AccountID"))
-        .withColumn("transaction_date", X.reporting_day())
+        .withColumn("transaction_date", X.reporting_day(rule=day_rule))
     )
     return rows.repartition(*DAY_KEYS).dropDuplicates(_ACTIVITY_COLUMNS + DAY_KEYS)
 
@@ -96,7 +96,7 @@ def wallet_aggs() -> list[Column]:
     ]
 
 
-def stake_aggs() -> list[Column]:
+def stake_aggs(true_cancelled_count: bool = False) -> list[Column]:
     cancelled = X.is_cancelled()
     free = X.is_free()
     total = F.col("TotalAmount")
@@ -118,8 +118,9 @@ def stake_aggs() -> list[Column]:
         _sum_if(multi, stake).alias("multi_bet_amount"),
         F.count_if(multi).alias("multi_bet_count"),
         _sum_if(cancelled, ret).alias("bet_cancelled_amount"),
-        # The cancelled "count" deliberately holds the cancelled return amount.
-        _sum_if(cancelled, ret).alias("bet_cancelled_count"),
+        # By the book's definition the cancelled "count" holds the cancelled
+        # return amount; the option gives a real row count instead.
+        (F.count_if(cancelled) if true_cancelled_count else _sum_if(cancelled, ret)).alias("bet_cancelled_count"),
     ]
 
 
@@ -156,13 +157,14 @@ def revenue_aggs() -> list[Column]:
     ]
 
 
-def daily_activity(wagers: DataFrame, measures: list[str] | None = None) -> DataFrame:
+def daily_activity(wagers: DataFrame, measures: list[str] | None = None, day_rule: str = "elapsed",
+                   true_cancelled_count: bool = False) -> DataFrame:
     """The 33 per account and reporting day measures (or a named subset)."""
-    aggs = wallet_aggs() + stake_aggs() + payout_aggs() + revenue_aggs()
+    aggs = wallet_aggs() + stake_aggs(true_cancelled_count) + payout_aggs() + revenue_aggs()
     if measures is not None:
         wanted = set(measures)
         aggs = [a for a, name in zip(aggs, DAILY_MEASURES) if name in wanted]
-    return reportable_wagers(wagers).groupBy(*DAY_KEYS).agg(*aggs)
+    return reportable_wagers(wagers, day_rule).groupBy(*DAY_KEYS).agg(*aggs)
 
 
 def daily_distinct_keys(df: DataFrame, ts: str, key: str, metric: str) -> DataFrame:

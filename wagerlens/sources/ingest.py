@@ -247,6 +247,19 @@ def incremental_load(spark: SparkSession, source: DataFrame, target: str, spec:
     return upsert(spark, target, day_slice(source, spec.slice_columns, days), spec, quarantine)
 
 
+def load_facts(spark: SparkSession, sources: dict[str, DataFrame], lake_dir: str, days,
+               specs=(WAGERS_SPEC, LEGS_SPEC, BONUS_SPEC)) -> dict[str, MergeResult]:
+    """The day-wise load of every fact: one slice over the whole window and one merge per fact."""
+    results = {}
+    for spec in specs:
+        if spec.name in sources:
+            results[spec.name] = incremental_load(
+                spark, sources[spec.name], posixpath.join(lake_dir, spec.name), spec, days,
+                posixpath.join(lake_dir, "quarantine", spec.name),
+            )
+    return results
+
+
 def snapshot_load(spark: SparkSession, sources: dict[str, DataFrame], lake_dir: str) -> DataFrame:
     """Replace the copies of whole tables; returns the row count of each copy."""
     counts = []
