@@ -18,6 +18,7 @@ from wagerlens.functions import exprs as X
 from wagerlens.functions import rules as R
 from wagerlens.functions.clock import Clock, day, ntz
 from wagerlens.functions.rules import AccountRules, BrandRules
+from wagerlens.operators.lookups import dimension_lookup
 
 LIMIT_COLUMNS = {
     "daily": "DepositLimitDaily",
@@ -34,7 +35,7 @@ def metric_accounts(accounts: DataFrame, rules: AccountRules = R.DEFAULT_ACCOUNT
 
 def with_status(accounts: DataFrame, statuses: DataFrame) -> DataFrame:
     """Attach the status label; the code list is fixed, so it is broadcast."""
-    return accounts.join(F.broadcast(statuses.select("StatusID", "Status")), "StatusID", "left")
+    return dimension_lookup(accounts, statuses, "StatusID", ["Status"])
 
 
 def account_identity(accounts: DataFrame, statuses: DataFrame, rules: AccountRules = R.DEFAULT_ACCOUNT_RULES) -> DataFrame:

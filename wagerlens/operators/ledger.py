@@ -20,6 +20,7 @@ from wagerlens.functions import exprs as X
 from wagerlens.functions import rules as R
 from wagerlens.functions.rules import BrandRules
 from wagerlens.operators import skew
+from wagerlens.operators.lookups import dimension_lookup, restricted_lookup
 
 LEDGER_COLUMNS = [
     "WTLS_ID", "TransID", "TransactionID", "TransactionDate", "OutcomeDate", "FinalDate", "Finalised",
@@ -67,7 +68,7 @@ def leg_measures(legs: DataFrame) -> DataFrame:
 
 def leg_classes(legs: DataFrame, bet_types: DataFrame) -> DataFrame:
     """Product, sport family, race type, bet type label and the multi flags."""
-    labelled = legs.join(F.broadcast(bet_types.select("BetTypeID", "BetType")), "BetTypeID", "left")
+    labelled = dimension_lookup(legs, bet_types, "BetTypeID", ["BetType"])
     sgm = F.when(X.truthy(F.col("IsSGM")), 1).otherwise(0)
     srm = F.when(X.truthy(F.col("Special") == R.SAME_RACE_MULTI), 1).otherwise(0)
     multi = (
@@ -119,7 +120,7 @@ def bet_rows(legs: DataFrame, bet_types: DataFrame, sports: DataFrame | None = N
 def _attach_label(df: DataFrame, dim: DataFrame | None, key: str, label: str) -> DataFrame:
     if dim is None:
         return df.withColumn(label, F.lit(None).cast("string"))
-    return df.join(F.broadcast(dim.select(key, label)), key, "left")
+    return dimension_lookup(df, dim, key, [label])
 
 
 def transfer_rows(wagers: DataFrame, bet_types: DataFrame, min_account: int = R.DEFAULT_ACCOUNT_RULES.transfer_min_account,
@@ -130,8 +131,7 @@ def transfer_rows(wagers: DataFrame, bet_types: DataFrame, min_account: int = R.
     repeats count once. Bet measures are zero, event fields NULL.
     """
     rows = wagers.where((F.col("BetTypeID") == R.BET_TYPE_TRANSFER) & (F.col("AccountID") >= min_account)).distinct()
-    transfer_types = bet_types.where(F.col("BetType") == "Transfer").select("BetTypeID", "BetType")
-    rows = rows.join(F.broadcast(transfer_types), "BetTypeID", "left")
+    rows = restricted_lookup(rows, bet_types, "BetTypeID", ["BetType"], F.col("BetType") == "Transfer")
     rows = _attach_label(rows, bet_methods, "BetMethodID", "BetMethod")
     zero = X.money_zero()
     null = {
