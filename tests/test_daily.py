@@ -19,6 +19,7 @@ CASES = [
     (J.bank_fees_by_channel_job, J.BANK_FEES_BY_CHANNEL_SQL),
     (J.consumption_tax_by_state_job, J.CONSUMPTION_TAX_BY_STATE_SQL),
     (J.brand_monthly_revenue_job, J.BRAND_MONTHLY_REVENUE_SQL),
+    (J.daily_summary_job, J.DAILY_SUMMARY_SQL),
 ]
 
 

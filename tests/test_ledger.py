@@ -22,6 +22,7 @@ CASES = [
     (J.ledger_brand_job, J.LEDGER_BRAND_SQL),
     (J.ledger_row_counts_job, J.LEDGER_ROW_COUNTS_SQL),
     (J.customer_ledger_lookup_job, J.CUSTOMER_LEDGER_LOOKUP_SQL),
+    (J.tax_ledger_job, J.TAX_LEDGER_SQL),
 ]
 
 

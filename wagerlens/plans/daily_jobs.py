@@ -323,3 +323,50 @@ SELECT CAST(date_trunc('month', reporting_date) AS DATE) AS month, brand,
   CAST(SUM(revenue_ngr_amount) AS DECIMAL(38,9)) AS revenue_ngr_amount
 FROM ngr GROUP BY 1, 2
 """
+
+DAILY_SUMMARY_SQL = _LEDGER_FEE_ROWS_SQL.replace("WITH t AS (", "WITH r AS (\n  SELECT DISTINCT * FROM wagers WHERE BetStatusID IS NOT NULL AND BetStatusID <> 14\n), d AS (\n  SELECT *, AccountID AS account_id,\n    CASE WHEN Finalised >= TransactionDate + INTERVAL 1 DAY THEN CAST(Finalised AS DATE)\n         ELSE CAST(TransactionDate AS DATE) END AS transaction_date,\n    (BetTypeID = 11 AND coalesce(strpos(EventDescription, 'Deposit') > 0, false)) AS is_dep,\n    (BetTypeID = 11 AND coalesce(strpos(EventDescription, 'Withdrawal') > 0, false)) AS is_wd,\n    (BetTypeID = 11 AND coalesce(strpos(EventDescription, 'Adjustment') > 0, false)) AS is_adj,\n    (BetStatusID = 13 OR BetTypeID = 1) AS is_cx,\n    (TotalAmount <> 0 AND FreeBetBalance <> 0) AS is_free,\n    coalesce(strpos(Outcome, 'Boosted') > 0, false) AS is_boost\n  FROM r\n), t AS (", 1) + """
+, activity AS (
+  SELECT account_id, transaction_date,
+    CAST(SUM(CASE WHEN is_dep THEN BalanceEffect ELSE 0 END) AS DECIMAL(29,4)) AS deposits,
+    COUNT(*) FILTER (WHERE is_dep AND BalanceEffect <> 0) AS deposits_count,
+    CAST(MAX(CASE WHEN is_dep THEN BalanceEffect END) AS DECIMAL(19,4)) AS max_deposit_on_day,
+    CAST(MIN(CASE WHEN is_dep THEN BalanceEffect END) AS DECIMAL(19,4)) AS min_deposit_on_day,
+    CAST(SUM(CASE WHEN is_wd THEN -BalanceEffect ELSE 0 END) AS DECIMAL(29,4)) AS withdrawals,
+    COUNT(*) FILTER (WHERE is_wd AND BalanceEffect <> 0) AS withdrawals_count,
+    CAST(MAX(CASE WHEN is_wd THEN -BalanceEffect END) AS DECIMAL(19,4)) AS max_withdrawal_on_day,
+    CAST(MIN(CASE WHEN is_wd THEN -BalanceEffect END) AS DECIMAL(19,4)) AS min_withdrawal_on_day,
+    CAST(SUM(CASE WHEN is_adj THEN BalanceEffect ELSE 0 END) AS DECIMAL(29,4)) AS adjustments,
+    COUNT(*) FILTER (WHERE is_adj AND BalanceEffect <> 0) AS adjustments_count,
+    CAST(SUM(CASE WHEN NOT is_cx THEN TotalAmount ELSE 0 END) AS DECIMAL(29,4)) AS bet_amount,
+    COUNT(*) FILTER (WHERE NOT is_cx AND TotalAmount <> 0) AS bet_count,
+    CAST(SUM(CASE WHEN is_free THEN TotalAmount ELSE 0 END) AS DECIMAL(29,4)) AS freebet_amount,
+    COUNT(*) FILTER (WHERE is_free) AS freebet_count,
+    CAST(SUM(CASE WHEN NOT is_cx AND NOT is_free THEN TotalAmount ELSE 0 END) AS DECIMAL(29,4)) AS turnover_amount,
+    COUNT(*) FILTER (WHERE NOT is_cx AND NOT is_free AND TotalAmount <> 0) AS turnover_bet_count,
+    CAST(SUM(CASE WHEN BetTypeID = 5 AND TotalAmount <> 0 THEN BetAmount ELSE 0 END) AS DECIMAL(29,4)) AS exotic_bet_amount,
+    COUNT(*) FILTER (WHERE BetTypeID = 5 AND TotalAmount <> 0) AS exotic_bet_count,
+    CAST(SUM(CASE WHEN BetTypeID = 8 AND TotalAmount <> 0 THEN BetAmount ELSE 0 END) AS DECIMAL(29,4)) AS multi_bet_amount,
+    COUNT(*) FILTER (WHERE BetTypeID = 8 AND TotalAmount <> 0) AS multi_bet_count,
+    CAST(SUM(CASE WHEN is_cx THEN ReturnAmount ELSE 0 END) AS DECIMAL(29,4)) AS bet_cancelled_amount,
+    CAST(SUM(CASE WHEN is_cx THEN ReturnAmount ELSE 0 END) AS DECIMAL(29,4)) AS bet_cancelled_count,
+    CAST(SUM(CASE WHEN NOT is_cx THEN ReturnAmount ELSE 0 END) AS DECIMAL(29,4)) AS dividend_amount,
+    COUNT(*) FILTER (WHERE NOT is_cx AND ReturnAmount > 0) AS dividend_bet_count,
+    CAST(SUM(CASE WHEN is_free THEN ReturnAmount ELSE 0 END) AS DECIMAL(29,4)) AS freebet_dividend_amount,
+    COUNT(*) FILTER (WHERE is_free AND ReturnAmount > 0) AS freebet_dividend_count,
+    CAST(SUM(CASE WHEN is_boost AND NOT is_cx THEN TotalAmount ELSE 0 END) AS DECIMAL(29,4)) AS boosted_bet_amount,
+    COUNT(*) FILTER (WHERE is_boost AND NOT is_cx) AS boosted_bet_count,
+    CAST(SUM(CASE WHEN is_boost AND NOT is_cx THEN ReturnAmount ELSE 0 END) AS DECIMAL(29,4)) AS boosted_bet_dividend_amount,
+    CAST(SUM(CASE WHEN is_cx THEN 0 WHEN FreeBetBalance <> 0 THEN -ReturnAmount
+                  ELSE TotalAmount - ReturnAmount END) AS DECIMAL(29,4)) AS revenue_gross_amount,
+    CAST(SUM(CASE WHEN is_cx THEN 0 WHEN FreeBetBalance <> 0 THEN 0
+                  ELSE TotalAmount - ReturnAmount END) AS DECIMAL(29,4)) AS revenue_non_bb_amount,
+    CAST(SUM(BalanceEffect) AS DECIMAL(29,4)) AS consolidated_balance_effect,
+    COUNT(*) AS transaction_count
+  FROM d GROUP BY account_id, transaction_date
+)
+SELECT a.*, TIMESTAMP '2024-07-01 09:00:00' AS last_updated_timestamp,
+  CAST(f.revenue_gross - 1.1 * f.product_fees - f.gst - f.poct_fees - 1.1 * f.bank_fees - f.ngr_adjustments
+       AS DECIMAL(38,9)) AS revenue_ngr_amount,
+  f.product_fees, f.gst, f.poct_fees, f.bank_fees, f.ngr_adjustments
+FROM activity a LEFT JOIN fees f ON f.account_id = a.account_id AND f.reporting_date = a.transaction_date
+"""

@@ -211,3 +211,84 @@ UNION ALL
 SELECT DISTINCT 'transfer', BetAndReturnsID, TransactionDate, Finalised, TotalAmount
 FROM (SELECT DISTINCT * FROM wagers WHERE AccountID = 1000007 AND BetTypeID = 11)
 """
+
+TAX_LEDGER_SQL = """
+WITH legs AS (
+  SELECT l.WTLS_ID, l.TransID, l.TransactionID, l.TransactionDate, l.OutcomeDate, l.FinalDate, l.Finalised,
+    CASE WHEN l.Finalised > TIMESTAMP '2000-01-01 00:00:00' THEN l.Finalised END AS FinalisedDate,
+    l.AccountID, l.UserID, l.EventID,
+    CASE WHEN l.ToteDerived = 1 THEN 'Parimutuel' ELSE 'Fixed-Odds' END AS ProductType,
+    CASE WHEN l.SportID IN (1, 37, 39) THEN 'Racing' WHEN l.SportID = 0 THEN 'Others' ELSE 'Sports' END AS SportType,
+    l.SportID, CAST(NULL AS VARCHAR) AS Sport, l.RaceDate AS EventDate, l.Meeting AS EventVenue,
+    CASE l.RaceType WHEN 'G' THEN 'Greyhounds' WHEN 'H' THEN 'Harness' WHEN 'T' THEN 'Thoroughbreds' END AS RaceType,
+    l.RaceNum, l.RaceState AS EventState, l.OptionID, l.TeamA, l.TeamB, l.Description,
+    CAST(NULL AS VARCHAR) AS WalletEventDescription, left(l.Outcome, 256) AS Outcome, l.BetTypeID, b.BetType,
+    l.Special AS PriceType, l.ToteDerived,
+    CASE WHEN l.FreeBetBalance <> 0 THEN 1 ELSE 0 END AS IsFreeBet,
+    CAST(CASE WHEN l.FreeBetBalance <> 0 THEN -l.TotalAmount ELSE 0 END AS DECIMAL(19,4)) AS FreeBetBalance,
+    CASE WHEN coalesce(l.IsSGM, false) OR coalesce(l.Special = 'SameRaceMulti', false)
+              OR coalesce(b.BetType = 'Multi', false) OR coalesce(l.MultiLegs > 0, false) THEN 1 ELSE 0 END AS IsMulti,
+    CASE WHEN l.IsSGM THEN 1 ELSE 0 END AS IsSGM,
+    CASE WHEN l.Special = 'SameRaceMulti' THEN 1 ELSE 0 END AS IsSRM,
+    l.MultiLegs, CASE WHEN l.MultiLegs > 0 THEN 1.0 / l.MultiLegs ELSE 1.0 END AS WeightInBet,
+    CAST(row_number() OVER (PARTITION BY l.TransactionID ORDER BY l.MultiLegID ASC NULLS FIRST, l.WTLS_ID) AS INTEGER)
+      AS MultiLegNo,
+    l.MultiLegID, l.BetAmount, l.TotalAmount, l.Dividend, l.BetReturn, l.BetMethodID,
+    CAST(NULL AS VARCHAR) AS BetMethod, l.Referrer, l.MatchCompID, l.ParentDescription, l.ParentEvent,
+    l.MarketTypeID, l.Country, l.Premium, l.LicenseID,
+    CAST(CASE WHEN l.FreeBetBalance <> 0 THEN 0 ELSE l.TotalAmount END AS DECIMAL(19,4)) AS Turnover,
+    CAST(l.TotalAmount - l.BetReturn AS DECIMAL(20,4)) AS Revenue,
+    CAST(CASE WHEN l.FreeBetBalance <> 0 THEN -l.BetReturn ELSE l.TotalAmount - l.BetReturn END AS DECIMAL(20,4))
+      AS RevenueGross,
+    l.TransactionTime, l.Handicap, l.UserIP, l.QLDCode, l.MeetingType, l.POCState, l.AddrHomeState, l.InterfaceTag,
+    CAST(0 AS DECIMAL(19,4)) AS TransferAmount
+  FROM tax_legs l LEFT JOIN bet_type_codes b ON b.BetTypeID = l.BetTypeID
+), transfers AS (
+  SELECT w.BetAndReturnsID AS WTLS_ID, CAST(0 AS BIGINT) AS TransID, w.TransactionID, w.TransactionDate,
+    w.OutcomeDate, w.TransactionDate AS FinalDate, w.TransactionDate AS Finalised,
+    CASE WHEN w.TransactionDate > TIMESTAMP '2000-01-01 00:00:00' THEN w.TransactionDate END AS FinalisedDate,
+    w.AccountID, w.UserID, w.EventID, 'Transfer' AS ProductType, 'Transfer' AS SportType, w.SportID,
+    CAST(NULL AS VARCHAR), CAST(NULL AS TIMESTAMP), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER),
+    CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR),
+    w.EventDescription,
+    CASE
+      WHEN w.EventDescription = 'EFT Deposit' AND strpos(w.Outcome, ': BS :') > 0 THEN 'Deposit - BS Cash-In'
+      WHEN w.EventDescription = 'EFT Deposit' AND strpos(w.Outcome, ': EML :') > 0 THEN 'Deposit - EML'
+      WHEN w.EventDescription = 'EFT Deposit' AND strpos(w.Outcome, ': FZ :') > 0 THEN 'Deposit - Credit Card FZ'
+      WHEN w.EventDescription = 'EFT Deposit' AND strpos(w.Outcome, ': ZP :') > 0 THEN 'Deposit - PayID'
+      WHEN w.EventDescription = 'EFT Deposit' THEN 'Deposit - EFT'
+      WHEN w.EventDescription = 'POLI Deposit' THEN 'Deposit - POLI'
+      WHEN w.EventDescription = 'BPAY Deposit' THEN 'Deposit - BPay'
+      WHEN w.EventDescription = 'Bank Deposit' THEN 'Deposit - Bank'
+      WHEN w.EventDescription = 'Credit Card Deposit' THEN 'Deposit - Credit Card'
+      WHEN w.EventDescription = 'Cash Withdrawal' THEN 'Withdrawal - EML'
+      WHEN w.EventDescription = 'EFT Withdrawal' THEN 'Withdrawal - EFT'
+      WHEN w.EventDescription = 'Credit Card Withdrawal' THEN 'Withdrawal - Credit Card'
+      WHEN w.EventDescription = 'Adjustment' THEN 'Adjustment'
+      ELSE w.EventDescription END,
+    left(w.Outcome, 256), w.BetTypeID, b.BetType, w.Special, 0, 0, CAST(0 AS DECIMAL(19,4)), 0, 0, 0, 0, 0.0, 0,
+    CAST(NULL AS BIGINT), CAST(0 AS DECIMAL(19,4)), CAST(0 AS DECIMAL(19,4)), CAST(0 AS DECIMAL(19,4)),
+    CAST(0 AS DECIMAL(19,4)), w.BetMethodID, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT),
+    CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT), CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER),
+    w.LicenseID, CAST(0 AS DECIMAL(19,4)), CAST(0 AS DECIMAL(20,4)), CAST(0 AS DECIMAL(20,4)),
+    CAST(NULL AS TIMESTAMP), CAST(NULL AS DECIMAL(19,4)), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR),
+    CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), w.InterfaceTag, w.BalanceEffect
+  FROM (SELECT DISTINCT * FROM wagers WHERE BetTypeID = 11 AND AccountID >= 1000) w
+  LEFT JOIN (SELECT * FROM bet_type_codes WHERE BetType = 'Transfer') b ON b.BetTypeID = w.BetTypeID
+), rows AS (
+  SELECT * FROM legs UNION ALL SELECT * FROM transfers
+)
+SELECT r.*, h.client_rating AS client_rating_scd, a.ClientRating AS client_rating_current,
+  s.affiliate_name AS affiliate_name_scd, a.AffiliateName AS affiliate_name_current, a.DateOpened, a.HeardAbout,
+  CASE WHEN starts_with(lower(a.HeardAbout), 'ph_') THEN 'partner' ELSE 'house' END AS brand,
+  CAST(date_trunc('week', r.FinalisedDate) AS TIMESTAMP) AS finalised_week
+FROM rows r
+LEFT JOIN rating_history h
+  ON h.account_id = r.AccountID
+ AND CASE WHEN h.scd_version = 1 THEN h.account_opened_date ELSE h.scd_start END <= CAST(r.TransactionDate AS DATE)
+ AND (h.scd_end IS NULL OR CAST(r.TransactionDate AS DATE) < h.scd_end)
+LEFT JOIN affiliate_spans s
+  ON s.account_id = r.AccountID
+ AND s.adjusted_scd_start <= CAST(r.TransactionDate AS DATE) AND CAST(r.TransactionDate AS DATE) <= s.adjusted_scd_end
+LEFT JOIN accounts a ON a.AccountID = r.AccountID
+"""
