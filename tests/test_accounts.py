@@ -41,6 +41,7 @@ CASES = [
     (J.managed_history_job, J.MANAGED_HISTORY_SQL),
     (J.bonus_ratios_job, J.BONUS_RATIOS_SQL),
     (J.first_deposit_offer_job, J.FIRST_DEPOSIT_OFFER_SQL),
+    (J.promotion_eligibility_job, J.PROMOTION_ELIGIBILITY_SQL),
 ]
 
 
@@ -145,3 +146,20 @@ def test_account_metrics_one_row_per_account(spark, sf001):
     assert df.count() == accounts
     assert df.select("AccountID").distinct().count() == accounts
     assert len(df.columns) >= 150
+
+
+def test_strict_protection_counts_today(spark):
+    from wagerlens.functions.rules import AccountRules
+    accounts = spark.createDataFrame(
+        [(2000, Decimal(100), None, None, None)],
+        "AccountID bigint, DepositLimitDaily decimal(19,4), DepositLimitWeekly decimal(19,4), "
+        "DepositLimitFortnightly decimal(19,4), DepositLimitMonthly decimal(19,4)",
+    )
+    deposits = spark.createDataFrame(
+        [(2000, Decimal(100), Decimal(9950), Decimal(0), Decimal(0))],
+        "account_id bigint, deposits_today decimal(38,4), deposits_last_7_days decimal(38,4), "
+        "deposits_last_14_days decimal(38,4), deposits_last_28_days decimal(38,4)",
+    )
+    row = A.deposit_headroom(accounts, deposits, AccountRules(strict_protection=True)).first()
+    assert row.deposit_limit_remaining_weekly == 0
+    assert row.MaxDepositOffer == 0

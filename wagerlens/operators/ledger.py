@@ -286,7 +286,13 @@ def tax_ledger(legs: DataFrame, wagers: DataFrame, accounts: DataFrame, bet_type
                         transfer_rows(wagers, bet_types, rules.accounts.transfer_min_account))
     rows = rows.withColumn("_day", F.to_date("TransactionDate"))
     if hot_accounts is None:
-        hot_accounts = skew.hot_keys(rows, "AccountID")
+        # Counted on the account column of the inputs alone: a narrow scan,
+        # not a second evaluation of the shaped ledger.
+        hot_accounts = skew.hot_keys(
+            legs.select("AccountID").unionByName(
+                wagers.where(F.col("BetTypeID") == R.BET_TYPE_TRANSFER).select("AccountID")),
+            "AccountID",
+        )
     rows = skew.salt_rows(rows, "AccountID", hot_accounts, salt_buckets, "WTLS_ID")
     history = skew.replicate_rows(rating_history, "account_id", hot_accounts, salt_buckets)
     spans = skew.replicate_rows(affiliate_spans, "account_id", hot_accounts, salt_buckets)

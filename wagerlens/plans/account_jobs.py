@@ -618,3 +618,39 @@ SELECT a.AccountID, CASE WHEN b.b <= f.f OR (f.f IS NULL AND b.b > DATE '2022-07
 FROM accounts a LEFT JOIN b ON b.AccountID = a.AccountID LEFT JOIN f ON f.account_id = a.AccountID
 WHERE a.AccountID > 1000
 """
+
+PROMOTION_ELIGIBILITY_SQL = _DAILY_ROWS_SQL.replace("WITH r AS (", "WITH rr AS (", 1).replace(
+    "FROM r\n)", "FROM rr\n)", 1) + _RG_SQL.replace("WITH a AS (", ", a AS (", 1) + """
+, act AS (
+  SELECT account_id, MAX(transaction_date) FILTER (WHERE bet_amount <> 0) AS bet_date_last,
+    CAST(SUM(bet_amount) AS DOUBLE) / NULLIF(SUM(bet_count), 0) AS bet_size_avg
+  FROM daily GROUP BY account_id
+), abuse AS (
+  SELECT AccountID, MAX(CASE
+    WHEN reason_description IN ('Trader Input', 'Multiple Props on Same Event', 'BB odds > 5x avg cash odds') THEN 5
+    WHEN reason_description = 'MBS promotions turnover abuse' THEN 4
+    WHEN reason_description = 'MBS promotions is last bet date' THEN 3 ELSE 2 END) AS lvl
+  FROM abuse_flags GROUP BY AccountID
+), base AS (
+  SELECT a.AccountID, upper(trim(a.HomeState)) AS st, a.DateOpened, act.bet_date_last, act.bet_size_avg,
+    coalesce(ab.lvl, 0) AS lvl,
+    (coalesce(p.bdt_profile, 'Normal') IN ('Restricted', 'WISE', 'Corporate', 'SportRest', 'SportWISE')
+      OR rg.rg_current_status IN ('Self_Excluded', 'Closed', 'On a Spell')) AS blocked,
+    coalesce(a.ClientRating IN (1, 4, 7, 6), false) AS risky
+  FROM accounts a
+  JOIN rg ON rg.AccountID = a.AccountID
+  LEFT JOIN account_profiles p ON p.AccountID = a.AccountID
+  LEFT JOIN act ON act.account_id = a.AccountID
+  LEFT JOIN abuse ab ON ab.AccountID = a.AccountID
+  WHERE a.AccountID > 1000
+)
+SELECT AccountID,
+  CASE WHEN st IN ('SA', 'WA') THEN 0
+       WHEN DateOpened > TIMESTAMP '2024-07-01 09:00:00' - INTERVAL 28 DAY AND bet_date_last IS NULL THEN 1
+       WHEN blocked OR risky OR lvl >= 3 THEN 0 ELSE 1 END AS mbs_eligible,
+  CASE WHEN st IN ('SA', 'WA') THEN 0
+       WHEN DateOpened > TIMESTAMP '2024-07-01 09:00:00' - INTERVAL 28 DAY AND bet_date_last IS NULL THEN 50
+       WHEN blocked OR risky OR lvl >= 4 THEN 0
+       WHEN bet_size_avg > 20 THEN 50 ELSE 20 END AS mbs_cap
+FROM base
+"""
