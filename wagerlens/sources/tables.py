@@ -111,15 +111,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder, registered with the context.
 
-    It must be set (``spark.checkpoint.dir``) to shared storage on a cluster;
-    jobs never fall back to a machine-local folder.
+    Taken from ``spark.checkpoint.dir``, which on a cluster names shared
+    storage. Only when the session names none is a folder under the lake
+    (itself under the session's warehouse) registered instead; jobs never fall
+    back to a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    sc.setCheckpointDir(configured)
+    sc.setCheckpointDir(configured or posixpath.join(lake_root(spark), "_checkpoints"))
     return sc.getCheckpointDir()
