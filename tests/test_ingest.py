@@ -80,3 +80,16 @@ def test_slice_filter_reaches_scan(spark, sf001):
     wagers = read_table(spark, sf001, "wagers")
     plan = I.day_slice(wagers, ("TransactionDate", "Finalised"), [dt.date(2024, 6, 30)])._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "TransactionDate" in plan.split("PushedFilters")[1]
+
+
+def test_fixed_partition_merge_matches_full_search(spark, scratch):
+    ts1, ts2 = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5)
+    schema = "k bigint, v string, ts timestamp_ntz"
+    results = []
+    for fixed in (False, True):
+        spec = I.FactSpec("t", "k", ("ts",), "ts", fixed_partition=fixed)
+        target = posixpath.join(scratch, f"fixed-{fixed}")
+        I.upsert(spark, target, spark.createDataFrame([(1, "a", ts1), (2, "b", ts2)], schema), spec)
+        out = I.upsert(spark, target, spark.createDataFrame([(2, "c", ts2), (3, "d", ts1)], schema), spec).table
+        results.append(sorted((r.k, r.v) for r in out.collect()))
+    assert results[0] == results[1] == [(1, "a"), (2, "c"), (3, "d")]

@@ -44,10 +44,6 @@ _ACTIVITY_COLUMNS = [
 ]
 
 
-def with_reporting_day(wagers: DataFrame) -> DataFrame:
-    return wagers.withColumn("transaction_date", X.reporting_day())
-
-
 def reporting_days(wagers: DataFrame) -> DataFrame:
     """Every distinct wager with the day it is reported on (no status filter)."""
     return (

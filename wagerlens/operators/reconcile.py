@@ -13,7 +13,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagerlens.functions.clock import day as day_lit
 from wagerlens.operators.daily import daily_distinct_keys
 
 
@@ -78,5 +77,3 @@ def row_counts(df: DataFrame, by: list[str] | None = None) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("rows"))
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
 
-
-__all__ = ["compare_counts", "newest_first", "reconcile", "reconcile_day", "lookup", "row_counts", "day_lit"]

@@ -31,12 +31,19 @@ DONE = "_DONE"
 
 @dataclass(frozen=True)
 class FactSpec:
-    """How one fact table is replicated."""
+    """How one fact table is replicated.
+
+    ``partition_column`` gives the storage month. When ``fixed_partition``
+    is set, a key's partition column never changes, so a merge looks for
+    existing rows only in the months of the incoming rows; otherwise it scans
+    the key column of the whole copy (exact whatever the data).
+    """
 
     name: str
     key: str
     slice_columns: tuple[str, ...]
     partition_column: str
+    fixed_partition: bool = False
 
 
 WAGERS_SPEC = FactSpec("wagers", "BetAndReturnsID", ("TransactionDate", "Finalised"), "TransactionDate")
@@ -214,7 +221,11 @@ def upsert(spark: SparkSession, target: str, source_rows: DataFrame, spec: FactS
     exists = path_exists(spark, target)
     if exists:
         current = spark.read.schema(schema).parquet(target)
-        matched = current.select(key, PART).join(accepted.select(key), key, "left_semi")
+        search = current
+        if spec.fixed_partition:
+            months = [r[PART] for r in accepted.select(PART).distinct().collect()]
+            search = current.where(F.col(PART).isin(*months))
+        matched = search.select(key, PART).join(accepted.select(key), key, "left_semi")
     else:
         current = None
         matched = None
