@@ -163,3 +163,35 @@ def test_strict_protection_counts_today(spark):
     row = A.deposit_headroom(accounts, deposits, AccountRules(strict_protection=True)).first()
     assert row.deposit_limit_remaining_weekly == 0
     assert row.MaxDepositOffer == 0
+
+
+def test_account_metrics_agrees_with_component_jobs(spark, odd):
+    metrics = J.account_metrics_job(spark, odd).cache()
+    components = [
+        (J.account_identity_job(spark, odd), "AccountID"),
+        (J.account_lifetime_days_job(spark, odd), "AccountID"),
+        (J.affiliate_status_job(spark, odd), "AccountID"),
+        (J.trading_profile_job(spark, odd), "AccountID"),
+        (J.rg_status_job(spark, odd), "AccountID"),
+        (J.acquisition_category_job(spark, odd), "AccountID"),
+        (J.deposit_limit_headroom_job(spark, odd), "AccountID"),
+        (J.recommendation_eligible_job(spark, odd), "AccountID"),
+        (J.promotion_eligibility_job(spark, odd), "AccountID"),
+        (J.account_lifetime_totals_job(spark, odd), "account_id"),
+        (J.account_activity_dates_job(spark, odd), "account_id"),
+        (J.account_trailing_totals_job(spark, odd), "account_id"),
+        (J.account_monthly_kpis_job(spark, odd), "account_id"),
+        (J.account_recent_deposits_job(spark, odd), "account_id"),
+        (J.bonus_totals_job(spark, odd).drop("first_bb_issued_date"), "AccountID"),
+        (J.offer_funnel_job(spark, odd), "AccountID"),
+        (J.bonus_ratios_job(spark, odd), "AccountID"),
+        (J.first_deposit_offer_job(spark, odd).withColumnRenamed("deposit_offer", "first_deposit_offer"), "AccountID"),
+    ]
+    for comp, key in components:
+        cols = [c for c in comp.columns if c != key]
+        m = metrics.select(F.col("AccountID").alias("_k"), *cols)
+        c = comp.select(F.col(key).alias("_k"), *cols)
+        # Every component row of a customer account shows up unchanged in the metrics table.
+        c = c.join(metrics.select(F.col("AccountID").alias("_k")), "_k", "left_semi")
+        missing = c.exceptAll(m.join(c.select("_k"), "_k", "left_semi"))
+        assert missing.count() == 0, (cols, missing.limit(3).collect())

@@ -246,8 +246,9 @@ def account_metrics(t: Tables, c: Clock, daily_summary: DataFrame | None = None,
     for p in ("Last", "This"):
         joined = joined.withColumn(
             f"{p}_Month_Bonusbet_issued_by_Revenue_Gross",
-            F.try_divide(F.col(f"{p}_Month_Bonus_bet_Issued").cast("double"),
-                         F.nullif(F.col(f"{p}_Month_Revenue_Gross").cast("double"), F.lit(0.0))),
+            F.try_divide(F.coalesce(F.col(f"{p}_Month_Bonus_bet_Issued"), F.lit(0)).cast("double"),
+                         F.nullif(F.coalesce(F.col(f"{p}_Month_Revenue_Gross"), F.lit(0)).cast("double"),
+                                  F.lit(0.0))),
         )
     joined = joined.select("*", *A.headroom_columns(rules.accounts))
     joined = joined.withColumn("recommendation_eligible", A.recommendation_eligible(joined, c, rules.accounts))
