@@ -68,3 +68,13 @@ def test_classifier_beats_nothing_on_held_out(spark, sf001):
     # The labels carry little signal in the samples; the model must at least
     # come close to always answering the commonest label.
     assert accuracy >= majority - 0.15
+
+
+def test_monthly_active_accounts_from_sketches(spark, sf001):
+    est = {r.month: r.accounts_est for r in J.approx_monthly_active_accounts_job(spark, sf001).collect()}
+    _, rows = run_sql(sf001, "SELECT CAST(date_trunc('month', TransactionDate) AS DATE), COUNT(DISTINCT AccountID) "
+                             "FROM wagers GROUP BY 1")
+    exact = dict(rows)
+    assert set(est) == set(exact)
+    for month, n in exact.items():
+        assert abs(est[month] - n) <= max(0.05 * n, 0), (month, est[month], n)

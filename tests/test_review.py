@@ -97,3 +97,13 @@ def test_node_link_document(spark, sf001):
         assert len(ids) == reached.where(F.col("seed") == row.seed).count()
         links = [(l.source, l.target) for l in row.links]
         assert links == sorted(links)
+
+
+def test_node_link_json_round_trip(spark, sf001):
+    import json
+    docs = {r.seed: r for r in J.node_link_document_job(spark, sf001).collect()}
+    for row in J.node_link_json_job(spark, sf001).collect():
+        parsed = json.loads(row.document)
+        doc = docs[row.seed]
+        assert parsed["nodes"] == [{"id": n.id, "type": n.type} for n in doc.nodes]
+        assert parsed["links"] == [{"source": l.source, "target": l.target} for l in doc.links]

@@ -37,8 +37,15 @@ def daily_account_sketches(wagers: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFr
     )
 
 
-def merge_sketches(sketches: DataFrame) -> DataFrame:
-    return sketches.groupBy("day").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("accounts_est"))
+def monthly_from_daily_sketches(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct accounts per month, merging the stored daily sketches.
+
+    A month's figure is not the sum of its days (an account active on two
+    days counts once); merging sketches gives it without re-reading wagers.
+    """
+    return sketches.groupBy(F.trunc("day", "month").alias("month")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("accounts_est")
+    )
 
 
 def approx_stake_quantiles(wagers: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

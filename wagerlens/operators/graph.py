@@ -146,6 +146,11 @@ def node_link_document(reached: DataFrame, neighbourhood: DataFrame) -> DataFram
     return out.select("seed", "nodes", F.coalesce("links", empty).alias("links"))
 
 
+def node_link_json(documents: DataFrame) -> DataFrame:
+    """Each seed's node-link document as JSON text, ready for a drawing tool."""
+    return documents.select("seed", F.to_json(F.struct("nodes", "links")).alias("document"))
+
+
 def connected_users(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Each user's component (smallest user id in it) and the component's size.
 

@@ -19,6 +19,11 @@ def approx_daily_active_accounts_job(spark: SparkSession, base_dir: str) -> Data
     return AP.approx_daily_active_accounts(Tables(spark, base_dir).wagers)
 
 
+def approx_monthly_active_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct accounts per placement month, from mergeable daily sketches."""
+    return AP.monthly_from_daily_sketches(AP.daily_account_sketches(Tables(spark, base_dir).wagers))
+
+
 def approx_stake_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stake percentiles per sport."""
     return AP.approx_stake_quantiles(Tables(spark, base_dir).wagers)

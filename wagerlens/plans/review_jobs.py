@@ -107,6 +107,11 @@ def node_link_document_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.node_link_document(reached, G.neighbourhood_edges(edges, reached))
 
 
+def node_link_json_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each seed's neighbourhood as one JSON document of nodes and links."""
+    return G.node_link_json(node_link_document_job(spark, base_dir))
+
+
 def linked_account_components_job(spark: SparkSession, base_dir: str) -> DataFrame:
     _, edges = G.shared_ip_graph(Tables(spark, base_dir).tax_legs)
     return G.connected_users(edges)
