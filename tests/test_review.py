@@ -67,6 +67,8 @@ def test_k_hop_depths(spark, depth, expected):
     got = G.k_hop(nodes, edges, seeds, depth)
     assert {r.id for r in got.collect()} == expected
     assert got.where(F.col("seed") == "nobody").count() == 0
+    stored = G.k_hop(nodes, edges, seeds, depth, checkpoint_every=1)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, got.collect()))
 
 
 def test_components_of_path_and_singleton(spark):

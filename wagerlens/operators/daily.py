@@ -69,38 +69,53 @@ def reportable_wagers(wagers: DataFrame, day_rule: str = "elapsed") -> DataFrame
     return rows.repartition(*DAY_KEYS).dropDuplicates(_ACTIVITY_COLUMNS + DAY_KEYS)
 
 
+FLAG_COLUMNS = ["_dep", "_wd", "_adj", "_cx", "_free", "_boost", "_nonzero", "_bbal"]
+
+
+def with_flags(rows: DataFrame) -> DataFrame:
+    """Add the row classifications once, as boolean columns the measures share."""
+    return rows.select(
+        "*",
+        X.is_transfer_of(R.DEPOSIT_WORD).alias("_dep"),
+        X.is_transfer_of(R.WITHDRAWAL_WORD).alias("_wd"),
+        X.is_transfer_of(R.ADJUSTMENT_WORD).alias("_adj"),
+        X.is_cancelled().alias("_cx"),
+        X.is_free().alias("_free"),
+        X.contains("Outcome", R.BOOSTED_WORD).alias("_boost"),
+        X.truthy(F.col("TotalAmount") != 0).alias("_nonzero"),
+        X.truthy(F.col("FreeBetBalance") != 0).alias("_bbal"),
+    )
+
+
 def _sum_if(cond: Column, value: Column) -> Column:
     return F.sum(F.when(cond, value).otherwise(X.money_zero()))
 
 
 def wallet_aggs() -> list[Column]:
-    dep = X.is_transfer_of(R.DEPOSIT_WORD)
-    wd = X.is_transfer_of(R.WITHDRAWAL_WORD)
-    adj = X.is_transfer_of(R.ADJUSTMENT_WORD)
+    dep, wd, adj = F.col("_dep"), F.col("_wd"), F.col("_adj")
     be = F.col("BalanceEffect")
+    nonzero_be = be != 0
     return [
         _sum_if(dep, be).alias("deposits"),
-        F.count_if(dep & (be != 0)).alias("deposits_count"),
+        F.count_if(dep & nonzero_be).alias("deposits_count"),
         F.max(F.when(dep, be)).alias("max_deposit_on_day"),
         F.min(F.when(dep, be)).alias("min_deposit_on_day"),
         _sum_if(wd, -be).alias("withdrawals"),
-        F.count_if(wd & (be != 0)).alias("withdrawals_count"),
+        F.count_if(wd & nonzero_be).alias("withdrawals_count"),
         F.max(F.when(wd, -be)).alias("max_withdrawal_on_day"),
         F.min(F.when(wd, -be)).alias("min_withdrawal_on_day"),
         _sum_if(adj, be).alias("adjustments"),
-        F.count_if(adj & (be != 0)).alias("adjustments_count"),
+        F.count_if(adj & nonzero_be).alias("adjustments_count"),
     ]
 
 
 def stake_aggs(true_cancelled_count: bool = False) -> list[Column]:
-    cancelled = X.is_cancelled()
-    free = X.is_free()
+    cancelled, free, nonzero = F.col("_cx"), F.col("_free"), F.col("_nonzero")
     total = F.col("TotalAmount")
     stake = F.col("BetAmount")
     ret = F.col("ReturnAmount")
-    nonzero = X.truthy(total != 0)
-    exotic = X.truthy(F.col("BetTypeID") == R.BET_TYPE_EXOTIC) & nonzero
-    multi = X.truthy(F.col("BetTypeID") == R.BET_TYPE_MULTI) & nonzero
+    exotic = (F.col("BetTypeID") == R.BET_TYPE_EXOTIC) & nonzero
+    multi = (F.col("BetTypeID") == R.BET_TYPE_MULTI) & nonzero
     cash = ~cancelled & ~free
     return [
         _sum_if(~cancelled, total).alias("bet_amount"),
@@ -121,11 +136,10 @@ def stake_aggs(true_cancelled_count: bool = False) -> list[Column]:
 
 
 def payout_aggs() -> list[Column]:
-    cancelled = X.is_cancelled()
-    free = X.is_free()
+    cancelled, free = F.col("_cx"), F.col("_free")
     ret = F.col("ReturnAmount")
-    paid = X.truthy(ret > 0)
-    boosted = X.contains("Outcome", R.BOOSTED_WORD) & ~cancelled
+    paid = ret > 0
+    boosted = F.col("_boost") & ~cancelled
     return [
         _sum_if(~cancelled, ret).alias("dividend_amount"),
         F.count_if(~cancelled & paid).alias("dividend_bet_count"),
@@ -138,8 +152,7 @@ def payout_aggs() -> list[Column]:
 
 
 def revenue_aggs() -> list[Column]:
-    cancelled = X.is_cancelled()
-    has_free_balance = X.truthy(F.col("FreeBetBalance") != 0)
+    cancelled, has_free_balance = F.col("_cx"), F.col("_bbal")
     margin = F.col("TotalAmount") - F.col("ReturnAmount")
     gross = F.when(has_free_balance, -F.col("ReturnAmount")).otherwise(margin)
     non_bb = F.when(has_free_balance, F.lit(0).cast("decimal(20,4)")).otherwise(margin)
@@ -160,7 +173,7 @@ def daily_activity(wagers: DataFrame, measures: list[str] | None = None, day_rul
     if measures is not None:
         wanted = set(measures)
         aggs = [a for a, name in zip(aggs, DAILY_MEASURES) if name in wanted]
-    return reportable_wagers(wagers, day_rule).groupBy(*DAY_KEYS).agg(*aggs)
+    return with_flags(reportable_wagers(wagers, day_rule)).groupBy(*DAY_KEYS).agg(*aggs)
 
 
 def daily_distinct_keys(df: DataFrame, ts: str, key: str, metric: str) -> DataFrame:

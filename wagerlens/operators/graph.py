@@ -8,8 +8,8 @@ which also bounds the number of users per address.
 Searches are breadth-first frontier expansions written as joins: each hop
 joins the frontier to the two-way edge list, drops nodes already visited and
 appends the new ones. Connected components use min-label propagation with
-pointer jumping; labels are checkpointed to the session's reliable
-checkpoint folder every round so the lineage stays short.
+pointer jumping; labels are written to the session's checkpoint folder
+every round so the lineage stays short.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wagerlens.functions import rules as R
 from wagerlens.functions.rules import GraphRules
-from wagerlens.sources.tables import checkpoint_root
+from wagerlens.sources.tables import materialize
 
 USER, IP = "user", "ip"
 
@@ -105,8 +105,7 @@ def k_hop(nodes: DataFrame, edges: DataFrame, seeds: DataFrame, depth: int = 2,
         visited = visited.unionByName(new)
         frontier = new
         if checkpoint_every and hop % checkpoint_every == 0 and hop < depth:
-            checkpoint_root(visited.sparkSession)
-            visited = visited.checkpoint()
+            visited = materialize(visited, "k-hop")
             frontier = visited.where(F.col("hops") == hop)
     return visited
 
@@ -157,13 +156,11 @@ def connected_users(edges: DataFrame, max_rounds: int | None = None) -> DataFram
     Min-label propagation over the bipartite graph: an IP takes the smallest
     label of its users, a user the smallest label of its IPs, then each label
     jumps to its own label's label. Runs until no label changes; labels are
-    checkpointed every round.
+    written to the checkpoint folder every round.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
     e = edges.where(F.col("source").isNotNull()).select(F.col("source").alias("user"), F.col("target").alias("ip")).distinct()
-    e = e.checkpoint()
-    labels = e.select("user").distinct().withColumn("label", F.col("user")).checkpoint()
+    e = materialize(e, "component-edges")
+    labels = materialize(e.select("user").distinct().withColumn("label", F.col("user")), "component-labels")
     rounds = 0
     while True:
         rounds += 1
@@ -176,7 +173,7 @@ def connected_users(edges: DataFrame, max_rounds: int | None = None) -> DataFram
             F.col("a.user").alias("user"),
             F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
         )
-        new_labels = jump.checkpoint()
+        new_labels = materialize(jump, "component-labels")
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "user").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = new_labels

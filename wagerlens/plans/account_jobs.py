@@ -20,7 +20,7 @@ from wagerlens.operators import ledger as L
 from wagerlens.operators import rollups as U
 from wagerlens.plans.common import Tables, clock
 from wagerlens.plans.daily_jobs import _REPORTABLE_SQL
-from wagerlens.sources.tables import checkpoint_root
+from wagerlens.sources.tables import materialize
 
 
 def _daily(t: Tables) -> DataFrame:
@@ -264,8 +264,7 @@ def account_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
     t = Tables(spark, base_dir)
     c = clock(spark)
-    checkpoint_root(spark)
-    summary = daily_summary(t.wagers, t.tax_legs, c.now_local).checkpoint()
+    summary = materialize(daily_summary(t.wagers, t.tax_legs, c.now_local), "daily-summary")
     return account_metrics(t, c, summary)
 
 

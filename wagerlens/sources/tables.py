@@ -123,3 +123,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     sc.setCheckpointDir(configured or posixpath.join(lake_root(spark), "_checkpoints"))
     return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the input only once
+    (a reliable checkpoint of an unpersisted plan evaluates it twice).
+    """
+    spark = df.sparkSession
+    path = posixpath.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
