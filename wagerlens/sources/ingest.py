@@ -151,6 +151,16 @@ def with_partition(df: DataFrame, spec: FactSpec) -> DataFrame:
     return df.withColumn(PART, F.date_format(F.col(spec.partition_column), "yyyy-MM"))
 
 
+def month_layout(df: DataFrame, key: str) -> DataFrame:
+    """Range-partition rows by (month, key) before a partitioned write.
+
+    Each task then holds a contiguous slice of one or two months, so a write
+    makes about one file per task instead of one per task and month, and a
+    large month is still spread over many tasks.
+    """
+    return df.repartitionByRange(F.col(PART), F.col(key))
+
+
 def read_copy(spark: SparkSession, path: str, columns: list[str], schema=None) -> DataFrame:
     """The analytics copy without its storage partition column."""
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -159,7 +169,7 @@ def read_copy(spark: SparkSession, path: str, columns: list[str], schema=None) -
 
 def adopt_copy(spark: SparkSession, rows: DataFrame, target: str, spec: FactSpec) -> DataFrame:
     """Store an existing replica as the partitioned analytics copy at ``target``."""
-    with_partition(rows, spec).write.mode("overwrite").partitionBy(PART).parquet(target)
+    month_layout(with_partition(rows, spec), spec.key).write.mode("overwrite").partitionBy(PART).parquet(target)
     return read_copy(spark, target, rows.columns)
 
 
@@ -240,13 +250,14 @@ def upsert(spark: SparkSession, target: str, source_rows: DataFrame, spec: FactS
     )
 
     if not exists:
-        accepted.write.mode("overwrite").partitionBy(PART).parquet(target)
+        month_layout(accepted, key).write.mode("overwrite").partitionBy(PART).parquet(target)
     else:
         touched = [r[PART] for r in accepted.select(PART).union(matched.select(PART)).distinct().collect()]
         if touched:
             kept = current.where(F.col(PART).isin(*touched)).join(accepted.select(key), key, "left_anti")
             staging = posixpath.join(target + "_staging", run)
-            kept.unionByName(accepted.select(*kept.columns)).write.mode("overwrite").partitionBy(PART).parquet(staging)
+            merged = kept.unionByName(accepted.select(*kept.columns))
+            month_layout(merged, key).write.mode("overwrite").partitionBy(PART).parquet(staging)
             _touch(spark, posixpath.join(staging, READY))
             _swap_in(spark, staging, target, schema)
     return MergeResult(read_copy(spark, target, columns, schema), report, rejected)
