@@ -195,3 +195,16 @@ def test_account_metrics_agrees_with_component_jobs(spark, odd):
         c = c.join(metrics.select(F.col("AccountID").alias("_k")), "_k", "left_semi")
         missing = c.exceptAll(m.join(c.select("_k"), "_k", "left_semi"))
         assert missing.count() == 0, (cols, missing.limit(3).collect())
+
+
+def test_subscription_status(spark):
+    # Made-up subscription statuses for the test.
+    contacts = spark.createDataFrame(
+        [(1, "active", "active"), (2, "Active", None), (3, None, None), (4, "unsubscribed", "active"),
+         (5, "active", "bounced")],
+        "account_id bigint, email_subscription_status string, sms_subscription_status string",
+    )
+    got = dict(A.subscription_status(contacts).collect())
+    assert got == {1: "Active", 2: "Active", 3: "Active", 4: "Unsubscribed", 5: "Unsubscribed"}
+    strict = dict(A.subscription_status(contacts, strict=True).collect())
+    assert strict == {1: "Active", 2: "Unsubscribed", 3: "Unsubscribed", 4: "Unsubscribed", 5: "Unsubscribed"}
