@@ -109,3 +109,21 @@ def test_node_link_json_round_trip(spark, sf001):
         doc = docs[row.seed]
         assert parsed["nodes"] == [{"id": n.id, "type": n.type} for n in doc.nodes]
         assert parsed["links"] == [{"source": l.source, "target": l.target} for l in doc.links]
+
+
+def test_table_reconciles_with_itself(spark, odd):
+    from wagerlens.operators import reconcile as RC
+    from wagerlens.sources.tables import read_table
+    wagers = read_table(spark, odd, "wagers")
+    assert RC.reconcile(wagers, wagers, "Finalised", "BetAndReturnsID").count() == 0
+
+
+def test_search_grows_with_depth(spark, sf001):
+    from wagerlens.sources.tables import read_table
+    nodes, edges = G.shared_ip_graph(read_table(spark, sf001, "tax_legs"))
+    seeds = J.seed_users(read_table(spark, sf001, "accounts"))
+    previous = set()
+    for depth in range(0, 4):
+        reached = {(r.seed, r.type, r.id) for r in G.k_hop(nodes, edges, seeds, depth).collect()}
+        assert previous <= reached
+        previous = reached
