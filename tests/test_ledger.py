@@ -100,3 +100,20 @@ def test_transfer_amounts(spark):
     )
     fees = [r[0] for r in df.select(X.bank_fee(F.col("label"), F.col("x"))).collect()]
     assert fees == [Decimal("2"), Decimal("3"), Decimal("3"), Decimal("0.275"), Decimal("0.4"), Decimal("0")]
+
+
+def test_hot_transaction_numbering_matches_window(spark):
+    from pyspark.sql import Window
+    from wagerlens.operators import skew
+    # Made-up legs for the test: one transaction with 3000 legs among small ones, NULL leg ids included.
+    rows = [(i, 7, None if i % 97 == 0 else i % 500) for i in range(3000)]
+    rows += [(10000 + i, 100 + i // 3, i % 2) for i in range(300)]
+    rows += [(20000, None, 1), (20001, None, None)]
+    legs = spark.createDataFrame(rows, "WTLS_ID bigint, TransactionID bigint, MultiLegID bigint").repartition(8)
+    order = [F.col("MultiLegID").asc_nulls_first(), F.col("WTLS_ID").asc()]
+    window = Window.partitionBy("TransactionID").orderBy(*order)
+    expected = {r.WTLS_ID: r.n for r in legs.withColumn("n", F.row_number().over(window)).collect()}
+    got = {r.WTLS_ID: r.n for r in skew.row_numbers(legs, "TransactionID", order, "n", hot=[7]).collect()}
+    assert got == expected
+    found = {r.WTLS_ID: r.n for r in skew.row_numbers(legs, "TransactionID", order, "n", min_share=0.5).collect()}
+    assert found == expected

@@ -36,9 +36,16 @@ def test_daily_activity_reads_only_needed_columns(spark, sf0001):
     assert "PushedFilters: [IsNotNull(BetStatusID), Not(EqualTo(BetStatusID,14))]" in scan
 
 
-def test_daily_activity_has_one_exchange(spark, sf0001):
-    plan = plan_of(DJ.daily_stakes_job(spark, sf0001))
-    assert plan.count("Exchange hashpartitioning") == 1
+def test_daily_activity_aggregates_before_each_exchange(spark, sf0001):
+    df = DJ.daily_stakes_job(spark, sf0001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    # Directly below every exchange is a partial aggregate (copies and per-day
+    # sums are combined before rows move).
+    for i in exchanges:
+        assert "HashAggregate" in lines[i + 1], lines[i:i + 2]
 
 
 def test_lookup_pushes_account(spark, sf0001):

@@ -1,11 +1,12 @@
 """Per account and reporting day activity from the wager fact.
 
-The 33 daily measures (wallet, stakes, payouts, revenue) are one aggregation
-over one shuffle: rows are hash-partitioned by ``(account_id,
-transaction_date)``, exact repeats are dropped inside those partitions (a
-repeat always lands in the same partition as its original), and the measures
-are aggregated without a second exchange. Partitioning by account *and* day
-spreads a very large account over all of its days.
+The 33 daily measures (wallet, stakes, payouts, revenue) come from two
+pre-aggregated shuffles. Exact repeats are dropped first: copies collapse
+inside each input partition before the exchange, which is keyed by the whole
+row, so even a wager repeated millions of times costs one row per task. The
+measures are then partially aggregated per account and day before the
+second exchange, so only per-day partial sums move; grouping by account
+*and* day spreads a very large account over all of its days.
 """
 
 from __future__ import annotations
@@ -57,8 +58,7 @@ def reportable_wagers(wagers: DataFrame, day_rule: str = "elapsed") -> DataFrame
     """Distinct wager rows that count in activity, with their reporting day.
 
     Rows with a NULL status or the excluded status are dropped. Exact repeats
-    count once: the rows are partitioned by account and day and de-duplicated
-    there, so the following daily aggregation needs no further shuffle.
+    count once (de-duplicated with a map-side partial step, then by row).
     """
     rows = (
         wagers.select(*_ACTIVITY_COLUMNS)
@@ -66,7 +66,7 @@ def reportable_wagers(wagers: DataFrame, day_rule: str = "elapsed") -> DataFrame
         .withColumn("account_id", F.col("AccountID"))
         .withColumn("transaction_date", X.reporting_day(rule=day_rule))
     )
-    return rows.repartition(*DAY_KEYS).dropDuplicates(_ACTIVITY_COLUMNS + DAY_KEYS)
+    return rows.dropDuplicates(_ACTIVITY_COLUMNS)
 
 
 FLAG_COLUMNS = ["_dep", "_wd", "_adj", "_cx", "_free", "_boost", "_nonzero", "_bbal"]

@@ -13,7 +13,7 @@ over many tasks (see :mod:`wagerlens.operators.skew`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagerlens.functions import exprs as X
@@ -88,14 +88,16 @@ def leg_classes(legs: DataFrame, bet_types: DataFrame) -> DataFrame:
     ).drop("RaceType", "IsSGM").withColumnRenamed("_RaceType", "RaceType").withColumnRenamed("_IsSGM", "IsSGM")
 
 
-def number_legs(legs: DataFrame) -> DataFrame:
+def number_legs(legs: DataFrame, hot_transactions: list | None = None) -> DataFrame:
     """``MultiLegNo``: position of the leg within its transaction.
 
     Ordered by ``MultiLegID`` with NULLs first; ties are broken by ``WTLS_ID``
-    so that the numbering is deterministic.
+    so that the numbering is deterministic. Transactions with an outsized
+    number of legs are numbered across many tasks (see
+    :func:`wagerlens.operators.skew.row_numbers`).
     """
-    w = Window.partitionBy("TransactionID").orderBy(F.col("MultiLegID").asc_nulls_first(), F.col("WTLS_ID"))
-    return legs.withColumn("MultiLegNo", F.row_number().over(w))
+    order = [F.col("MultiLegID").asc_nulls_first(), F.col("WTLS_ID").asc()]
+    return skew.row_numbers(legs, "TransactionID", order, "MultiLegNo", hot_transactions)
 
 
 def bet_rows(legs: DataFrame, bet_types: DataFrame, sports: DataFrame | None = None,

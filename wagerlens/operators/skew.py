@@ -10,9 +10,11 @@ Cold keys keep salt 0, so they cost nothing extra.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlens.sources.tables import materialize
+
 SALT = "_salt"
 DEFAULT_BUCKETS = None
 DEFAULT_MIN_SHARE = 0.01
@@ -55,3 +57,38 @@ def replicate_rows(df: DataFrame, key: str, hot: list, buckets: int | None) -> D
     n = buckets_for(df, buckets)
     salts = F.when(F.col(key).isin(*hot), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
     return df.withColumn(SALT, F.explode(salts))
+
+
+ROW_BITS = 33  # monotonically_increasing_id keeps the row's position in its task in the low 33 bits
+
+
+def row_numbers(df: DataFrame, group: str, order: list[Column], out: str, hot: list | None = None,
+                min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
+    """1-based position of every row within its group, in ``order``.
+
+    Ordinary groups are numbered with a window. A hot group (at least
+    ``min_share`` of the rows) would sit in a single task that way; its rows
+    are instead sorted across many tasks, stored once, and each row's number
+    is its position inside its task plus the sizes of the group's pieces in
+    earlier tasks. The table of piece sizes has at most (hot groups x tasks)
+    rows, so it is broadcast.
+    """
+    if hot is None:
+        hot = hot_keys(df.select(group), group, min_share)
+    window = Window.partitionBy(group).orderBy(*order)
+    if not hot:
+        return df.withColumn(out, F.row_number().over(window))
+    is_hot = F.coalesce(F.col(group).isin(*hot), F.lit(False))
+    cold = df.where(~is_hot).withColumn(out, F.row_number().over(window))
+    ordered = df.where(is_hot).orderBy(F.col(group), *order).withColumn("_rid", F.monotonically_increasing_id())
+    ordered = materialize(ordered, "row-numbers").select(
+        "*",
+        F.shiftright(F.col("_rid"), ROW_BITS).alias("_piece"),
+        F.col("_rid").bitwiseAND(F.lit((1 << ROW_BITS) - 1)).alias("_pos"),
+    )
+    pieces = ordered.groupBy(group, "_piece").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy(group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = ordered.join(F.broadcast(pieces.select(group, "_piece", "_first", "_offset")), [group, "_piece"])
+    numbered = numbered.withColumn(out, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int"))
+    return cold.unionByName(numbered.select(*cold.columns))
