@@ -240,10 +240,15 @@ def upsert(spark: SparkSession, target: str, source_rows: DataFrame, spec: FactS
         current = None
         matched = None
 
-    inserted_keys = accepted.select(key) if matched is None else accepted.select(key).join(matched.select(key), key, "left_anti")
-    n_accepted = accepted.count()
-    n_inserted = inserted_keys.count()
-    n_rejected = rejected.select(key).distinct().count()
+    # One pass over the accepted keys gives both counts; rejected rows are one per key already.
+    if matched is None:
+        n_accepted = n_inserted = accepted.count()
+    else:
+        seen = matched.select(key).withColumn("_seen", F.lit(True))
+        counts = accepted.select(key).join(seen, key, "left").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("_seen").isNull()).alias("new")).first()
+        n_accepted, n_inserted = counts["n"], counts["new"]
+    n_rejected = rejected.count()
     report = spark.createDataFrame(
         [(n_accepted - n_inserted, n_inserted, n_accepted, n_rejected)],
         "updated bigint, inserted bigint, affected bigint, rejected bigint",
