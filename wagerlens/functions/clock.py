@@ -32,6 +32,16 @@ def day(value: date | str) -> Column:
     return F.lit(value).cast("date")
 
 
+def local_from_utc(utc_wall_clock: Column, zone: str = REPORTING_ZONE) -> Column:
+    """A zone-less UTC wall-clock column as wall-clock time in ``zone``."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock)
+
+
+def utc_from_local(local_wall_clock: Column, zone: str = REPORTING_ZONE) -> Column:
+    """A zone-less wall-clock column of ``zone`` as UTC wall-clock time."""
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), local_wall_clock)
+
+
 @dataclass(frozen=True)
 class Clock:
     """The moment a job reports as of, in local wall-clock time."""
