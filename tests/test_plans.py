@@ -56,3 +56,19 @@ def test_lookup_pushes_account(spark, sf0001):
 def test_drilldown_pushes_day_range(spark, sf0001):
     plan = plan_of(RJ.reconcile_day_drilldown_job(spark, sf0001))
     assert "GreaterThanOrEqual(Finalised,2024-02-13" in plan
+
+
+def test_ledger_account_joins_share_one_exchange(spark, sf0001):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    saved = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(LJ.tax_ledger_job(spark, sf0001))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    # The ledger rows are exchanged once on (AccountID, salt) and all three
+    # account joins reuse that partitioning.
+    assert plan.count("Exchange hashpartitioning(AccountID") == 1
+    assert plan.count("SortMergeJoin") == 3
