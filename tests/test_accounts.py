@@ -42,6 +42,7 @@ CASES = [
     (J.bonus_ratios_job, J.BONUS_RATIOS_SQL),
     (J.first_deposit_offer_job, J.FIRST_DEPOSIT_OFFER_SQL),
     (J.promotion_eligibility_job, J.PROMOTION_ELIGIBILITY_SQL),
+    (J.customer_preferences_job, J.CUSTOMER_PREFERENCES_SQL),
 ]
 
 
@@ -208,3 +209,12 @@ def test_subscription_status(spark):
     assert got == {1: "Active", 2: "Active", 3: "Active", 4: "Unsubscribed", 5: "Unsubscribed"}
     strict = dict(A.subscription_status(contacts, strict=True).collect())
     assert strict == {1: "Active", 2: "Unsubscribed", 3: "Unsubscribed", 4: "Unsubscribed", 5: "Unsubscribed"}
+
+
+def test_preferences_in_metrics(spark, sf001):
+    metrics = J.account_metrics_job(spark, sf001)
+    prefs = J.customer_preferences_job(spark, sf001)
+    cols = [c for c in prefs.columns if c != "AccountID"]
+    m = metrics.select("AccountID", *cols)
+    assert prefs.join(m.select("AccountID"), "AccountID", "left_semi").exceptAll(m).count() == 0
+    assert len(metrics.columns) >= 180

@@ -216,6 +216,9 @@ def account_metrics(t: Tables, c: Clock, daily_summary: DataFrame | None = None,
     abuse = B.abuse_level(t.abuse_flags)
     managed = B.managed_history(t.affiliate_spans, rules.accounts)
     profile = A.target_generosity(t.account_profiles)
+    from wagerlens.operators.preferences import customer_preferences
+
+    preferences = customer_preferences(t.tax_legs)
     base = A.account_attributes(t.accounts, t.status_codes, c, rules)
 
     def keyed(df: DataFrame, key: str, prefix: str) -> tuple[DataFrame, str]:
@@ -227,6 +230,7 @@ def account_metrics(t: Tables, c: Clock, daily_summary: DataFrame | None = None,
         (rollup, "account_id", "r"), (recent, "account_id", "w"),
         (bonus, "AccountID", "b"),
         (abuse, "AccountID", "x"), (managed, "account_id", "m"), (profile, "AccountID", "p"),
+        (preferences, "AccountID", "c"),
     ]:
         right, name = keyed(df, key, prefix)
         joined = joined.join(right, F.col("AccountID") == F.col(name), "left")
@@ -654,3 +658,56 @@ SELECT AccountID,
        WHEN bet_size_avg > 20 THEN 50 ELSE 20 END AS mbs_cap
 FROM base
 """
+
+
+def customer_preferences_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account's favourite days, race types, sports, team, venues and channel from its legs."""
+    from wagerlens.operators.preferences import customer_preferences
+
+    return customer_preferences(Tables(spark, base_dir).tax_legs)
+
+
+def _preferences_sql() -> str:
+    from wagerlens.operators.preferences import PREFERENCE_SLOTS
+
+    cols = []
+    for category, name, ranks, share in PREFERENCE_SLOTS:
+        for r in range(1, ranks + 1):
+            column = f"{name}_{r}" if ranks > 1 or name == "fav_betting_channel" else name
+            cond = f"category = '{category}' AND rank = {r}"
+            cols.append(f"max(value) FILTER (WHERE {cond}) AS {column}")
+            if share:
+                cols.append(f"max(share) FILTER (WHERE {cond}) AS {share}_{r}")
+    cols.append("string_agg(value, ', ' ORDER BY rank) FILTER (WHERE category = 'venue' AND rank <= 3) "
+                "AS top_fav_racing_venues")
+    racing = "SportID IN (1, 37, 39)"
+    return f"""
+WITH v AS (
+  SELECT * FROM (
+    SELECT AccountID, 'day' AS category, dayname(TransactionDate) AS value FROM tax_legs
+    UNION ALL SELECT AccountID, 'racetype', CASE WHEN {racing} THEN CASE upper(trim(RaceType))
+      WHEN 'G' THEN 'Greyhounds' WHEN 'H' THEN 'Harness' WHEN 'T' THEN 'Thoroughbreds' END END FROM tax_legs
+    UNION ALL SELECT AccountID, 'sport', CASE WHEN NOT {racing} THEN CAST(SportID AS VARCHAR) END FROM tax_legs
+    UNION ALL SELECT AccountID, 'team', CASE WHEN NOT {racing} THEN nullif(trim(TeamA), '') END FROM tax_legs
+    UNION ALL SELECT AccountID, 'team', CASE WHEN NOT {racing} THEN nullif(trim(TeamB), '') END FROM tax_legs
+    UNION ALL SELECT AccountID, 'venue_' || upper(trim(RaceType)),
+      CASE WHEN {racing} THEN nullif(trim(Meeting), '') END FROM tax_legs
+    UNION ALL SELECT AccountID, 'venue', CASE WHEN {racing} THEN nullif(trim(Meeting), '') END FROM tax_legs
+    UNION ALL SELECT AccountID, 'channel', lower(nullif(trim(InterfaceTag), '')) FROM tax_legs
+  ) WHERE value IS NOT NULL AND category IS NOT NULL
+), c AS (
+  SELECT AccountID, category, value, COUNT(*) AS legs FROM v GROUP BY AccountID, category, value
+), t AS (
+  SELECT AccountID, COUNT(*) AS total FROM tax_legs GROUP BY AccountID
+), r AS (
+  SELECT c.*, row_number() OVER (PARTITION BY c.AccountID, category ORDER BY legs DESC, value) AS rank,
+    legs / total AS share
+  FROM c JOIN t USING (AccountID)
+)
+SELECT AccountID,
+  {(','+chr(10)+'  ').join(cols)}
+FROM r WHERE rank <= 3 GROUP BY AccountID
+"""
+
+
+CUSTOMER_PREFERENCES_SQL = _preferences_sql()
