@@ -28,32 +28,39 @@ def _daily(t: Tables) -> DataFrame:
 
 
 def account_identity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer account: identity, status, dates, rating and deposit limits under the metrics table's names."""
     t = Tables(spark, base_dir)
     return A.account_identity(t.accounts, t.status_codes)
 
 
 def account_lifetime_days_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: days from opening to closure, permanent exclusion or today."""
     return A.lifetime_days(Tables(spark, base_dir).accounts, clock(spark))
 
 
 def affiliate_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: cleaned affiliate name and whether it is managed, organic or restricted."""
     return A.affiliate_status(Tables(spark, base_dir).accounts)
 
 
 def trading_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: the trading-profile label of its client rating."""
     return A.trading_profiles(Tables(spark, base_dir).accounts)
 
 
 def rg_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: responsible-gambling status from exclusion, closure and deposit limits."""
     t = Tables(spark, base_dir)
     return A.rg_status(t.accounts, t.status_codes, clock(spark)).drop("self_exclude_raw")
 
 
 def acquisition_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: the acquisition channel category of its acquisition text."""
     return A.acquisition_categories(Tables(spark, base_dir).accounts)
 
 
 def target_generosity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per profiled account: target bonus generosity from its simulated yield."""
     return A.target_generosity(Tables(spark, base_dir).account_profiles)
 
 
@@ -62,6 +69,7 @@ def deposits_by_window(daily: DataFrame, c: Clock) -> DataFrame:
 
 
 def deposit_limit_headroom_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: remaining deposit allowance under each limit and the largest deposit offer."""
     t = Tables(spark, base_dir)
     c = clock(spark)
     return A.deposit_headroom(t.accounts, deposits_by_window(_daily(t), c))
@@ -79,6 +87,7 @@ def _eligibility_frame(t: Tables, c: Clock) -> DataFrame:
 
 
 def recommendation_eligible_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: whether it may receive betting recommendations."""
     t = Tables(spark, base_dir)
     c = clock(spark)
     frame = _eligibility_frame(t, c)
@@ -115,63 +124,78 @@ LIFETIME_CONTRACT_SUMS = [
 
 
 def account_lifetime_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: active days and lifetime wallet, stake, payout and revenue sums."""
     return U.account_rollup(_daily(Tables(spark, base_dir)), U.lifetime_aggs(LIFETIME_CONTRACT_SUMS))
 
 
 def account_average_sizes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: average deposit, withdrawal and bet size."""
     return U.account_rollup(_daily(Tables(spark, base_dir)), U.average_aggs())
 
 
 def account_wallet_extremes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: largest and smallest deposit and withdrawal."""
     return U.account_rollup(_daily(Tables(spark, base_dir)), U.extreme_aggs())
 
 
 def account_activity_dates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: first and last deposit, withdrawal and betting days, last free-bet, winning and losing days."""
     return U.account_rollup(_daily(Tables(spark, base_dir)), U.activity_date_aggs())
 
 
 def account_weekday_recency_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: the last betting day on each weekday."""
     return U.account_rollup(_daily(Tables(spark, base_dir)), U.weekday_aggs())
 
 
 def account_trailing_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: deposits, turnover and gross revenue over windows ending yesterday, and today."""
     measures = ["deposits", "turnover_amount", "revenue_gross_amount"]
     return U.account_rollup(_daily(Tables(spark, base_dir)), U.trailing_aggs(clock(spark), measures))
 
 
 def account_calendar_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: turnover last and this week, gross revenue last and this month."""
     return U.account_rollup(_daily(Tables(spark, base_dir)), U.calendar_aggs(clock(spark)))
 
 
 def account_monthly_kpis_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: last and this month's wallet, revenue, turnover and free-bet totals, bet size and yield."""
     return U.account_rollup(_daily(Tables(spark, base_dir)), U.monthly_kpi_aggs(clock(spark)))
 
 
 def account_recent_deposits_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: average deposits over its five latest deposit days, per day and per deposit."""
     return U.recent_deposits(_daily(Tables(spark, base_dir)))
 
 
 def bonus_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: bonus value issued and used over the lifetime and recent periods, with issue dates."""
     return B.bonus_totals(Tables(spark, base_dir).bonus_bets, clock(spark))
 
 
 def offer_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: CRM offers sent, redeemed and not redeemed, and the conversion fraction."""
     return B.offer_funnel(Tables(spark, base_dir).bonus_bets)
 
 
 def unclaimed_offers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: bonus bets never claimed."""
     return B.unclaimed_offers(Tables(spark, base_dir).bonus_bets)
 
 
 def abuse_level_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per flagged account: its bonus-abuse level and abuser flag."""
     return B.abuse_level(Tables(spark, base_dir).abuse_flags)
 
 
 def managed_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: how many past affiliate assignments were managed."""
     return B.managed_history(Tables(spark, base_dir).affiliate_spans)
 
 
 def bonus_ratios_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: bonus value issued per unit of gross revenue, last and this month."""
     t = Tables(spark, base_dir)
     c = clock(spark)
     kpis = U.account_rollup(_daily(t), U.monthly_kpi_aggs(c))
@@ -179,6 +203,7 @@ def bonus_ratios_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def first_deposit_offer_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: whether its first bonus came with or before its first deposit."""
     t = Tables(spark, base_dir)
     c = clock(spark)
     first_bonus = B.bonus_totals(t.bonus_bets, c).select(F.col("AccountID").alias("_b_account"), "first_bb_issued_date")

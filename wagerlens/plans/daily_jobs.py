@@ -109,6 +109,7 @@ def brand_monthly_revenue(legs: DataFrame, wagers: DataFrame, accounts: DataFram
 
 
 def brand_monthly_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly turnover, gross and net gaming revenue per brand."""
     t = Tables(spark, base_dir)
     return brand_monthly_revenue(t.tax_legs, t.wagers, t.accounts)
 

@@ -104,6 +104,7 @@ def customer_ledger_lookup(legs: DataFrame, wagers: DataFrame, account_id: int)
 
 
 def customer_ledger_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The inspected customer's bet legs and wallet transfers."""
     t = Tables(spark, base_dir)
     return customer_ledger_lookup(t.tax_legs, t.wagers, LOOKUP_ACCOUNT)
 

@@ -60,6 +60,7 @@ def rebuild_derived_tables(spark: SparkSession, base_dir: str, lake: str, c: Clo
 
 
 def rebuild_derived_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild every derived table in a fresh lake folder; returns each table's row count."""
     return rebuild_derived_tables(spark, base_dir, new_run_dir(spark, "derived"), clock(spark))
 
 

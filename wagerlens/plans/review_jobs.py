@@ -42,22 +42,27 @@ def recommendation_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The inspected customer's live recommendations in expiry order."""
     return FD.customer_feed(recommendation_feed_job(spark, base_dir), FEED_PIN)
 
 
 def feed_category_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live feed rows per recommendation category."""
     return FD.category_counts(recommendation_feed_job(spark, base_dir))
 
 
 def repeated_recommendation_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recommendation ids on more than one row, which the feed drops."""
     return FD.repeated_keys(Tables(spark, base_dir).recommendations)
 
 
 def user_ip_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bet legs per cleaned IP address, user and account."""
     return G.user_ip_counts(Tables(spark, base_dir).tax_legs)
 
 
 def hub_ips_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Addresses shared by so many users that they carry no linking signal."""
     return G.hub_ips(G.user_ip_counts(Tables(spark, base_dir).tax_legs))
 
 
@@ -70,6 +75,7 @@ def shared_ip_graph_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def graph_edges_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User-to-IP edges of the graph, hub addresses removed."""
     return G.shared_ip_graph(Tables(spark, base_dir).tax_legs)[1]
 
 
@@ -85,24 +91,29 @@ def _search(spark: SparkSession, base_dir: str):
 
 
 def linked_accounts_k_hop_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nodes within the search depth of each seed user, with hop counts."""
     return _search(spark, base_dir)[2]
 
 
 def linked_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users sharing a non-hub address with each seed user (within two hops)."""
     return G.linked_users(_search(spark, base_dir)[2])
 
 
 def neighbourhood_edges_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per seed, the edges whose address was reached by the search."""
     _, edges, reached = _search(spark, base_dir)
     return G.neighbourhood_edges(edges, reached)
 
 
 def edge_strength_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each neighbourhood edge's weight relative to the seed's strongest edge."""
     _, edges, reached = _search(spark, base_dir)
     return G.edge_strength(G.neighbourhood_edges(edges, reached))
 
 
 def node_link_document_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One node-link document per seed for drawing its neighbourhood."""
     _, edges, reached = _search(spark, base_dir)
     return G.node_link_document(reached, G.neighbourhood_edges(edges, reached))
 
@@ -113,6 +124,7 @@ def node_link_json_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def linked_account_components_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user's cluster of users linked through shared non-hub addresses."""
     _, edges = G.shared_ip_graph(Tables(spark, base_dir).tax_legs)
     return G.connected_users(edges)
 
