@@ -23,6 +23,8 @@ CASES = [
     (J.linked_users_job, J.LINKED_USERS_SQL),
     (J.neighbourhood_edges_job, J.NEIGHBOURHOOD_EDGES_SQL),
     (J.edge_strength_job, J.EDGE_STRENGTH_SQL),
+    (J.node_link_document_job, J.NODE_LINK_DOCUMENT_SQL),
+    (J.linked_account_components_job, J.LINKED_ACCOUNT_COMPONENTS_SQL),
 ]
 
 

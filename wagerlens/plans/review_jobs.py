@@ -235,3 +235,27 @@ m AS (SELECT seed, MAX(weight) AS m FROM ne GROUP BY seed)
 SELECT ne.seed, source, target, weight, CAST(weight AS DOUBLE) / m AS strength, CAST(2 * (m - weight) AS BIGINT) AS distance
 FROM ne JOIN m USING (seed)
 """
+
+NODE_LINK_DOCUMENT_SQL = _SEARCH_SQL + """
+, ne AS (SELECT w.seed, k.UserID AS source, k.UserIP AS target
+         FROM walk w JOIN kept k ON w.type = 'ip' AND k.UserIP = w.id),
+doc_nodes AS (SELECT seed, list(struct_pack(id := id, type := type) ORDER BY type NULLS FIRST, id NULLS FIRST) AS nodes
+              FROM walk GROUP BY seed),
+doc_links AS (SELECT seed, list(struct_pack(source := source, target := target) ORDER BY source NULLS FIRST, target NULLS FIRST) AS links
+              FROM ne GROUP BY seed)
+SELECT n.seed, n.nodes, coalesce(l.links, []) AS links FROM doc_nodes n LEFT JOIN doc_links l USING (seed)
+"""
+
+LINKED_ACCOUNT_COMPONENTS_SQL = _USER_IP_SQL + """
+, e AS (SELECT DISTINCT UserID AS u, UserIP AS ip FROM kept WHERE UserID IS NOT NULL),
+pairs AS (SELECT DISTINCT a.u AS a, b.u AS b FROM e a JOIN e b USING (ip)),
+reach AS (
+  WITH RECURSIVE r(a, b) AS (
+    SELECT a, b FROM pairs
+    UNION
+    SELECT r.a, p.b FROM r JOIN pairs p ON r.b = p.a
+  )
+  SELECT a, MIN(b) AS component FROM r GROUP BY a
+)
+SELECT a AS user, component, COUNT(*) OVER (PARTITION BY component) AS size FROM reach
+"""
