@@ -183,6 +183,12 @@ def test_account_metrics_agrees_with_component_jobs(spark, odd):
         (J.account_trailing_totals_job(spark, odd), "account_id"),
         (J.account_monthly_kpis_job(spark, odd), "account_id"),
         (J.account_recent_deposits_job(spark, odd), "account_id"),
+        (J.account_average_sizes_job(spark, odd), "account_id"),
+        (J.account_wallet_extremes_job(spark, odd), "account_id"),
+        (J.account_weekday_recency_job(spark, odd), "account_id"),
+        (J.account_calendar_totals_job(spark, odd), "account_id"),
+        (J.unclaimed_offers_job(spark, odd), "AccountID"),
+        (J.customer_preferences_job(spark, odd), "AccountID"),
         (J.bonus_totals_job(spark, odd).drop("first_bb_issued_date"), "AccountID"),
         (J.offer_funnel_job(spark, odd), "AccountID"),
         (J.bonus_ratios_job(spark, odd), "AccountID"),
