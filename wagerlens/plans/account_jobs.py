@@ -117,7 +117,7 @@ def promotion_eligibility_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return promotion_eligibility(Tables(spark, base_dir), clock(spark))
 
 
-LIFETIME_CONTRACT_SUMS = [
+LIFETIME_REPORT_SUMS = [
     "deposits", "withdrawals", "adjustments", "deposits_count", "withdrawals_count", "bet_amount", "bet_count",
     "freebet_amount", "turnover_amount", "dividend_amount", "revenue_gross_amount",
 ]
@@ -125,7 +125,7 @@ LIFETIME_CONTRACT_SUMS = [
 
 def account_lifetime_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account: active days and lifetime wallet, stake, payout and revenue sums."""
-    return U.account_rollup(_daily(Tables(spark, base_dir)), U.lifetime_aggs(LIFETIME_CONTRACT_SUMS))
+    return U.account_rollup(_daily(Tables(spark, base_dir)), U.lifetime_aggs(LIFETIME_REPORT_SUMS))
 
 
 def account_average_sizes_job(spark: SparkSession, base_dir: str) -> DataFrame:
