@@ -117,3 +117,12 @@ def test_hot_transaction_numbering_matches_window(spark):
     assert got == expected
     found = {r.WTLS_ID: r.n for r in skew.row_numbers(legs, "TransactionID", order, "n", min_share=0.5).collect()}
     assert found == expected
+
+
+def test_hot_keys_finds_only_large_keys(spark):
+    from wagerlens.operators import skew
+    rows = [(1,)] * 400 + [(i,) for i in range(2, 602)] + [(None,)] * 50
+    df = spark.createDataFrame(rows, "k bigint")
+    assert skew.hot_keys(df, "k", 0.1) == [1]
+    assert skew.hot_keys(df, "k", 0.5) == []
+    assert skew.hot_keys(df.where("k > 1"), "k", 0.01) == []

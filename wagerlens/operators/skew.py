@@ -23,16 +23,20 @@ DEFAULT_MIN_SHARE = 0.01
 def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> list:
     """Keys holding at least ``min_share`` of the rows of ``df``.
 
-    Costs one aggregation over the key column; the list returned to the
-    driver has at most ``1 / min_share`` entries.
+    One job over the key column: per-key counts (combined map-side), of which
+    only the ``1 / min_share`` largest and the grand total reach the driver;
+    no more keys than that can hold ``min_share`` each.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    total = counts.agg(F.sum("count").alias("n")).first()["n"] or 0
-    if total == 0:
-        return []
     limit = int(1 / min_share) + 1
-    rows = counts.where(F.col("count") >= F.lit(total * min_share)).limit(limit).collect()
-    return sorted(r[key] for r in rows)
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.orderBy(F.col("_n").desc()).limit(limit).select(F.lit(False).alias("_total"), key, "_n")
+    total = counts.agg(F.sum("_n").alias("_n")).select(
+        F.lit(True).alias("_total"), F.lit(None).cast(df.schema[key].dataType).alias(key), "_n")
+    rows = top.unionByName(total).collect()
+    grand = next((r["_n"] for r in rows if r["_total"]), None) or 0
+    if grand == 0:
+        return []
+    return sorted(r[key] for r in rows if not r["_total"] and r["_n"] >= grand * min_share)
 
 
 def buckets_for(df: DataFrame, buckets: int | None) -> int:
