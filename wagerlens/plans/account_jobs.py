@@ -246,45 +246,50 @@ def account_metrics(t: Tables, c: Clock, daily_summary: DataFrame | None = None,
     preferences = customer_preferences(t.tax_legs)
     base = A.account_attributes(t.accounts, t.status_codes, c, rules)
 
-    def keyed(df: DataFrame, key: str, prefix: str) -> tuple[DataFrame, str]:
-        name = f"_{prefix}_account"
-        return df.withColumnRenamed(key, name), name
-
+    # Each feature is one row per account; all joins are on the account key.
+    # Columns are renamed and derived in a few wide projections rather than
+    # one withColumn per column, which keeps plan analysis cheap for a
+    # table of almost two hundred columns.
     joined = base
     for df, key, prefix in [
-        (rollup, "account_id", "r"), (recent, "account_id", "w"),
-        (bonus, "AccountID", "b"),
+        (rollup, "account_id", "r"), (recent, "account_id", "w"), (bonus, "AccountID", "b"),
         (abuse, "AccountID", "x"), (managed, "account_id", "m"), (profile, "AccountID", "p"),
         (preferences, "AccountID", "c"),
     ]:
-        right, name = keyed(df, key, prefix)
+        name = f"_{prefix}_account"
+        right = df.select(F.col(key).alias(name), *[F.col(x) for x in df.columns if x != key])
         joined = joined.join(right, F.col("AccountID") == F.col(name), "left")
-    joined = joined.withColumn("account_id", F.col("_r_account")).withColumn(
-        "deposits_last_1_days", F.col("deposits_today"))
-    joined = joined.drop(*[c_ for c_ in joined.columns if c_.startswith("_") and c_.endswith("_account")])
-
-    joined = (
-        joined.withColumn("bdt_profile", F.coalesce(F.col("bdt_profile"), F.lit(R.DEFAULT_BDT_PROFILE)))
-        .withColumn("live_unclaimed_bb_offer", F.coalesce(F.col("live_unclaimed_bb_offer"), F.lit(0)))
-        .withColumn("bb_abuser_flag", F.when(F.col("bb_abuse_level") == R.ABUSER_LEVEL, "true").otherwise("false"))
-        .withColumn("bb_abuse_level", F.coalesce(F.col("bb_abuse_level"), F.lit(0)))
-        .withColumn("managed_in_past", F.when(F.col("managed_count") > 0, "managed_in_past").otherwise("unmanaged_in_past"))
-        .withColumn("brand", L.brand(F.col("HeardAbout"), F.col("AccountID"), rules.brand))
-        .withColumn("first_deposit_offer", B.first_deposit_offer(F.col("first_bb_issued_date"), F.col("deposit_date_first"), rules.accounts))
-    )
+
+    derived = {
+        "account_id": F.col("_r_account"),
+        "deposits_last_1_days": F.col("deposits_today"),
+        "bdt_profile": F.coalesce(F.col("bdt_profile"), F.lit(R.DEFAULT_BDT_PROFILE)),
+        "live_unclaimed_bb_offer": F.coalesce(F.col("live_unclaimed_bb_offer"), F.lit(0)),
+        "bb_abuser_flag": F.when(F.col("bb_abuse_level") == R.ABUSER_LEVEL, "true").otherwise("false"),
+        "bb_abuse_level": F.coalesce(F.col("bb_abuse_level"), F.lit(0)),
+        "managed_in_past": F.when(F.col("managed_count") > 0, "managed_in_past").otherwise("unmanaged_in_past"),
+        "brand": L.brand(F.col("HeardAbout"), F.col("AccountID"), rules.brand),
+        "first_deposit_offer": B.first_deposit_offer(F.col("first_bb_issued_date"), F.col("deposit_date_first"),
+                                                     rules.accounts),
+    }
     for p in ("Last", "This"):
-        joined = joined.withColumn(
-            f"{p}_Month_Bonusbet_issued_by_Revenue_Gross",
-            F.try_divide(F.coalesce(F.col(f"{p}_Month_Bonus_bet_Issued"), F.lit(0)).cast("double"),
-                         F.nullif(F.coalesce(F.col(f"{p}_Month_Revenue_Gross"), F.lit(0)).cast("double"),
-                                  F.lit(0.0))),
+        derived[f"{p}_Month_Bonusbet_issued_by_Revenue_Gross"] = F.try_divide(
+            F.coalesce(F.col(f"{p}_Month_Bonus_bet_Issued"), F.lit(0)).cast("double"),
+            F.nullif(F.coalesce(F.col(f"{p}_Month_Revenue_Gross"), F.lit(0)).cast("double"), F.lit(0.0)),
         )
-    joined = joined.select("*", *A.headroom_columns(rules.accounts))
-    joined = joined.withColumn("recommendation_eligible", A.recommendation_eligible(joined, c, rules.accounts))
+    joined = joined.withColumns(derived)
     eligible, cap = A.promotion_rules(c, rules.accounts)
-    joined = joined.withColumn("mbs_eligible", eligible).withColumn("mbs_cap", cap)
-    joined = joined.withColumn("last_updated_timestamp", ntz(c.now_local))
-    return joined.drop("self_exclude_raw", "managed_count", "first_bb_issued_date", *A.LIMIT_COLUMNS.values())
+    joined = joined.select(
+        "*",
+        *A.headroom_columns(rules.accounts),
+        A.recommendation_eligible(joined, c, rules.accounts).alias("recommendation_eligible"),
+        eligible.alias("mbs_eligible"),
+        cap.alias("mbs_cap"),
+        ntz(c.now_local).alias("last_updated_timestamp"),
+    )
+    helpers = {"self_exclude_raw", "managed_count", "first_bb_issued_date", *A.LIMIT_COLUMNS.values()}
+    keep = [x for x in joined.columns if x not in helpers and not (x.startswith("_") and x.endswith("_account"))]
+    return joined.select(*keep)
 
 
 def account_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
