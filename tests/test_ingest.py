@@ -21,6 +21,7 @@ CASES = [
     (J.replica_day_slice_job, J.REPLICA_DAY_SLICE_SQL),
     (J.snapshot_dimensions_job, J.SNAPSHOT_DIMENSIONS_SQL),
     (J.wager_key_validation_job, J.WAGER_KEY_VALIDATION_SQL),
+    (J.fact_window_load_job, J.FACT_WINDOW_LOAD_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagerlens.sources import ingest as I
 from wagerlens.sources.schemas import WAGER_COLUMNS
@@ -136,3 +137,38 @@ SELECT g.BetAndReturnsID, g.copies, d.distinct_rows,
 FROM g JOIN d ON g.BetAndReturnsID IS NOT DISTINCT FROM d.BetAndReturnsID
 WHERE g.BetAndReturnsID IS NULL OR g.copies > 1
 """
+
+
+def fact_window_load(spark: SparkSession, base_dir: str, lake: str, days=None) -> DataFrame:
+    """Load the window's rows of every fact into its analytics copy; one merge report row per fact.
+
+    The wager copy starts from the stored replica; the leg and bonus copies
+    are created by their first load.
+    """
+    t = Tables(spark, base_dir)
+    target = posixpath.join(lake, "wagers")
+    if not I.path_exists(spark, target):
+        I.adopt_copy(spark, t.wager_replica, target, I.WAGERS_SPEC)
+    days = clock(spark).load_window() if days is None else days
+    results = I.load_facts(spark, {"wagers": t.wagers, "tax_legs": t.tax_legs, "bonus_bets": t.bonus_bets}, lake, days)
+    reports = [r.report.select(F.lit(name).alias("table_name"), "*") for name, r in results.items()]
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def fact_window_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The day-wise load of wagers, legs and bonus bets for the window, with per-fact merge counts."""
+    return fact_window_load(spark, base_dir, new_run_dir(spark, "fact-load"))
+
+
+FACT_WINDOW_LOAD_SQL = MERGE_REPORT_SQL.replace("SELECT\n  (SELECT COUNT(*) FROM accepted WHERE", "SELECT 'wagers' AS table_name,\n  (SELECT COUNT(*) FROM accepted WHERE", 1) + """
+UNION ALL
+SELECT 'tax_legs', 0, COUNT(*), COUNT(*), 0
+FROM tax_legs WHERE CAST(Finalised AS DATE) IN (DATE '2024-06-30', DATE '2024-07-01')
+UNION ALL
+SELECT 'bonus_bets', 0, COUNT(*), COUNT(*), 0
+FROM bonus_bets WHERE CAST(CreatedAt AS DATE) IN (DATE '2024-06-30', DATE '2024-07-01')
+   OR CAST(ClaimedAt AS DATE) IN (DATE '2024-06-30', DATE '2024-07-01')
+"""
