@@ -235,6 +235,12 @@ def upsert(spark: SparkSession, target: str, source_rows: DataFrame, spec: FactS
         if spec.fixed_partition:
             months = [r[PART] for r in accepted.select(PART).distinct().collect()]
             search = current.where(F.col(PART).isin(*months))
+        # Existing rows can only match inside the incoming key range. The copy
+        # is laid out by (month, key), so this range filter, pushed into the
+        # Parquet scan, skips every row group whose keys lie outside it.
+        low, high = accepted.agg(F.min(key), F.max(key)).first()
+        if low is not None:
+            search = search.where(F.col(key).between(F.lit(low), F.lit(high)))
         matched = search.select(key, PART).join(accepted.select(key), key, "left_semi")
     else:
         current = None
