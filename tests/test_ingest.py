@@ -94,3 +94,17 @@ def test_fixed_partition_merge_matches_full_search(spark, scratch):
         out = I.upsert(spark, target, spark.createDataFrame([(2, "c", ts2), (3, "d", ts1)], schema), spec).table
         results.append(sorted((r.k, r.v) for r in out.collect()))
     assert results[0] == results[1] == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_change_log_compaction_keeps_latest_rows(spark, scratch):
+    from wagerlens.streaming import changelog
+    log = posixpath.join(scratch, "change-log")
+    schema = "k bigint, v string"
+    changelog.write_batch(spark.createDataFrame([(1, "a"), (2, "b")], schema), 0, log)
+    changelog.write_batch(spark.createDataFrame([(2, "c")], schema), 1, log)
+    assert sorted(map(tuple, changelog.latest(spark, log, ["k"]).collect())) == [(1, "a"), (2, "c")]
+    assert changelog.compact(spark, log, ["k"]) == 1
+    changelog.write_batch(spark.createDataFrame([(1, "d"), (3, "e")], schema), 2, log)
+    assert sorted(map(tuple, changelog.latest(spark, log, ["k"]).collect())) == [(1, "d"), (2, "c"), (3, "e")]
+    assert changelog.compact(spark, log, ["k"]) == 2
+    assert sorted(map(tuple, changelog.latest(spark, log, ["k"]).collect())) == [(1, "d"), (2, "c"), (3, "e")]

@@ -140,7 +140,7 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p, _ = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -189,7 +189,7 @@ def _swap_in(spark: SparkSession, staging: str, target: str, schema=None) -> Non
 def finish_pending(spark: SparkSession, target: str) -> int:
     """Complete merges whose partitions were staged but not swapped in."""
     done = 0
-    for run in _list_dirs(spark, posixpath.join(target + "_staging")):
+    for run in list_dirs(spark, posixpath.join(target + "_staging")):
         if path_exists(spark, posixpath.join(run, READY)) and not path_exists(spark, posixpath.join(run, DONE)):
             _swap_in(spark, run, target)
             done += 1

@@ -51,8 +51,11 @@ def wallet_updates(wagers: DataFrame) -> DataFrame:
 
 
 def run_daily_wallet_stream(spark: SparkSession, source_dir: str, lake: str,
-                            files_per_batch: int | None = None) -> DataFrame:
-    """Process every arrived file and return the current per account and day totals."""
+                            files_per_batch: int | None = None, compact_log: bool = True) -> DataFrame:
+    """Process every arrived file and return the current per account and day totals.
+
+    With ``compact_log`` the change log is folded into a snapshot after the run.
+    """
     log_dir = posixpath.join(lake, "daily_wallet_log")
     reader = spark.readStream.schema(WAGERS)
     if files_per_batch:
@@ -66,4 +69,6 @@ def run_daily_wallet_stream(spark: SparkSession, source_dir: str, lake: str,
         .start()
     )
     query.awaitTermination()
+    if compact_log:
+        changelog.compact(spark, log_dir, DAY_KEYS, RESULT_SCHEMA)
     return changelog.latest(spark, log_dir, DAY_KEYS, RESULT_SCHEMA).select(*DAY_KEYS, *WALLET_COLUMNS)

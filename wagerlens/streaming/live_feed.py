@@ -35,8 +35,11 @@ def served_feed(spark: SparkSession, log_dir: str, now_utc: datetime) -> DataFra
 
 
 def run_live_feed_stream(spark: SparkSession, source_dir: str, lake: str, now_utc: datetime,
-                         files_per_batch: int | None = None) -> DataFrame:
-    """Process every arrived file and return the live API rows."""
+                         files_per_batch: int | None = None, compact_log: bool = True) -> DataFrame:
+    """Process every arrived file and return the live API rows.
+
+    With ``compact_log`` the change log is folded into a snapshot after the run.
+    """
     log_dir = posixpath.join(lake, "live_feed_log")
     reader = spark.readStream.schema(RECOMMENDATIONS)
     if files_per_batch:
@@ -50,4 +53,6 @@ def run_live_feed_stream(spark: SparkSession, source_dir: str, lake: str, now_ut
         .start()
     )
     query.awaitTermination()
+    if compact_log:
+        changelog.compact(spark, log_dir, ["uuid"])
     return served_feed(spark, log_dir, now_utc).select(*LIVE_COLUMNS)
