@@ -18,8 +18,9 @@ from wagerlens.operators import bonuses as B
 from wagerlens.operators import daily as D
 from wagerlens.operators import ledger as L
 from wagerlens.operators import rollups as U
+from wagerlens.operators.preferences import PREFERENCE_SLOTS, customer_preferences
 from wagerlens.plans.common import Tables, clock
-from wagerlens.plans.daily_jobs import _REPORTABLE_SQL
+from wagerlens.plans.daily_jobs import _REPORTABLE_SQL, daily_summary
 from wagerlens.sources.tables import materialize
 
 
@@ -241,8 +242,6 @@ def account_metrics(t: Tables, c: Clock, daily_summary: DataFrame | None = None,
     abuse = B.abuse_level(t.abuse_flags)
     managed = B.managed_history(t.affiliate_spans, rules.accounts)
     profile = A.target_generosity(t.account_profiles)
-    from wagerlens.operators.preferences import customer_preferences
-
     preferences = customer_preferences(t.tax_legs)
     base = A.account_attributes(t.accounts, t.status_codes, c, rules)
 
@@ -294,8 +293,6 @@ def account_metrics(t: Tables, c: Clock, daily_summary: DataFrame | None = None,
 
 def account_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The account metrics table from the daily summary of the whole history."""
-    from wagerlens.plans.daily_jobs import daily_summary
-
     t = Tables(spark, base_dir)
     c = clock(spark)
     summary = materialize(daily_summary(t.wagers, t.tax_legs, c.now_local), "daily-summary")
@@ -692,14 +689,10 @@ FROM base
 
 def customer_preferences_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each account's favourite days, race types, sports, team, venues and channel from its legs."""
-    from wagerlens.operators.preferences import customer_preferences
-
     return customer_preferences(Tables(spark, base_dir).tax_legs)
 
 
 def _preferences_sql() -> str:
-    from wagerlens.operators.preferences import PREFERENCE_SLOTS
-
     cols = []
     for category, name, ranks, share in PREFERENCE_SLOTS:
         for r in range(1, ranks + 1):
