@@ -28,3 +28,9 @@ def test_feed_table_is_replaced(spark, odd):
     first = publish_recommendation_feed(spark, odd, lake, clock(spark)).count()
     second = publish_recommendation_feed(spark, odd, lake, clock(spark)).count()
     assert first == second == review_jobs.recommendation_feed_job(spark, odd).count()
+
+
+def test_rebuild_counts_match_sql(spark, odd):
+    from tests.oracle import assert_same
+    from wagerlens.plans.pipeline import REBUILD_DERIVED_TABLES_SQL, rebuild_derived_tables_job
+    assert_same(rebuild_derived_tables_job(spark, odd), odd, REBUILD_DERIVED_TABLES_SQL)

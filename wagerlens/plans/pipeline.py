@@ -19,7 +19,9 @@ from wagerlens.operators import graph as G
 from wagerlens.operators import ledger as L
 from wagerlens.plans.account_jobs import account_metrics
 from wagerlens.plans.common import Tables, clock
-from wagerlens.plans.daily_jobs import daily_summary
+from wagerlens.plans.daily_jobs import DAILY_SUMMARY_SQL, daily_summary
+from wagerlens.plans.ledger_jobs import TAX_LEDGER_SQL
+from wagerlens.plans.review_jobs import GRAPH_EDGES_SQL, RECOMMENDATION_FEED_SQL, SHARED_IP_GRAPH_SQL
 from wagerlens.sources.tables import new_run_dir, rebuild_table
 
 MONTH = "month"
@@ -73,3 +75,19 @@ def publish_recommendation_feed(spark: SparkSession, base_dir: str, lake: str, c
 def recommendation_feed_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored API table (written, then read back)."""
     return publish_recommendation_feed(spark, base_dir, new_run_dir(spark, "feed"), clock(spark))
+
+
+def _rebuild_counts_sql() -> str:
+    parts = [
+        ("tax_ledger", TAX_LEDGER_SQL),
+        ("daily_summary", DAILY_SUMMARY_SQL),
+        ("account_metrics", "SELECT AccountID FROM accounts WHERE AccountID > 1000"),
+        ("graph_nodes", SHARED_IP_GRAPH_SQL),
+        ("graph_edges", GRAPH_EDGES_SQL),
+        ("recommendation_api", RECOMMENDATION_FEED_SQL),
+    ]
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, COUNT(*) AS rows FROM ({sql})" for name, sql in parts)
+
+
+# Row counts of the rebuilt tables, each stated by its own statement.
+REBUILD_DERIVED_TABLES_SQL = _rebuild_counts_sql()
