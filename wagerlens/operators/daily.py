@@ -182,7 +182,12 @@ def daily_distinct_keys(df: DataFrame, ts: str, key: str, metric: str) -> DataFr
 
 
 def daily_distinct_accounts(wagers: DataFrame) -> DataFrame:
-    """Per placement day: distinct accounts and distinct wager keys."""
+    """Per placement day: distinct accounts and distinct wager keys.
+
+    One scan of three columns; Spark expands each row once per distinct
+    count in memory and de-duplicates (day, id) pairs map-side before the
+    shuffle, which reads less than one scan per count would.
+    """
     return wagers.groupBy(F.to_date("TransactionDate").alias("day")).agg(
         F.count_distinct("AccountID").alias("AccountCount"),
         F.count_distinct("BetAndReturnsID").alias("TransactionCount"),
