@@ -14,6 +14,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    # Runtime bloom filters shrink the large side of selective joins (such as
+    # a merge's search for incoming keys) before it is shuffled.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
