@@ -17,6 +17,9 @@ SESSION_SETTINGS = {
     # Runtime bloom filters shrink the large side of selective joins (such as
     # a merge's search for incoming keys) before it is shuffled.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Keep whole-stage code generation on for the wide per-account tables
+    # (close to two hundred columns); the default stops at one hundred.
+    "spark.sql.codegen.maxFields": "400",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
