@@ -7,9 +7,7 @@ which also bounds the number of users per address.
 
 Searches are breadth-first frontier expansions written as joins: each hop
 joins the frontier to the two-way edge list, drops nodes already visited and
-appends the new ones. Connected components use min-label propagation with
-pointer jumping; labels are written to the session's checkpoint folder
-every round so the lineage stays short.
+appends the new ones.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wagerlens.functions import rules as R
 from wagerlens.functions.rules import GraphRules
+from wagerlens.operators.components import connected_components
 from wagerlens.sources.tables import materialize
 
 USER, IP = "user", "ip"
@@ -150,34 +149,18 @@ def node_link_json(documents: DataFrame) -> DataFrame:
     return documents.select("seed", F.to_json(F.struct("nodes", "links")).alias("document"))
 
 
-def connected_users(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def connected_users(edges: DataFrame) -> DataFrame:
     """Each user's component (smallest user id in it) and the component's size.
 
-    Min-label propagation over the bipartite graph: an IP takes the smallest
-    label of its users, a user the smallest label of its IPs, then each label
-    jumps to its own label's label. Runs until no label changes; labels are
-    written to the checkpoint folder every round.
+    The users of an address are linked to the smallest of them, which keeps
+    the number of links below the number of edges.
     """
-    e = edges.where(F.col("source").isNotNull()).select(F.col("source").alias("user"), F.col("target").alias("ip")).distinct()
-    e = materialize(e, "component-edges")
-    labels = materialize(e.select("user").distinct().withColumn("label", F.col("user")), "component-labels")
-    rounds = 0
-    while True:
-        rounds += 1
-        ip_label = e.join(labels, "user").groupBy("ip").agg(F.min("label").alias("ip_label"))
-        via_ip = e.join(ip_label, "ip").groupBy("user").agg(F.min("ip_label").alias("nl"))
-        step = labels.join(via_ip, "user", "left").select(
-            "user", F.least(F.col("label"), F.coalesce("nl", F.col("label"))).alias("label")
-        )
-        jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.user"), "left").select(
-            F.col("a.user").alias("user"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-        )
-        new_labels = materialize(jump, "component-labels")
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "user").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new_labels
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("user", F.col("label").alias("component"), "size")
+    e = edges.where(F.col("source").isNotNull()).select(F.col("source").alias("user"), F.col("target").alias("ip"))
+    e = materialize(e.distinct(), "component-edges")
+    first = e.groupBy("ip").agg(F.min("user").alias("first"))
+    groups = connected_components(e.join(first, "ip").select("user", "first"))
+    labels = e.select("user").distinct().join(groups.withColumnRenamed("node", "user"), "user", "left").select(
+        "user", F.coalesce("component", "user").alias("component"))
+    labels = materialize(labels, "component-labels")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("user", "component", "size")
