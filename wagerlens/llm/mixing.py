@@ -55,15 +55,25 @@ def fair_mix(docs: DataFrame, size: str = "size", seed: int = 0) -> DataFrame:
     """
     rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", F.coalesce(size, F.lit(0)).alias("size"),
                        F.xxhash64("doc_id", "source", F.lit(seed)).alias("position"))
-    sizes = materialize(rows.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")), "source-sizes")
-    targets = materialize(source_targets(sizes), "source-targets")
-    count, budget = sizes.agg(F.sum("rows"), F.sum("size")).first()
-    queued = running_total(rows, "position", "size", "upto", count or 0, by="source", ties=("doc_id", "size"))
-    same = F.col("t.source").eqNullSafe(F.col("q.source"))
-    queued = queued.alias("q").join(targets.alias("t"), same).select("q.*", "source_size", "target").withColumn(
-        "finish", F.expr(f"if(target > 0, transform(sequence(0, {PASSES - 1}), i -> (upto + i * source_size) / target), array(0D))"))
-    end = _budget_end(queued.select("size", F.explode("finish").alias("finish")), budget or 0)
-    return queued.select("row", "size", "source_size", "target", F.filter("finish", lambda t: t <= end).alias("finished"))
+    narrow = materialize(rows.drop("row"), "document-sizes")
+    targets = materialize(source_targets(narrow), "source-targets")
+    count, budget = narrow.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+
+    def queue(of: DataFrame) -> DataFrame:
+        queued = running_total(of, "position", "size", "upto", count, by="source", ties=("doc_id", "size"))
+        same = F.col("t.source").eqNullSafe(F.col("q.source"))
+        return queued.alias("q").join(targets.alias("t"), same).select("q.*", "source_size", "target").withColumn(
+            "finish", F.expr(f"""if(target > 0, transform(sequence(0, {PASSES - 1}), i -> (upto + i * source_size) / target),
+                             array(0D))"""))
+
+    end = _budget_end(queue(narrow).select("size", F.explode("finish").alias("finish")), budget)
+    return queue(rows).select("row", "size", "source_size", "target", F.filter("finish", lambda t: t <= end).alias("finished"))
+
+
+def mixed_stream(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` (``doc_id, text, source`` and others) that the mix takes, in its order; repeats included."""
+    mix = fair_mix(docs.withColumn("_words", word_count("text")), "_words", seed)
+    return mix.select("row", F.explode("finished").alias("at")).orderBy("at").select(*(f"row.{c}" for c in docs.columns))
 
 
 def _budget_end(queue: DataFrame, budget: int) -> float:
@@ -90,5 +100,5 @@ def word_count(text: str):
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, repeats counted."""
     docs = spark.read.parquet(table_path(base_dir, "documents")).select("doc_id", "source", word_count("text").alias("size"))
-    mix = fair_mix(materialize(docs, "document-sizes"))
+    mix = fair_mix(docs)
     return mix.select("row.doc_id", "size", "source_size", "target", (F.size("finished") * F.col("size")).alias("taken"))

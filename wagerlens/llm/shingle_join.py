@@ -65,6 +65,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the document with the smallest ``doc_id`` stays.
+
+    Rows without a ``doc_id`` stay. Of rows that repeat both ``doc_id`` and ``text`` one stays.
+    """
+    groups = materialize(near_duplicate_groups(docs, words, percent), "near-duplicate-groups")
+    others = materialize(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
+    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    repeats = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(
+        repeats.dropDuplicates(["doc_id", "text"]))
+
+
 def shingle_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table: five-word shingles, similarity of 0.8 or more."""
     return near_duplicate_groups(spark.read.parquet(table_path(base_dir, "documents")))

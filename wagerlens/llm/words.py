@@ -18,6 +18,9 @@ _byte_values = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint6
 _byte_values[ord("A"):ord("Z") + 1] = _byte_values[ord("a"):ord("z") + 1]
 _is_space = np.zeros(256, bool)
 _is_space[list(SPACES)] = True
+#: The same for texts in lower case whose ASCII punctuation separates words too.
+_is_break = _is_space.copy()
+_is_break[[b for b in range(128) if not chr(b).isalnum()]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -55,12 +58,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per word, and the number of words before each text."""
+def word_hashes(texts: pa.Array, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A hash per word, and the number of words before each text.
+
+    Without ``punctuation`` its ASCII characters separate words like white space.
+    """
     data, offsets = text_bytes(texts)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    space = _is_space[data]
+    space = (_is_space if punctuation else _is_break)[data]
     after = np.ones(len(data) + 1, bool)  # a word may begin here: after a space or at the start of a text
     after[1:] = space
     after[offsets] = True
