@@ -25,10 +25,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlens.llm import words as W
+from wagerlens.llm.bits import bit_field
 from wagerlens.operators.components import connected_components
 from wagerlens.sources.tables import materialize, table_path
 
@@ -38,6 +40,8 @@ RARE = 16
 SMALL_SET = 64
 #: Sets compared at once, and tokens of one group of the screen.
 BLOCK_SETS, BLOCK_TOKENS = 1024, 250_000
+#: Size of the bit field that marks candidates, at most.
+MOST_BITS = 1 << 28
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -47,7 +51,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     if it is alone. A text with fewer than ``words`` words has one shingle, all
     of it; a NULL text or one without words has none and is linked to nothing.
     Repeated rows are each reported. A row without a ``doc_id`` is reported with
-    the group of its text, whose name it cannot give: NULL if no other has one.
+    the group of a document with the same set, or NULL if there is none.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = materialize(docs.mapInArrow(_Sets(words), "doc_id long, n_shingles long, set_key long"), "shingle-sets")
@@ -194,28 +198,35 @@ def _candidates(docs: DataFrame, sets: DataFrame, keys: DataFrame, words: int, p
     # Partners may be a fifth smaller, and so have listed fewer tokens.
     passed = shared.join(keys, "set_key").where(
         F.col("shared") >= F.col("copies") * F.greatest(F.lit(1), F.floor(F.col("n") * percent / 1000)))
-    passed = materialize(passed.select(F.col("first_id").alias("doc_id"), "set_key"), "screened-sets")
-    texts = docs.join(passed, "doc_id").select("set_key", "text")
-    tokens = texts.mapInArrow(_TokenLists(words), "set_key long, n int, tokens array<long>")
+    passed = materialize(passed.select("first_id"), "screened-sets")
+    bits = min(MOST_BITS, 64 * passed.count()) + 1
+    marked = docs.sparkSession.sparkContext.broadcast(
+        bytes(bit_field(passed.select(F.pmod("first_id", F.lit(bits)).alias("bit")), bits)))
+    tokens = docs.mapInArrow(_TokenLists(words, bits, marked), "set_key long, n int, tokens array<long>")
     return materialize(tokens.dropDuplicates(["set_key"]), "candidate-sets")
 
 
 class _TokenLists:
-    """The tokens of each text whose set has the key it was chosen for."""
+    """The tokens of the texts whose ids are marked in a bit field, and of a few others that share a bit.
 
-    def __init__(self, words: int):
-        self.words = words
+    The field has a fixed size at most and spares a shuffle of the texts; candidates too many are no harm.
+    """
+
+    def __init__(self, words: int, bits: int, marked: Broadcast):
+        self.words, self.bits, self.marked = words, bits, marked
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.slices(batches, "text"):
-            found = [(k, s) for k, s in zip(batch.column("set_key").to_pylist(),
-                                            W.shingle_sets(batch.column("text"), self.words), strict=True)
-                     if len(s) and _set_key(s) == k]
-            ends = np.cumsum([0] + [len(s) for _, s in found])
-            flat = np.concatenate([s for _, s in found]).view(np.int64) if found else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k for k, _ in found], pa.int64()), pa.array(np.diff(ends), pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))], ["set_key", "n", "tokens"])
+        field = np.frombuffer(self.marked.value, np.uint8)
+        for batch in batches:
+            place = batch.column("doc_id").fill_null(-1).to_numpy() % self.bits
+            batch = batch.filter(pa.array(field[place // 8] >> (place % 8).astype(np.uint8) & 1 == 1))
+            for part in W.slices(iter([batch]), "text"):
+                sets = [s for s in W.shingle_sets(part.column("text"), self.words) if len(s)]
+                ends = np.cumsum([0] + [len(s) for s in sets])
+                flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_set_key(s) for s in sets], pa.int64()), pa.array(np.diff(ends), pa.int32()),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))], ["set_key", "n", "tokens"])
 
 
 def _ranked_tokens(candidates: DataFrame, percent: int) -> DataFrame:

@@ -72,13 +72,16 @@ class PrefixCounter:
         while same < most and before[same] == text[same]:
             same += 1
         counts, last = counts[:same + 1], last[:same + 1]
-        ranks, start = self.ranks, same - len(last[same])
+        ranks, pairs, start = self.ranks, self.pairs, same - len(last[same])
         for end in range(same + 1, len(text) + 1):
-            # Exactly one token fits; most often the last one grows or a new one begins.
-            for start in (start, *range(end - 1, -1, -1)):
-                token = text[start:end]
-                if token in ranks and (not start or self.apart(last[start], token)):
-                    break
+            # Exactly one token fits. Most often the last one has grown; else shorter ones are tried first.
+            token = text[start:end]
+            if token not in ranks or start and not (
+                    pairs[last[start], token] if (last[start], token) in pairs else self.apart(last[start], token)):
+                for start in range(end - 1, -1, -1):
+                    token = text[start:end]
+                    if token in ranks and (not start or self.apart(last[start], token)):
+                        break
             counts.append(counts[start] + 1)
             last.append(token)
         if len(text) > 3:
@@ -97,25 +100,38 @@ class PrefixCounter:
         """Counts of the first 1, 2, ... characters of a text without special strings."""
         found = self.words.get(text)
         if found is None:
-            found, total = [], 0
-            pieces = self.pieces.findall(text)
-            for i, piece in enumerate(pieces):
-                counts = self._characters(piece)
-                if len(piece) == 3 and piece[0] == "'" and piece[1:].isalpha() and piece[1:] in ("re", "ve", "ll"):
-                    counts[1] = 2  # cut short, the apostrophe and the letter are pieces of their own
-                found += [total + n for n in counts]
-                if i and piece[0].isspace() and pieces[i - 1].isspace():
-                    # Cut after its last space, a run of white space is one piece.
-                    found[-len(piece)] = total - before + self._characters(pieces[i - 1] + piece[0])[-1]
-                before = counts[-1]
-                total += before
-            found = tuple(found)
+            found = self._plain(text) or self._pieces(text)
             if len(self.words) >= REMEMBERED:
                 self.words.clear()
             if len(text) <= 32:
                 self.words[text] = found
         return found
 
+    def _plain(self, text: str) -> tuple[int, ...] | None:
+        """The same for most words: a space, ASCII letters and perhaps a last character that is a piece of its own."""
+        if text[:1] == " " and text[1:-1].isalpha() and text.isascii():
+            if text[-1].isalpha():
+                return tuple(self.piece(text.encode()))
+            if text[-1] in ".,;:!?":
+                found = self.piece(text[:-1].encode())
+                return (*found, found[-1] + 1)
+        return None
+
+    def _pieces(self, text: str) -> tuple[int, ...]:
+        found, total, before = [], 0, 0
+        pieces = self.pieces.findall(text)
+        for i, piece in enumerate(pieces):
+            counts = self._characters(piece)
+            if piece in ("'re", "'ve", "'ll"):
+                counts[1] = 2  # cut short, the apostrophe and the letter are pieces of their own
+            found += [total + n for n in counts]
+            if i and piece[0].isspace() and pieces[i - 1].isspace():
+                # Cut after its last space, a run of white space is one piece.
+                found[-len(piece)] = total - before + self._characters(pieces[i - 1] + piece[0])[-1]
+            before = counts[-1]
+            total += before
+        return tuple(found)
+
     def text(self, text: str) -> tuple[int, ...]:
         """Counts of the first 1, 2, ... characters of any text; a special string counts as 1 when it is complete."""
         if not any(s in text for s in self.vocab.special):

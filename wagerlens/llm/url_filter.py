@@ -13,15 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagerlens.llm.bits import bit_field
 from wagerlens.sources.tables import materialize, table_path
 
 #: Bits for each key and hashes of the first filter and of the others.
 FIRST, LATER = (8, 5), (2, 1)
 #: The filters of a list must fit into this many bytes, as every task gets them.
 MOST_BYTES = 64 << 20
-#: Bits in one part of a filter, as Spark's bitmap functions build it.
-PART = 32768
-
 #: Verdict, host and start of the path. A rule holds for the host and its subdomains; the longest decides.
 RULES = (
     ("allow", "org", "/"),
@@ -53,12 +51,7 @@ class Filter:
         bits, self.hashes = LATER if level else FIRST
         self.level, self.size = level, max(64, bits * count)
         at = keys.select(F.explode(F.array(*(self._bit("key", i) for i in range(self.hashes)))).alias("bit"))
-        parts = at.groupBy(F.expr("bitmap_bucket_number(bit + 1)").alias("part")).agg(
-            F.expr("bitmap_construct_agg(bitmap_bit_position(bit + 1))").alias("bits"))
-        self.bits = bytearray(PART // 8 * (-(-self.size // PART)))
-        for row in parts.collect():
-            start = (row["part"] - 1) * PART // 8
-            self.bits[start:start + PART // 8] = row["bits"]
+        self.bits = bit_field(at, self.size)
 
     def _bit(self, key: str, i: int) -> Column:
         return F.pmod(F.xxhash64(key, F.lit(self.level), F.lit(i)), F.lit(self.size))
