@@ -49,8 +49,8 @@ def letter_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     grams[a == 0, 0] = GRAMS
     grams[(a == 0) & (b == 0), 1] = GRAMS
     grams[b == 0, 2] = GRAMS
-    grams[np.maximum(ends - 1, 0), 1:] = GRAMS
-    grams[np.maximum(ends - 2, 0), 2] = GRAMS
+    grams[ends[ends > 0] - 1, 1:] = GRAMS
+    grams[ends[ends > 1] - 2, 2] = GRAMS
     return grams.ravel(), begin * 3
 
 
