@@ -49,7 +49,7 @@ def test_merge_is_idempotent_and_day_by_day(spark, odd):
 
 
 def test_upsert_small_example(spark, scratch):
-    spec = I.FactSpec("t", "k", ("ts",), "ts")
+    spec = I.FactSpec("t", "k", ("ts",))
     target = posixpath.join(scratch, "upsert-example")
     ts = dt.datetime(2024, 1, 1)
     schema = "k bigint, v string, ts timestamp_ntz"
@@ -63,7 +63,7 @@ def test_upsert_small_example(spark, scratch):
 
 
 def test_interrupted_swap_is_completed(spark, scratch):
-    spec = I.FactSpec("t", "k", ("ts",), "ts")
+    spec = I.FactSpec("t", "k", ("ts",))
     target = posixpath.join(scratch, "upsert-resume")
     ts = dt.datetime(2024, 1, 1)
     schema = "k bigint, v string, ts timestamp_ntz"
@@ -83,17 +83,33 @@ def test_slice_filter_reaches_scan(spark, sf001):
     assert "PushedFilters" in plan and "TransactionDate" in plan.split("PushedFilters")[1]
 
 
-def test_fixed_partition_merge_matches_full_search(spark, scratch):
-    ts1, ts2 = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5)
+def test_key_appears_once_when_its_dates_change(spark, scratch):
+    spec = I.FactSpec("t", "k", ("ts",), part_keys=10)
+    target = posixpath.join(scratch, "moved")
     schema = "k bigint, v string, ts timestamp_ntz"
-    results = []
-    for fixed in (False, True):
-        spec = I.FactSpec("t", "k", ("ts",), "ts", fixed_partition=fixed)
-        target = posixpath.join(scratch, f"fixed-{fixed}")
-        I.upsert(spark, target, spark.createDataFrame([(1, "a", ts1), (2, "b", ts2)], schema), spec)
-        out = I.upsert(spark, target, spark.createDataFrame([(2, "c", ts2), (3, "d", ts1)], schema), spec).table
-        results.append(sorted((r.k, r.v) for r in out.collect()))
-    assert results[0] == results[1] == [(1, "a"), (2, "c"), (3, "d")]
+    days = [dt.datetime(2024, month, 5) for month in (1, 2, 3)]
+    I.upsert(spark, target, spark.createDataFrame([(1, "a", days[0]), (2, "b", days[1]), (30, "c", None)], schema), spec)
+    out = I.upsert(spark, target, spark.createDataFrame([(1, "moved", days[2]), (31, "d", None)], schema), spec)
+    assert sorted((r.k, r.v) for r in out.table.collect()) == [(1, "moved"), (2, "b"), (30, "c"), (31, "d")]
+    assert tuple(out.report.first()) == (1, 1, 2, 0)
+
+
+def test_merge_leaves_other_parts_alone(spark, scratch):
+    spec = I.FactSpec("t", "k", ("ts",), part_keys=10)
+    target = posixpath.join(scratch, "parts")
+    I.upsert(spark, target, spark.range(50).selectExpr("id AS k", "'a' AS v"), spec)
+    before = {r[0] for r in spark.read.parquet(target).where("_part != 2").selectExpr("_metadata.file_path").distinct().collect()}
+    I.upsert(spark, target, spark.createDataFrame([(25, "b")], "k bigint, v string"), spec)
+    after = {r[0] for r in spark.read.parquet(target).where("_part != 2").selectExpr("_metadata.file_path").distinct().collect()}
+    assert before == after and spark.read.parquet(target).where("v = 'b'").count() == 1
+
+
+def test_last_arrival_wins_even_if_it_repeats_an_earlier_row(spark, scratch):
+    spec = I.FactSpec("t", "k", ("ts",))
+    rows = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (1, "a", 3)], "k bigint, v string, n int")
+    out = I.upsert(spark, posixpath.join(scratch, "arrivals"), rows, spec, keep_last_by="n")
+    assert [(r.k, r.v) for r in out.table.collect()] == [(1, "a")]
+    assert [(r.k, r.versions) for r in out.rejected.collect()] == [(1, 2)]
 
 
 def test_change_log_compaction_keeps_latest_rows(spark, scratch):

@@ -5,13 +5,14 @@ the window's days are sliced from the source, checked for bad keys, and
 merged into the analytics copy by key (matched rows take every source value,
 new keys are inserted, nothing is deleted).
 
-The analytics copy is a Parquet table partitioned by an immutable month
-(placement or creation). A merge rewrites only the partitions that hold an
-incoming row or an existing row with an incoming key, using Spark's dynamic
-partition overwrite. The new contents of those partitions are first written
-to a staging folder and marked ready; a merge interrupted while swapping
-partitions in is completed from the staging folder by the next run, and
-rerunning a merge is harmless because it is idempotent.
+The analytics copy is a Parquet table partitioned by ranges of the key. A key
+never changes its range, so a merge reads and rewrites only the ranges of the
+incoming rows, whatever else about a row has changed. Keys are given out in
+order of time, so a window's rows lie in few ranges. The new contents are first
+written to a staging folder and marked ready, then swapped in with Spark's
+dynamic partition overwrite; a merge interrupted while swapping is completed
+from the staging folder by the next run, and rerunning a merge is harmless
+because it is idempotent.
 """
 
 from __future__ import annotations
@@ -24,31 +25,24 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PART = "_month"
+PART = "_part"
 READY = "_READY"
 DONE = "_DONE"
 
 
 @dataclass(frozen=True)
 class FactSpec:
-    """How one fact table is replicated.
-
-    ``partition_column`` gives the storage month. When ``fixed_partition``
-    is set, a key's partition column never changes, so a merge looks for
-    existing rows only in the months of the incoming rows; otherwise it scans
-    the key column of the whole copy (exact whatever the data).
-    """
+    """How one fact table is replicated: its whole-number key, and how many keys a stored part spans."""
 
     name: str
     key: str
     slice_columns: tuple[str, ...]
-    partition_column: str
-    fixed_partition: bool = False
+    part_keys: int = 1_000_000
 
 
-WAGERS_SPEC = FactSpec("wagers", "BetAndReturnsID", ("TransactionDate", "Finalised"), "TransactionDate")
-LEGS_SPEC = FactSpec("tax_legs", "WTLS_ID", ("Finalised",), "TransactionDate")
-BONUS_SPEC = FactSpec("bonus_bets", "BonusBetID", ("CreatedAt", "ClaimedAt"), "CreatedAt")
+WAGERS_SPEC = FactSpec("wagers", "BetAndReturnsID", ("TransactionDate", "Finalised"))
+LEGS_SPEC = FactSpec("tax_legs", "WTLS_ID", ("Finalised",))
+BONUS_SPEC = FactSpec("bonus_bets", "BonusBetID", ("CreatedAt", "ClaimedAt"))
 
 
 def _runs(days) -> list[tuple[date, date]]:
@@ -99,28 +93,29 @@ def key_report(df: DataFrame, key: str) -> DataFrame:
     return out.withColumn("reason", reason)
 
 
-def split_slice(slice_df: DataFrame, key: str, keep_last_by: str | None = None) -> tuple[DataFrame, DataFrame]:
+def key_versions(slice_df: DataFrame, key: str, keep_last_by: str | None = None) -> DataFrame:
+    """Per key the number of different rows and one of them: the last to arrive by ``keep_last_by``, else any."""
+    columns = [c for c in slice_df.columns if c != keep_last_by]
+    row = F.struct(*columns)
+    if keep_last_by:
+        rows = slice_df.groupBy(*columns).agg(F.max(keep_last_by).alias("_arrival"))
+        pick = F.max_by(row, "_arrival")
+    else:
+        rows, pick = slice_df.distinct(), F.any_value(row)
+    return rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("versions"), pick.alias("_row"))
+
+
+def split_versions(versions: DataFrame, key: str, keep_last: bool = False) -> tuple[DataFrame, DataFrame]:
     """Accepted rows (one row per non-NULL key) and rejected keys.
 
     Identical repeats count once. By default a key with two different rows,
-    or a NULL key, is rejected as a whole. With ``keep_last_by`` (a column
-    giving arrival order) a conflicting key keeps its last arrival and is
-    still reported; only NULL keys are dropped.
+    or a NULL key, is rejected as a whole. With ``keep_last`` a conflicting key
+    keeps its last arrival and is still reported; only NULL keys are dropped.
     """
-    columns = [c for c in slice_df.columns if c != keep_last_by]
-    rows = slice_df.dropDuplicates(columns) if keep_last_by else slice_df.distinct()
-    row = F.struct(*[F.col(c) for c in columns])
-    pick = F.max_by(row, F.col(keep_last_by)) if keep_last_by else F.any_value(row)
-    grouped = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"), pick.alias("_row"))
-    usable = F.col(key).isNotNull()
-    if not keep_last_by:
-        usable = usable & (F.col("_versions") == 1)
-    accepted = grouped.where(usable).select("_row.*")
-    rejected = grouped.where(F.col(key).isNull() | (F.col("_versions") > 1)).select(
-        key, F.col("_versions").alias("versions"),
-        F.when(F.col(key).isNull(), "null_key").otherwise("conflict").alias("reason"),
-    )
-    return accepted, rejected
+    known, single = F.col("_key").isNotNull(), F.col("versions") == 1
+    rejected = versions.where(~known | ~single).select(
+        F.col("_key").alias(key), "versions", F.when(~known, "null_key").otherwise("conflict").alias("reason"))
+    return versions.where(known if keep_last else known & single).select("_row.*"), rejected
 
 
 def _fs(spark: SparkSession, path: str):
@@ -148,16 +143,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def with_partition(df: DataFrame, spec: FactSpec) -> DataFrame:
-    return df.withColumn(PART, F.date_format(F.col(spec.partition_column), "yyyy-MM"))
+    return df.withColumn(PART, F.expr(f"{spec.key} div {spec.part_keys}"))
 
 
-def month_layout(df: DataFrame, key: str) -> DataFrame:
-    """Range-partition rows by (month, key) before a partitioned write.
-
-    Each task then holds a contiguous slice of one or two months, so a write
-    makes about one file per task instead of one per task and month, and a
-    large month is still spread over many tasks.
-    """
+def key_layout(df: DataFrame, key: str) -> DataFrame:
+    """Range-partition rows by key before a partitioned write, so that each task writes to one or two parts."""
     return df.repartitionByRange(F.col(PART), F.col(key))
 
 
@@ -169,7 +159,7 @@ def read_copy(spark: SparkSession, path: str, columns: list[str], schema=None) -
 
 def adopt_copy(spark: SparkSession, rows: DataFrame, target: str, spec: FactSpec) -> DataFrame:
     """Store an existing replica as the partitioned analytics copy at ``target``."""
-    month_layout(with_partition(rows, spec), spec.key).write.mode("overwrite").partitionBy(PART).parquet(target)
+    key_layout(with_partition(rows, spec), spec.key).write.mode("overwrite").partitionBy(PART).parquet(target)
     return read_copy(spark, target, rows.columns)
 
 
@@ -215,36 +205,25 @@ def upsert(spark: SparkSession, target: str, source_rows: DataFrame, spec: FactS
     columns = [c for c in source_rows.columns if c != keep_last_by]
     key = spec.key
     finish_pending(spark, target)
-    accepted, rejected = split_slice(source_rows, key, keep_last_by)
+    run = uuid.uuid4().hex
+
+    # Stage the incoming rows once: they are read several times below.
+    staged_rows = posixpath.join(target + "_staging", f"{run}-rows")
+    versions = key_versions(source_rows, key, keep_last_by)
+    versions.write.parquet(staged_rows)
+    versions = spark.read.schema(versions.schema).parquet(staged_rows)
+    accepted, rejected = split_versions(versions, key, keep_last_by is not None)
     accepted = with_partition(accepted, spec)
     schema = accepted.schema
-
-    run = uuid.uuid4().hex
     if quarantine:
         rejected.write.mode("append").parquet(quarantine)
 
-    # Stage the accepted rows once: they are read several times below.
-    staged_rows = posixpath.join(target + "_staging", f"{run}-rows")
-    accepted.write.mode("overwrite").parquet(staged_rows)
-    accepted = spark.read.schema(schema).parquet(staged_rows)
-
     exists = path_exists(spark, target)
+    current = matched = None
     if exists:
-        current = spark.read.schema(schema).parquet(target)
-        search = current
-        if spec.fixed_partition:
-            months = [r[PART] for r in accepted.select(PART).distinct().collect()]
-            search = current.where(F.col(PART).isin(*months))
-        # Existing rows can only match inside the incoming key range. The copy
-        # is laid out by (month, key), so this range filter, pushed into the
-        # Parquet scan, skips every row group whose keys lie outside it.
-        low, high = accepted.agg(F.min(key), F.max(key)).first()
-        if low is not None:
-            search = search.where(F.col(key).between(F.lit(low), F.lit(high)))
-        matched = search.select(key, PART).join(accepted.select(key), key, "left_semi")
-    else:
-        current = None
-        matched = None
+        touched = [r[PART] for r in accepted.select(PART).distinct().collect()]
+        current = spark.read.schema(schema).parquet(target).where(F.col(PART).isin(*touched))
+        matched = current.select(key).join(accepted.select(key), key, "left_semi")
 
     # One pass over the accepted keys gives both counts; rejected rows are one per key already.
     if matched is None:
@@ -261,16 +240,14 @@ def upsert(spark: SparkSession, target: str, source_rows: DataFrame, spec: FactS
     )
 
     if not exists:
-        month_layout(accepted, key).write.mode("overwrite").partitionBy(PART).parquet(target)
-    else:
-        touched = [r[PART] for r in accepted.select(PART).union(matched.select(PART)).distinct().collect()]
-        if touched:
-            kept = current.where(F.col(PART).isin(*touched)).join(accepted.select(key), key, "left_anti")
-            staging = posixpath.join(target + "_staging", run)
-            merged = kept.unionByName(accepted.select(*kept.columns))
-            month_layout(merged, key).write.mode("overwrite").partitionBy(PART).parquet(staging)
-            _touch(spark, posixpath.join(staging, READY))
-            _swap_in(spark, staging, target, schema)
+        key_layout(accepted, key).write.mode("overwrite").partitionBy(PART).parquet(target)
+    elif touched:
+        kept = current.join(accepted.select(key), key, "left_anti")
+        staging = posixpath.join(target + "_staging", run)
+        merged = kept.unionByName(accepted.select(*kept.columns))
+        key_layout(merged, key).write.mode("overwrite").partitionBy(PART).parquet(staging)
+        _touch(spark, posixpath.join(staging, READY))
+        _swap_in(spark, staging, target, schema)
     return MergeResult(read_copy(spark, target, columns, schema), report, rejected)
 
 
