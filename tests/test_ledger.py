@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same, run_sql
 from wagerlens.operators import ledger as L
 from wagerlens.plans import ledger_jobs as J
+from wagerlens.plans.common import Tables
 
 CASES = [
     (J.ledger_leg_measures_job, J.LEG_MEASURES_SQL),
@@ -102,21 +103,19 @@ def test_transfer_amounts(spark):
     assert fees == [Decimal("2"), Decimal("3"), Decimal("3"), Decimal("0.275"), Decimal("0.4"), Decimal("0")]
 
 
-def test_hot_transaction_numbering_matches_window(spark):
-    from pyspark.sql import Window
-    from wagerlens.operators import skew
-    # Made-up legs for the test: one transaction with 3000 legs among small ones, NULL leg ids included.
-    rows = [(i, 7, None if i % 97 == 0 else i % 500) for i in range(3000)]
-    rows += [(10000 + i, 100 + i // 3, i % 2) for i in range(300)]
-    rows += [(20000, None, 1), (20001, None, None)]
-    legs = spark.createDataFrame(rows, "WTLS_ID bigint, TransactionID bigint, MultiLegID bigint").repartition(8)
-    order = [F.col("MultiLegID").asc_nulls_first(), F.col("WTLS_ID").asc()]
-    window = Window.partitionBy("TransactionID").orderBy(*order)
-    expected = {r.WTLS_ID: r.n for r in legs.withColumn("n", F.row_number().over(window)).collect()}
-    got = {r.WTLS_ID: r.n for r in skew.row_numbers(legs, "TransactionID", order, "n", hot=[7]).collect()}
-    assert got == expected
-    found = {r.WTLS_ID: r.n for r in skew.row_numbers(legs, "TransactionID", order, "n", min_share=0.5).collect()}
-    assert found == expected
+def test_legs_are_numbered_by_leg_id_with_unknown_ones_first(spark):
+    rows = [(11, 7, 2), (12, 7, None), (13, 7, 1), (14, 7, 1), (15, 8, 5), (16, None, 1)]
+    legs = spark.createDataFrame(rows, "WTLS_ID bigint, TransactionID bigint, MultiLegID bigint")
+    assert {r.WTLS_ID: r.MultiLegNo for r in L.number_legs(legs).collect()} == {12: 1, 13: 2, 14: 3, 11: 4, 15: 1, 16: 1}
+
+
+def test_ledger_keeps_long_outcomes(spark, sf0001):
+    t = Tables(spark, sf0001)
+    long_text = "made-up outcome " * 20
+    legs = t.tax_legs.limit(5).withColumn("Outcome", F.lit(long_text))
+    transfers = t.wagers.where("BetTypeID = 11 AND AccountID > 1000").limit(5).withColumn("Outcome", F.lit(long_text))
+    rows = L.bet_rows(legs, t.bet_type_codes).unionByName(L.transfer_rows(transfers, t.bet_type_codes))
+    assert {r.Outcome for r in rows.select("Outcome").collect()} == {long_text} and rows.count() == 10
 
 
 def test_hot_keys_finds_only_large_keys(spark):

@@ -13,7 +13,7 @@ over many tasks (see :mod:`wagerlens.operators.skew`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerlens.functions import exprs as X
@@ -40,8 +40,6 @@ ENRICHED_COLUMNS = LEDGER_COLUMNS + [
     "DateOpened", "HeardAbout", "brand", "finalised_week",
 ]
 
-OUTCOME_LIMIT = 256
-
 
 def leg_measures(legs: DataFrame) -> DataFrame:
     """Settlement date and week, free-bet flags, leg weight and revenue measures.
@@ -88,16 +86,14 @@ def leg_classes(legs: DataFrame, bet_types: DataFrame) -> DataFrame:
     ).drop("RaceType", "IsSGM").withColumnRenamed("_RaceType", "RaceType").withColumnRenamed("_IsSGM", "IsSGM")
 
 
-def number_legs(legs: DataFrame, hot_transactions: list | None = None) -> DataFrame:
-    """``MultiLegNo``: position of the leg within its transaction.
+def number_legs(legs: DataFrame) -> DataFrame:
+    """``MultiLegNo``: position of the leg within its transaction, which has a handful of legs.
 
     Ordered by ``MultiLegID`` with NULLs first; ties are broken by ``WTLS_ID``
-    so that the numbering is deterministic. Transactions with an outsized
-    number of legs are numbered across many tasks (see
-    :func:`wagerlens.operators.skew.row_numbers`).
+    so that the numbering is deterministic.
     """
     order = [F.col("MultiLegID").asc_nulls_first(), F.col("WTLS_ID").asc()]
-    return skew.row_numbers(legs, "TransactionID", order, "MultiLegNo", hot_transactions)
+    return legs.withColumn("MultiLegNo", F.row_number().over(Window.partitionBy("TransactionID").orderBy(*order)))
 
 
 def bet_rows(legs: DataFrame, bet_types: DataFrame, sports: DataFrame | None = None,
@@ -111,7 +107,6 @@ def bet_rows(legs: DataFrame, bet_types: DataFrame, sports: DataFrame | None = N
         "EventVenue": F.col("Meeting"),
         "EventState": F.col("RaceState"),
         "PriceType": F.col("Special"),
-        "Outcome": F.left(F.col("Outcome"), F.lit(OUTCOME_LIMIT)),
         "WalletEventDescription": F.lit(None).cast("string"),
         "TransferAmount": X.money_zero(),
     }
@@ -167,7 +162,7 @@ def transfer_rows(wagers: DataFrame, bet_types: DataFrame, min_account: int = R.
         "TeamB": null["string"],
         "Description": F.col("EventDescription"),
         "WalletEventDescription": X.wallet_label(),
-        "Outcome": F.left(F.col("Outcome"), F.lit(OUTCOME_LIMIT)),
+        "Outcome": F.col("Outcome"),
         "BetTypeID": F.col("BetTypeID"),
         "BetType": F.col("BetType"),
         "PriceType": F.col("Special"),
@@ -328,7 +323,7 @@ def ledger_row_counts(legs: DataFrame, wagers: DataFrame, min_account: int = 100
     )
     transfers = (
         wagers.where((F.col("BetTypeID") == R.BET_TYPE_TRANSFER) & (F.col("AccountID") >= min_account))
-        .distinct()
+        .select("BetAndReturnsID", "BalanceEffect").distinct()
         .select(F.lit("Transfer").alias("ProductType"), X.money_zero().alias("total_amount"),
                 F.col("BalanceEffect").alias("transfer_amount"))
     )

@@ -1,31 +1,23 @@
 """Dimension lookups for fact rows.
 
-Fixed code lists (bet types, statuses, sports, bet methods) do not grow with
-the data, so they are broadcast; any other dimension is joined by key and
-left to adaptive execution, which broadcasts it only when it measures it
-small.
+Dimensions are joined by key; adaptive execution broadcasts those that it
+measures small, such as the code lists.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
-def dimension_lookup(fact: DataFrame, dim: DataFrame, key: str, columns: list[str],
-                     fixed_size: bool = True) -> DataFrame:
+def dimension_lookup(fact: DataFrame, dim: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Left join of ``columns`` of ``dim`` on ``key``; every fact row is kept."""
-    right = dim.select(key, *columns)
-    if fixed_size:
-        right = F.broadcast(right)
-    return fact.join(right, key, "left")
+    return fact.join(dim.select(key, *columns), key, "left")
 
 
-def restricted_lookup(fact: DataFrame, dim: DataFrame, key: str, columns: list[str], condition: Column,
-                      fixed_size: bool = True) -> DataFrame:
+def restricted_lookup(fact: DataFrame, dim: DataFrame, key: str, columns: list[str], condition: Column) -> DataFrame:
     """Like :func:`dimension_lookup`, with ``condition`` on the dimension in the join.
 
     A dimension row failing the condition leaves the looked-up columns NULL
     and keeps the fact row.
     """
-    return dimension_lookup(fact, dim.where(condition), key, columns, fixed_size)
+    return dimension_lookup(fact, dim.where(condition), key, columns)

@@ -223,7 +223,7 @@ WITH legs AS (
     l.SportID, CAST(NULL AS VARCHAR) AS Sport, l.RaceDate AS EventDate, l.Meeting AS EventVenue,
     CASE l.RaceType WHEN 'G' THEN 'Greyhounds' WHEN 'H' THEN 'Harness' WHEN 'T' THEN 'Thoroughbreds' END AS RaceType,
     l.RaceNum, l.RaceState AS EventState, l.OptionID, l.TeamA, l.TeamB, l.Description,
-    CAST(NULL AS VARCHAR) AS WalletEventDescription, left(l.Outcome, 256) AS Outcome, l.BetTypeID, b.BetType,
+    CAST(NULL AS VARCHAR) AS WalletEventDescription, l.Outcome, l.BetTypeID, b.BetType,
     l.Special AS PriceType, l.ToteDerived,
     CASE WHEN l.FreeBetBalance <> 0 THEN 1 ELSE 0 END AS IsFreeBet,
     CAST(CASE WHEN l.FreeBetBalance <> 0 THEN -l.TotalAmount ELSE 0 END AS DECIMAL(19,4)) AS FreeBetBalance,
@@ -267,7 +267,7 @@ WITH legs AS (
       WHEN w.EventDescription = 'Credit Card Withdrawal' THEN 'Withdrawal - Credit Card'
       WHEN w.EventDescription = 'Adjustment' THEN 'Adjustment'
       ELSE w.EventDescription END,
-    left(w.Outcome, 256), w.BetTypeID, b.BetType, w.Special, 0, 0, CAST(0 AS DECIMAL(19,4)), 0, 0, 0, 0, 0.0, 0,
+    w.Outcome, w.BetTypeID, b.BetType, w.Special, 0, 0, CAST(0 AS DECIMAL(19,4)), 0, 0, 0, 0, 0.0, 0,
     CAST(NULL AS BIGINT), CAST(0 AS DECIMAL(19,4)), CAST(0 AS DECIMAL(19,4)), CAST(0 AS DECIMAL(19,4)),
     CAST(0 AS DECIMAL(19,4)), w.BetMethodID, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT),
     CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT), CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER),
