@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = (
-    "wagers", "wager_replica", "tax_legs", "accounts", "bet_type_codes", "status_codes",
+    "wagers", "wager_replica", "leg_replica", "tax_legs", "accounts", "bet_type_codes", "status_codes",
     "rating_history", "affiliate_spans", "bonus_bets", "recommendations", "abuse_flags",
     "account_profiles",
 )

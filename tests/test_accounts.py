@@ -224,3 +224,16 @@ def test_preferences_in_metrics(spark, sf001):
     m = metrics.select("AccountID", *cols)
     assert prefs.join(m.select("AccountID"), "AccountID", "left_semi").exceptAll(m).count() == 0
     assert len(metrics.columns) >= 180
+
+
+def test_net_revenue_of_last_and_this_month(spark):
+    days = [("2024-05-31", 1), ("2024-06-01", 10), ("2024-06-30", 100), ("2024-07-01", 1000), ("2024-07-02", 10000)]
+    daily = spark.createDataFrame(days, "day string, revenue_ngr_amount int").selectExpr(
+        "to_date(day) AS transaction_date", "revenue_ngr_amount")
+    got = daily.agg(*U.monthly_net_revenue_aggs(Clock.parse("2024-07-01 09:00:00"))).first()
+    assert got.asDict() == {"revenue_ngr_amount_last_month": 110, "revenue_ngr_amount_this_month": 1000}
+
+
+def test_inactive_accounts_have_no_stamp(spark, sf0001):
+    metrics = J.account_metrics_job(spark, sf0001)
+    assert metrics.where("(account_id IS NULL) != (last_updated_timestamp IS NULL)").count() == 0

@@ -11,6 +11,7 @@ from wagerlens.plans import review_jobs as J
 
 CASES = [
     (J.reconcile_wagers_job, J.RECONCILE_WAGERS_SQL),
+    (J.reconcile_legs_job, J.RECONCILE_LEGS_SQL),
     (J.reconcile_day_drilldown_job, J.RECONCILE_DAY_DRILLDOWN_SQL),
     (J.recommendation_feed_job, J.RECOMMENDATION_FEED_SQL),
     (J.feed_category_counts_job, J.FEED_CATEGORY_COUNTS_SQL),

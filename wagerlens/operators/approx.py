@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagerlens.functions import rules as R
-from wagerlens.operators.graph import user_ip_counts
+from wagerlens.operators.graph import clean_ip
 
 SKETCH_LG_K = 12
 QUANTILE_ACCURACY = 10000
@@ -50,7 +50,8 @@ def monthly_from_daily_sketches(sketches: DataFrame) -> DataFrame:
 
 def approx_stake_quantiles(wagers: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Median, 90th and 99th percentile stake per sport."""
-    rows = wagers.where((F.col("BetTypeID") != R.BET_TYPE_TRANSFER) & (F.col("TotalAmount") > 0)).distinct()
+    rows = wagers.where((F.col("BetTypeID") != R.BET_TYPE_TRANSFER) & (F.col("TotalAmount") > 0)).select(
+        "BetAndReturnsID", "SportID", "TotalAmount").distinct()
     q = rows.groupBy("SportID").agg(
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("TotalAmount", [0.5, 0.9, 0.99], accuracy).alias("_q"),
@@ -59,10 +60,10 @@ def approx_stake_quantiles(wagers: DataFrame, accuracy: int = QUANTILE_ACCURACY)
 
 
 def approx_hub_ips(legs: DataFrame, min_users: int = R.DEFAULT_GRAPH_RULES.min_hub_users,
-                   lg_k: int = SKETCH_LG_K) -> DataFrame:
+                   lg_k: int = 14) -> DataFrame:
     """Addresses whose estimated distinct users reach ``min_users``."""
     est = (
-        user_ip_counts(legs).where(F.col("UserID").isNotNull())
+        clean_ip(legs.select("UserIP", "UserID").where(F.col("UserID").isNotNull()))
         .groupBy("UserIP").agg(approx_distinct("UserID", lg_k).alias("users_est"))
     )
     return est.where(F.col("users_est") >= min_users)

@@ -57,15 +57,6 @@ def is_live(now_utc: datetime) -> "F.Column":
     )
 
 
-def is_valid() -> "F.Column":
-    """The time-independent part of liveness."""
-    codes = [name for name, _ in R.RECOMMENDATION_CODES]
-    return (
-        (F.col("genweb_event_id") > 0) & (F.col("pin") > 0) & (F.col("runner_number") > 0)
-        & F.col("recommendation_type").isin(*codes)
-    )
-
-
 def feed_columns(recs: DataFrame) -> DataFrame:
     """The 14 API columns."""
     return recs.select(

@@ -39,6 +39,7 @@ def fee_rows(legs: DataFrame, wagers: DataFrame, min_account: int = R.DEFAULT_AC
     )
     transfers = (
         wagers.where((F.col("BetTypeID") == R.BET_TYPE_TRANSFER) & (F.col("AccountID") >= min_account))
+        .select("BetAndReturnsID", "AccountID", "TransactionDate", "EventDescription", "Outcome", "BalanceEffect")
         .distinct()
         .select(
             F.col("AccountID").alias("account_id"),
@@ -115,6 +116,7 @@ def bank_fees_by_channel(wagers: DataFrame, min_account: int = R.DEFAULT_ACCOUNT
     """Monthly transfer volume and bank fees per wallet label."""
     rows = (
         wagers.where((F.col("BetTypeID") == R.BET_TYPE_TRANSFER) & (F.col("AccountID") >= min_account))
+        .select("BetAndReturnsID", "AccountID", "TransactionDate", "EventDescription", "Outcome", "BalanceEffect")
         .distinct()
         .select(
             F.trunc(F.to_date("TransactionDate"), "month").alias("month"),

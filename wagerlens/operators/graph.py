@@ -145,8 +145,12 @@ def node_link_document(reached: DataFrame, neighbourhood: DataFrame) -> DataFram
 
 
 def node_link_json(documents: DataFrame) -> DataFrame:
-    """Each seed's node-link document as JSON text, ready for a drawing tool."""
-    return documents.select("seed", F.to_json(F.struct("nodes", "links")).alias("document"))
+    """Each seed's node-link document as JSON text, ready for a drawing tool.
+
+    Links without a source, from legs without a user, cannot be drawn and are left out.
+    """
+    links = F.filter("links", lambda link: link["source"].isNotNull()).alias("links")
+    return documents.select("seed", F.to_json(F.struct("nodes", links)).alias("document"))
 
 
 def connected_users(edges: DataFrame) -> DataFrame:

@@ -64,16 +64,3 @@ def reconcile_day(source: DataFrame, target: DataFrame, ts: str, key: str, on_da
         F.col("_s_rows").isNotNull().alias("in_other"),
     )
     return src.unionByName(tgt)
-
-
-def lookup(df: DataFrame, column: str, value) -> DataFrame:
-    """The rows of one customer or id; the equality reaches the scan."""
-    return df.where(F.col(column) == F.lit(value))
-
-
-def row_counts(df: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Total rows, or rows per group."""
-    if not by:
-        return df.agg(F.count(F.lit(1)).alias("rows"))
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
-

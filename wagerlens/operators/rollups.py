@@ -107,6 +107,12 @@ def calendar_aggs(clock: Clock) -> list[Column]:
     ]
 
 
+def monthly_net_revenue_aggs(clock: Clock) -> list[Column]:
+    """Net gaming revenue of last and this month."""
+    months = month_bounds(clock)
+    return [_zero_sum(months[m], "revenue_ngr_amount").alias(f"revenue_ngr_amount_{m.lower()}_month") for m in ("Last", "This")]
+
+
 def month_bounds(clock: Clock) -> dict[str, Column]:
     d = F.col("transaction_date")
     return {

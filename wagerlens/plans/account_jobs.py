@@ -218,24 +218,16 @@ def first_deposit_offer_job(spark: SparkSession, base_dir: str) -> DataFrame:
                     .alias("deposit_offer"))
 
 
-def account_metrics(t: Tables, c: Clock, daily_summary: DataFrame | None = None,
-                    rules: R.Rules = R.DEFAULT_RULES) -> DataFrame:
+def account_metrics(t: Tables, c: Clock, daily: DataFrame, rules: R.Rules = R.DEFAULT_RULES) -> DataFrame:
     """The account metrics table: one row per customer account.
 
-    ``daily_summary`` is the stored daily summary table when available
-    (it carries net revenue); otherwise the activity is recomputed from the
-    wagers and net-revenue measures are left out.
+    ``daily`` is the daily summary table. Accounts without any activity in it
+    have no ``last_updated_timestamp``.
     """
-    daily = daily_summary if daily_summary is not None else _daily(t)
-    has_ngr = "revenue_ngr_amount" in daily.columns
-    trailing = ["deposits", "freebet_amount", "turnover_amount", "revenue_gross_amount"]
-    if has_ngr:
-        trailing.append("revenue_ngr_amount")
-    aggs = U.lifetime_aggs()
-    if has_ngr:
-        aggs.append(F.sum("revenue_ngr_amount").alias("revenue_ngr_amount_lifetime"))
+    trailing = ["deposits", "freebet_amount", "turnover_amount", "revenue_gross_amount", "revenue_ngr_amount"]
+    aggs = [*U.lifetime_aggs(), F.sum("revenue_ngr_amount").alias("revenue_ngr_amount_lifetime")]
     aggs += (U.average_aggs() + U.extreme_aggs() + U.activity_date_aggs() + U.weekday_aggs()
-             + U.trailing_aggs(c, trailing) + U.calendar_aggs(c) + U.monthly_kpi_aggs(c))
+             + U.trailing_aggs(c, trailing) + U.calendar_aggs(c) + U.monthly_net_revenue_aggs(c) + U.monthly_kpi_aggs(c))
     rollup = U.account_rollup(daily, aggs)
     recent = U.recent_deposits(daily)
     bonus = B.bonus_measures(t.bonus_bets, c)
@@ -284,7 +276,7 @@ def account_metrics(t: Tables, c: Clock, daily_summary: DataFrame | None = None,
         A.recommendation_eligible(joined, c, rules.accounts).alias("recommendation_eligible"),
         eligible.alias("mbs_eligible"),
         cap.alias("mbs_cap"),
-        ntz(c.now_local).alias("last_updated_timestamp"),
+        F.when(F.col("account_id").isNotNull(), ntz(c.now_local)).alias("last_updated_timestamp"),
     )
     helpers = {"self_exclude_raw", "managed_count", "first_bb_issued_date", *A.LIMIT_COLUMNS.values()}
     keep = [x for x in joined.columns if x not in helpers and not (x.startswith("_") and x.endswith("_account"))]

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from wagerlens.operators import feed as FD
 from wagerlens.operators import graph as G
 from wagerlens.operators import reconcile as RC
+from wagerlens.operators.accounts import subscription_status
 from wagerlens.plans.common import Tables, clock
+from wagerlens.sources.tables import read_table
 
 # Inspection targets of the shipped jobs: a suspect settlement day, a
 # customer PIN for the feed, and accounts whose linked users are searched.
@@ -30,6 +32,25 @@ def reconcile_wagers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return RC.reconcile(t.wagers, t.wager_replica, "Finalised", "BetAndReturnsID")
 
 
+def reconcile_legs_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settlement days on which the leg snapshot and its analytics copy disagree on distinct leg keys."""
+    legs, copy = (read_table(spark, base_dir, name) for name in ("tax_legs", "leg_replica"))
+    return RC.reconcile(legs, copy, "Finalised", "WTLS_ID")
+
+
+RECONCILE_LEGS_SQL = """
+WITH s AS (SELECT CAST(Finalised AS DATE) AS day, count(DISTINCT WTLS_ID) AS n FROM tax_legs GROUP BY 1),
+     t AS (SELECT CAST(Finalised AS DATE) AS day, count(DISTINCT WTLS_ID) AS n FROM leg_replica GROUP BY 1)
+SELECT coalesce(s.day, t.day) AS day, s.n AS source_metric, t.n AS target_metric, s.n - t.n AS metric_diff
+FROM s FULL JOIN t ON s.day = t.day WHERE s.n IS DISTINCT FROM t.n
+"""
+
+
+def subscription_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each account may be sent marketing messages."""
+    return subscription_status(read_table(spark, base_dir, "subscriptions"))
+
+
 def reconcile_day_drilldown_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both sides' wager keys on the suspect day."""
     t = Tables(spark, base_dir)

@@ -103,6 +103,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "wagers": WAGERS,
     "wager_replica": WAGERS,
     "tax_legs": TAX_LEGS,
+    "leg_replica": TAX_LEGS,
     "accounts": ACCOUNTS,
     "bet_type_codes": BET_TYPE_CODES,
     "status_codes": STATUS_CODES,
