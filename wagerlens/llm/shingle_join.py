@@ -201,7 +201,7 @@ def _candidates(docs: DataFrame, sets: DataFrame, keys: DataFrame, words: int, p
     passed = materialize(passed.select("first_id"), "screened-sets")
     bits = min(MOST_BITS, 64 * passed.count()) + 1
     marked = docs.sparkSession.sparkContext.broadcast(
-        bytes(bit_field(passed.select(F.pmod("first_id", F.lit(bits)).alias("bit")), bits)))
+        bytes(bit_field(passed.select(F.pmod(F.coalesce("first_id", F.lit(-1)), F.lit(bits)).alias("bit")), bits)))
     tokens = docs.mapInArrow(_TokenLists(words, bits, marked), "set_key long, n int, tokens array<long>")
     return materialize(tokens.dropDuplicates(["set_key"]), "candidate-sets")
 
