@@ -11,7 +11,7 @@ from tests.oracle import assert_same
 from wagerlens.plans import ingest_jobs as J
 from wagerlens.sources import ingest as I
 from wagerlens.sources.schemas import WAGER_COLUMNS
-from wagerlens.sources.tables import new_run_dir, read_table
+from wagerlens.sources.tables import JOBS_SETTING, new_run_dir, read_table
 
 CASES = [
     (J.incremental_wager_upsert_job, J.INCREMENTAL_WAGER_UPSERT_SQL),
@@ -112,6 +112,28 @@ def test_last_arrival_wins_even_if_it_repeats_an_earlier_row(spark, scratch):
     assert [(r.k, r.versions) for r in out.rejected.collect()] == [(1, 2)]
 
 
+def test_scheduled_merges_update_one_table(spark, scratch, odd):
+    spark.conf.set(JOBS_SETTING, f"{scratch}/standing")
+    try:
+        first = _rows(J.incremental_wager_upsert_job(spark, odd))
+        again = J.incremental_wager_upsert_job(spark, odd)
+        assert _rows(again) == first
+        assert all("/standing/wager-upsert/" in path for path in again.inputFiles())
+    finally:
+        spark.conf.unset(JOBS_SETTING)
+
+
+def test_report_without_a_merge_equals_the_merge(spark, scratch):
+    # Made-up keys: 1 is stored, 2 is new and repeated, 3 conflicts, and one is missing.
+    spec = I.FactSpec("facts", "id", ("at",))
+    stored = spark.createDataFrame([(1, "a"), (9, "z")], "id long, value string")
+    rows = spark.createDataFrame([(1, "b"), (2, "c"), (2, "c"), (3, "d"), (3, "e"), (None, "f")], "id long, value string")
+    I.adopt_copy(spark, stored, f"{scratch}/reported", spec)
+    report = I.merge_report(rows, stored, spec).first()
+    assert report == I.upsert(spark, f"{scratch}/reported", rows, spec).report.first()
+    assert tuple(report) == (1, 1, 2, 2)
+
+
 def test_change_log_compaction_keeps_latest_rows(spark, scratch):
     from wagerlens.streaming import changelog
     log = posixpath.join(scratch, "change-log")

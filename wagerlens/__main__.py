@@ -14,6 +14,7 @@ import sys
 from wagerlens.plans import account_jobs, daily_jobs, ingest_jobs, ledger_jobs, model_jobs, pipeline, review_jobs
 from wagerlens.plans.common import NOW_SETTING
 from wagerlens.session import build_session
+from wagerlens.sources.tables import JOBS_SETTING
 
 MODULES = (daily_jobs, ledger_jobs, account_jobs, review_jobs, ingest_jobs, model_jobs, pipeline)
 
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--base", required=True, help="folder holding <table>.parquet source tables")
     run.add_argument("--out", help="write the result here as Parquet (replacing it)")
     run.add_argument("--now", help="reporting moment, local wall-clock time, e.g. '2024-07-01 09:00:00'")
+    run.add_argument("--jobs-dir", help="shared folder in which jobs keep their tables from run to run")
     run.add_argument("--master", help="Spark master, when not set by spark-submit")
     run.add_argument("--shuffle-partitions", type=int)
     args = parser.parse_args(argv)
@@ -50,7 +52,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in table:
         print(f"unknown job {args.job!r}; see `python -m wagerlens list`", file=sys.stderr)
         return 2
-    extra = {NOW_SETTING: args.now} if args.now else {}
+    settings = {NOW_SETTING: args.now, JOBS_SETTING: args.jobs_dir}
+    extra = {name: value for name, value in settings.items() if value}
     spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions, extra=extra)
     result = table[args.job](spark, args.base)
     if args.out:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wagerlens.functions import exprs as X
 from wagerlens.functions import rules as R
+from wagerlens.sources.tables import materialize
 
 FEATURES = [
     "bets", "transfers", "stake_total", "stake_avg", "return_ratio", "free_share", "exotic_share",
@@ -92,7 +93,8 @@ def profile_classifier(wagers: DataFrame, legs: DataFrame, profiles: DataFrame,
     """Per account: known label (if any), predicted label, confidence, held-out flag."""
     feats = account_features(wagers, legs)
     labels = canonical_labels(profiles)
-    data = feats.join(labels, "AccountID", "left").withColumn("is_holdout", is_holdout())
+    # Indexing, training and scoring all read the features: compute them once.
+    data = materialize(feats.join(labels, "AccountID", "left").withColumn("is_holdout", is_holdout()), "profile-features")
     train = data.where(F.col("label").isNotNull() & ~F.col("is_holdout"))
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")

@@ -24,6 +24,10 @@ from wagerlens.plans.daily_jobs import _REPORTABLE_SQL, daily_summary
 from wagerlens.sources.tables import materialize
 
 
+#: Days of deposits that count towards the weekly, fortnightly and monthly limits.
+DEPOSIT_WINDOWS = (7, 14, 28)
+
+
 def _daily(t: Tables) -> DataFrame:
     return D.daily_activity(t.wagers)
 
@@ -66,14 +70,17 @@ def target_generosity_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def deposits_by_window(daily: DataFrame, c: Clock) -> DataFrame:
-    return U.account_rollup(daily, U.trailing_aggs(c, ["deposits"], (7, 14, 28)))
+    return U.account_rollup(daily, U.trailing_aggs(c, ["deposits"], DEPOSIT_WINDOWS))
 
 
 def deposit_limit_headroom_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account: remaining deposit allowance under each limit and the largest deposit offer."""
     t = Tables(spark, base_dir)
     c = clock(spark)
-    return A.deposit_headroom(t.accounts, deposits_by_window(_daily(t), c))
+    # A wager is reported on the day it was placed or settled, so older ones add nothing to the longest window.
+    start = ntz(f"{c.days_back(max(DEPOSIT_WINDOWS)).isoformat()} 00:00:00")
+    recent = t.wagers.where((F.col("TransactionDate") >= start) | (F.col("Finalised") >= start))
+    return A.deposit_headroom(t.accounts, deposits_by_window(D.daily_activity(recent), c))
 
 
 def _eligibility_frame(t: Tables, c: Clock) -> DataFrame:
@@ -557,8 +564,8 @@ SELECT AccountID,
   greatest(MAX(CreatedEstimate), MAX(CASE WHEN ClaimedAt < CreatedEstimate THEN ClaimedAt END))
     AS bonus_bet_latest_issued_date,
   CAST(MIN(CreatedEstimate) AS DATE) AS first_bb_issued_date,
-  CAST(SUM(BonusBetValue) AS DECIMAL(29,4)) AS bonus_bet_issued_lifetime,
-  CAST(SUM(BonusBetValue - RemainingValue) AS DECIMAL(30,4)) AS bonus_bet_used_lifetime,
+  CAST(COALESCE(SUM(BonusBetValue), 0) AS DECIMAL(29,4)) AS bonus_bet_issued_lifetime,
+  CAST(COALESCE(SUM(BonusBetValue - RemainingValue), 0) AS DECIMAL(30,4)) AS bonus_bet_used_lifetime,
   CAST(coalesce(SUM(BonusBetValue) FILTER (WHERE ClaimedAt BETWEEN TIMESTAMP '2024-04-01' AND TIMESTAMP '2024-07-01'), 0)
        AS DECIMAL(29,4)) AS bonus_bet_issued_last_91_days,
   CAST(coalesce(SUM(BonusBetValue) FILTER (WHERE ClaimedAt >= TIMESTAMP '2024-06-01' AND ClaimedAt < TIMESTAMP '2024-07-01'), 0)

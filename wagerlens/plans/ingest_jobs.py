@@ -1,9 +1,10 @@
 """Replication jobs: snapshot copies, day slices, keyed merges and key checks.
 
-Each job writes under a fresh folder of the lake (see
-:func:`wagerlens.sources.tables.new_run_dir`) so that a run starts from the
-state its description names. The ``*_SQL`` constants state the expected
-results in plain SQL (DuckDB dialect) and serve as test oracles.
+Each job keeps its tables in the folder that
+:func:`wagerlens.sources.tables.job_dir` gives: a standing one that scheduled
+runs update, or a fresh one for each run, which starts from the stored replica.
+The ``*_SQL`` constants state the expected results in plain SQL (DuckDB
+dialect) and serve as test oracles.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wagerlens.sources import ingest as I
 from wagerlens.sources.schemas import WAGER_COLUMNS
-from wagerlens.sources.tables import new_run_dir
+from wagerlens.sources.tables import job_dir
 from wagerlens.plans.common import Tables, clock
 
 SNAPSHOT_TABLES = ("accounts", "bet_type_codes", "status_codes", "rating_history", "affiliate_spans", "recommendations")
@@ -33,17 +34,19 @@ def wager_window_merge(spark: SparkSession, base_dir: str, lake: str, days=None)
 
 def incremental_wager_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The replica after merging the window's source wagers."""
-    return wager_window_merge(spark, base_dir, new_run_dir(spark, "wager-upsert")).table
+    return wager_window_merge(spark, base_dir, job_dir(spark, "wager-upsert")).table
 
 
 def merge_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Updated, inserted, affected and rejected key counts of the window's merge."""
-    return wager_window_merge(spark, base_dir, new_run_dir(spark, "wager-upsert")).report
+    """Updated, inserted, affected and rejected key counts of merging the window, without writing the merge."""
+    t = Tables(spark, base_dir)
+    rows = I.day_slice(t.wagers, I.WAGERS_SPEC.slice_columns, clock(spark).load_window())
+    return I.merge_report(rows, t.wager_replica, I.WAGERS_SPEC)
 
 
 def incremental_leg_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """First day-wise load of settled legs into a new analytics copy."""
-    lake = new_run_dir(spark, "leg-load")
+    lake = job_dir(spark, "leg-load")
     t = Tables(spark, base_dir)
     return I.incremental_load(spark, t.tax_legs, posixpath.join(lake, "tax_legs"), I.LEGS_SPEC,
                               clock(spark).load_window(), posixpath.join(lake, "quarantine", "tax_legs")).table
@@ -51,7 +54,7 @@ def incremental_leg_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def incremental_bonus_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """First day-wise load of bonus bets created or claimed in the window."""
-    lake = new_run_dir(spark, "bonus-load")
+    lake = job_dir(spark, "bonus-load")
     t = Tables(spark, base_dir)
     return I.incremental_load(spark, t.bonus_bets, posixpath.join(lake, "bonus_bets"), I.BONUS_SPEC,
                               clock(spark).load_window(), posixpath.join(lake, "quarantine", "bonus_bets")).table
@@ -59,7 +62,7 @@ def incremental_bonus_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def replica_day_slice_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The window's source wager rows, written to the staging table."""
-    lake = new_run_dir(spark, "wager-slice")
+    lake = job_dir(spark, "wager-slice")
     path = posixpath.join(lake, "staging", "wagers")
     rows = I.day_slice(Tables(spark, base_dir).wagers, I.WAGERS_SPEC.slice_columns, clock(spark).load_window())
     rows.write.mode("overwrite").parquet(path)
@@ -69,7 +72,7 @@ def replica_day_slice_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def snapshot_dimensions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full copies of the dimensions, histories and recommendations."""
     t = Tables(spark, base_dir)
-    lake = new_run_dir(spark, "snapshot")
+    lake = job_dir(spark, "snapshot")
     return I.snapshot_load(spark, {name: getattr(t, name) for name in SNAPSHOT_TABLES}, lake)
 
 
@@ -160,7 +163,7 @@ def fact_window_load(spark: SparkSession, base_dir: str, lake: str, days=None) -
 
 def fact_window_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The day-wise load of wagers, legs and bonus bets for the window, with per-fact merge counts."""
-    return fact_window_load(spark, base_dir, new_run_dir(spark, "fact-load"))
+    return fact_window_load(spark, base_dir, job_dir(spark, "fact-load"))
 
 
 FACT_WINDOW_LOAD_SQL = MERGE_REPORT_SQL.replace("SELECT\n  (SELECT COUNT(*) FROM accepted WHERE", "SELECT 'wagers' AS table_name,\n  (SELECT COUNT(*) FROM accepted WHERE", 1) + """

@@ -22,7 +22,7 @@ from wagerlens.plans.common import Tables, clock
 from wagerlens.plans.daily_jobs import DAILY_SUMMARY_SQL, daily_summary
 from wagerlens.plans.ledger_jobs import TAX_LEDGER_SQL
 from wagerlens.plans.review_jobs import GRAPH_EDGES_SQL, RECOMMENDATION_FEED_SQL, SHARED_IP_GRAPH_SQL
-from wagerlens.sources.tables import new_run_dir, rebuild_table
+from wagerlens.sources.tables import job_dir, rebuild_table
 
 MONTH = "month"
 
@@ -62,8 +62,16 @@ def rebuild_derived_tables(spark: SparkSession, base_dir: str, lake: str, c: Clo
 
 
 def rebuild_derived_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rebuild every derived table in a fresh lake folder; returns each table's row count."""
-    return rebuild_derived_tables(spark, base_dir, new_run_dir(spark, "derived"), clock(spark))
+    """Rebuild every derived table in the job's folder; returns each table's row count."""
+    return rebuild_derived_tables(spark, base_dir, job_dir(spark, "derived"), clock(spark))
+
+
+def daily_summary_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored daily summary table by month (written in place of the last one, then read back)."""
+    t = Tables(spark, base_dir)
+    summary = daily_summary(t.wagers, t.tax_legs, clock(spark).now_local)
+    path = posixpath.join(job_dir(spark, "daily-summary"), "daily_summary")
+    return rebuild_table(_by_month(summary, "transaction_date"), path, [MONTH]).drop(MONTH)
 
 
 def publish_recommendation_feed(spark: SparkSession, base_dir: str, lake: str, c: Clock) -> DataFrame:
@@ -74,7 +82,7 @@ def publish_recommendation_feed(spark: SparkSession, base_dir: str, lake: str, c
 
 def recommendation_feed_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored API table (written, then read back)."""
-    return publish_recommendation_feed(spark, base_dir, new_run_dir(spark, "feed"), clock(spark))
+    return publish_recommendation_feed(spark, base_dir, job_dir(spark, "feed"), clock(spark))
 
 
 def _rebuild_counts_sql() -> str:

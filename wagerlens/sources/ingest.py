@@ -25,6 +25,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagerlens.sources.tables import materialize
+
 PART = "_part"
 READY = "_READY"
 DONE = "_DONE"
@@ -78,13 +80,15 @@ def day_slice(df: DataFrame, columns, days) -> DataFrame:
 
 
 def key_report(df: DataFrame, key: str) -> DataFrame:
-    """Keys that are NULL or repeated, split into exact repeats and conflicts."""
-    row = F.struct(*[F.col(c) for c in df.columns])
-    out = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(row).alias("distinct_rows"),
-    )
-    out = out.where(F.col(key).isNull() | (F.col("copies") > 1))
+    """Keys that are NULL or repeated, split into exact repeats and conflicts.
+
+    Repeats are found on the key column alone; only their rows are compared.
+    """
+    repeated = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = repeated.where(F.col("_key").isNull() | (F.col("copies") > 1))
+    rows = df.select(F.col(key).alias("_own"), F.struct(*df.columns).alias("_row"))
+    out = rows.join(repeated, F.col("_own").eqNullSafe(F.col("_key"))).groupBy(F.col("_key").alias(key), "copies").agg(
+        F.count_distinct("_row").alias("distinct_rows"))
     reason = (
         F.when(F.col(key).isNull(), "null_key")
         .when(F.col("distinct_rows") == 1, "repeat")
@@ -248,9 +252,22 @@ def upsert(spark: SparkSession, target: str, source_rows: DataFrame, spec: FactS
         key_layout(merged, key).write.mode("overwrite").partitionBy(PART).parquet(staging)
         _touch(spark, posixpath.join(staging, READY))
         _swap_in(spark, staging, target, schema)
+        fs, path, _ = _fs(spark, staging)
+        fs.delete(path, True)  # written above by this very merge
     return MergeResult(read_copy(spark, target, columns, schema), report, rejected)
 
 
+def merge_report(source_rows: DataFrame, current: DataFrame, spec: FactSpec) -> DataFrame:
+    """The report :func:`upsert` would give for merging ``source_rows`` into ``current``, from the keys alone."""
+    versions = materialize(key_versions(source_rows, spec.key).select("_key", "versions"), "merge-keys")
+    stored = current.select(F.col(spec.key).alias("_key")).join(versions, "_key", "left_semi").distinct()
+    accepted = F.col("_key").isNotNull() & (F.col("versions") == 1)
+    known = F.col("_stored").isNotNull()
+    return versions.join(stored.withColumn("_stored", F.lit(True)), "_key", "left").agg(
+        F.count_if(accepted & known).alias("updated"), F.count_if(accepted & ~known).alias("inserted"),
+        F.count_if(accepted).alias("affected"), F.count_if(~accepted).alias("rejected"))
+
+
 def incremental_load(spark: SparkSession, source: DataFrame, target: str, spec: FactSpec, days,
                      quarantine: str | None = None) -> MergeResult:
     """Slice the source on the window's days and merge the slice into the copy."""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagerlens.sources.schemas import SCHEMAS
 
 LAKE_SETTING = "wagerlens.lake.dir"
+JOBS_SETTING = "wagerlens.jobs.dir"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -108,6 +109,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return posixpath.join(lake_root(spark), f"{label}-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
+def job_dir(spark: SparkSession, label: str) -> str:
+    """Where a job keeps its tables: a standing folder under ``wagerlens.jobs.dir``, which each run
+    updates or replaces, or a fresh folder for every run when that setting is unset."""
+    configured = spark.conf.get(JOBS_SETTING, None)
+    return posixpath.join(configured.rstrip("/"), label) if configured else new_run_dir(spark, label)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder, registered with the context.
 
