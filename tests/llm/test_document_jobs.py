@@ -207,3 +207,15 @@ def test_pipeline_keeps_columns_and_one_of_each_group(spark, texts, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         empty = stage(spark, empty, str(tmp_path)).select(*docs.columns)
         assert empty.count() == 0
+
+
+def test_near_duplicates_without_ids(spark):
+    """Candidates are found by id; made-up rows without one take part all the same."""
+    words = [f"word{i}" for i in range(100)]
+    edited = words[:50] + ["other"] + words[51:]
+    rows = [(None, " ".join(words), None, None, None), (None, " ".join(edited), None, None, None)]
+    alone = shingle_join.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA))
+    assert [tuple(r) for r in alone.collect()] == [(None, 96, None)] * 2
+    named = [*rows, (5, " ".join(words[:99]), None, None, None)]
+    found = shingle_join.near_duplicate_groups(spark.createDataFrame(named, SCHEMA))
+    assert {r.component_id for r in found.collect()} == {5}
