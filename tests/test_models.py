@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import run_sql
 from wagerlens.operators import graph as G
+from wagerlens.operators.profiles import account_features, profile_classifier
 from wagerlens.plans import model_jobs as J
 from wagerlens.sources.tables import read_table
 
@@ -55,19 +56,19 @@ def test_approx_hubs_bracket_exact(spark, odd):
         assert abs(est - exact[ip]) <= 0.05 * exact[ip]
 
 
-def test_classifier_beats_nothing_on_held_out(spark, sf001):
-    scored = J.bettor_profile_classifier_job(spark, sf001).cache()
-    accounts = read_table(spark, sf001, "wagers").select("AccountID").distinct().count()
-    assert scored.count() == accounts
-    assert scored.where(F.col("predicted_profile").isNull()).count() == 0
-    held = scored.where(F.col("is_holdout") & F.col("bdt_profile").isNotNull())
-    n = held.count()
-    assert n > 0
-    accuracy = held.where(F.col("bdt_profile") == F.col("predicted_profile")).count() / n
-    majority = held.groupBy("bdt_profile").count().agg(F.max("count")).first()[0] / n
-    # The labels carry little signal in the samples; the model must at least
-    # come close to always answering the commonest label.
-    assert accuracy >= majority - 0.15
+def test_classifier_learns_a_profile_that_wagers_show(spark, sf001):
+    """Made-up labels that follow from the stakes must be recognised on accounts kept from training."""
+    wagers, legs = read_table(spark, sf001, "wagers"), read_table(spark, sf001, "tax_legs")
+    stakes = account_features(wagers, legs).select("AccountID", "stake_avg").toPandas()
+    low, high = stakes.stake_avg.quantile([0.3, 0.7])
+    made = [(int(a), "small" if x < low else "large" if x > high else "medium") for a, x in stakes.itertuples(index=False)
+            if a % 4]
+    scored = profile_classifier(wagers, legs, spark.createDataFrame(made, "AccountID int, bdt_profile string")).toPandas()
+    assert len(scored) == len(stakes)
+    assert scored.predicted_profile.isin(["small", "medium", "large"]).all()
+    held = scored[scored.is_holdout & scored.bdt_profile.notna()]
+    commonest = held.bdt_profile.value_counts(normalize=True).max()
+    assert (held.bdt_profile == held.predicted_profile).mean() >= commonest + 0.2
 
 
 def test_monthly_active_accounts_from_sketches(spark, sf001):
