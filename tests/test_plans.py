@@ -71,4 +71,11 @@ def test_ledger_account_joins_share_one_exchange(spark, sf0001):
     # The ledger rows are exchanged once on (AccountID, salt) and all three
     # account joins reuse that partitioning.
     assert plan.count("Exchange hashpartitioning(AccountID") == 1
-    assert plan.count("SortMergeJoin") == 3
+    joins = [line.split("SortMergeJoin", 1)[1] for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert sum(join.startswith(" [AccountID") for join in joins) == 3, joins
+
+
+def test_daily_activity_shuffles_no_texts(spark, sf0001):
+    plan = plan_of(DJ.daily_wallet_job(spark, sf0001))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("EventDescription" in line or "Outcome" in line for line in exchanges)

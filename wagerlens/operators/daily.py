@@ -40,8 +40,7 @@ DAILY_MEASURES = WALLET_MEASURES + STAKE_MEASURES + PAYOUT_MEASURES + REVENUE_ME
 
 _ACTIVITY_COLUMNS = [
     "BetAndReturnsID", "AccountID", "TransactionDate", "Finalised", "BetTypeID", "BetStatusID",
-    "EventDescription", "Outcome", "BetAmount", "TotalAmount", "ReturnAmount", "BalanceEffect",
-    "FreeBetBalance",
+    "BetAmount", "TotalAmount", "ReturnAmount", "BalanceEffect", "FreeBetBalance",
 ]
 
 
@@ -55,33 +54,26 @@ def reporting_days(wagers: DataFrame) -> DataFrame:
 
 
 def reportable_wagers(wagers: DataFrame, day_rule: str = "elapsed") -> DataFrame:
-    """Distinct wager rows that count in activity, with their reporting day.
+    """Distinct wager rows that count in activity, with their reporting day and classifications.
 
     Rows with a NULL status or the excluded status are dropped. Exact repeats
-    count once (de-duplicated with a map-side partial step, then by row).
+    count once. Rows are classified before repeats are removed, so that the
+    shuffle carries flags and a hash of the texts instead of the texts.
     """
-    rows = (
-        wagers.select(*_ACTIVITY_COLUMNS)
-        .where(F.col("BetStatusID").isNotNull() & (F.col("BetStatusID") != R.BET_STATUS_EXCLUDED))
-        .withColumn("account_id", F.col("AccountID"))
-        .withColumn("transaction_date", X.reporting_day(rule=day_rule))
-    )
-    return rows.dropDuplicates(_ACTIVITY_COLUMNS)
-
-
-FLAG_COLUMNS = ["_dep", "_wd", "_adj", "_cx", "_free", "_boost", "_nonzero", "_bbal"]
-
-
-def with_flags(rows: DataFrame) -> DataFrame:
-    """Add the row classifications once, as boolean columns the measures share."""
-    return rows.select(
-        "*",
+    counted = F.col("BetStatusID").isNotNull() & (F.col("BetStatusID") != R.BET_STATUS_EXCLUDED)
+    return wagers.where(counted).select(
+        *_ACTIVITY_COLUMNS,
+        F.xxhash64("EventDescription", F.lit(0), "Outcome").alias("_texts"),
         X.is_transfer_of(R.DEPOSIT_WORD).alias("_dep"),
         X.is_transfer_of(R.WITHDRAWAL_WORD).alias("_wd"),
         X.is_transfer_of(R.ADJUSTMENT_WORD).alias("_adj"),
+        X.contains("Outcome", R.BOOSTED_WORD).alias("_boost"),
+    ).distinct().select(
+        "*",
+        F.col("AccountID").alias("account_id"),
+        X.reporting_day(rule=day_rule).alias("transaction_date"),
         X.is_cancelled().alias("_cx"),
         X.is_free().alias("_free"),
-        X.contains("Outcome", R.BOOSTED_WORD).alias("_boost"),
         X.truthy(F.col("TotalAmount") != 0).alias("_nonzero"),
         X.truthy(F.col("FreeBetBalance") != 0).alias("_bbal"),
     )
@@ -173,7 +165,7 @@ def daily_activity(wagers: DataFrame, measures: list[str] | None = None, day_rul
     if measures is not None:
         wanted = set(measures)
         aggs = [a for a, name in zip(aggs, DAILY_MEASURES) if name in wanted]
-    return with_flags(reportable_wagers(wagers, day_rule)).groupBy(*DAY_KEYS).agg(*aggs)
+    return reportable_wagers(wagers, day_rule).groupBy(*DAY_KEYS).agg(*aggs)
 
 
 def daily_distinct_keys(df: DataFrame, ts: str, key: str, metric: str) -> DataFrame:
