@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import posixpath
 
+from tests.oracle import assert_same
 from wagerlens.plans import daily_jobs, ledger_jobs, review_jobs
 from wagerlens.plans.common import clock
-from wagerlens.plans.pipeline import MONTH, publish_recommendation_feed, rebuild_derived_tables
+from wagerlens.plans.pipeline import (
+    MONTH,
+    daily_summary_table_job,
+    publish_recommendation_feed,
+    rebuild_derived_tables,
+)
 from wagerlens.sources.tables import new_run_dir
 
 
@@ -34,3 +40,9 @@ def test_rebuild_counts_match_sql(spark, odd):
     from tests.oracle import assert_same
     from wagerlens.plans.pipeline import REBUILD_DERIVED_TABLES_SQL, rebuild_derived_tables_job
     assert_same(rebuild_derived_tables_job(spark, odd), odd, REBUILD_DERIVED_TABLES_SQL)
+
+
+def test_stored_daily_summary_matches_sql(spark, odd):
+    stored = daily_summary_table_job(spark, odd)
+    assert stored.columns == daily_jobs.daily_summary_job(spark, odd).columns
+    assert_same(stored, odd, daily_jobs.DAILY_SUMMARY_SQL)
