@@ -183,6 +183,18 @@ def test_edited_benchmark_passages_are_found(spark):
     assert {r.doc_id for r in decontamination.without_benchmark_passages(docs, benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_edited_copies_of_a_frequent_passage_are_found(spark):
+    """Made-up texts: a third of them hold the item, and one copy for each of its words has that word changed."""
+    item = [f"word{i}" for i in range(12)]
+    rng = random.Random(12)
+    rows = [(i, " ".join(item if i % 3 == 0 else prose(rng, 12))) for i in range(6000)]
+    rows += [(10_000 + i, " ".join([*item[:i], "changed", *item[i + 1:]])) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id for r in decontamination.benchmark_passages(docs, benchmark).collect()}
+    assert got == {*range(0, 6000, 3), *range(10_000, 10_012)}
+
+
 def test_alignment_score():
     from numpy import array
 

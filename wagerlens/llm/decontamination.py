@@ -1,10 +1,10 @@
 """Find passages of benchmark items in training documents, edited copies included.
 
-Runs of ``SEED`` words that are unlikely to meet by chance, by how often the
-corpus uses their words, are looked up in every document. Where a document has
-some of an item's, Smith-Waterman alignment compares the item with the words
-around them, so changed, missing and added words only lower the score. Words
-are compared without case and ASCII punctuation.
+Every run of ``SEED`` words of every item is looked up in every document. Where
+a document has one, Smith-Waterman alignment compares the item with the words
+around it, so changed, missing and added words only lower the score, and runs
+that meet by chance lead to nothing. Words are compared without case and ASCII
+punctuation.
 
 The seeds of a block of items go to all tasks, so documents are neither shuffled
 nor grouped; a benchmark larger than a block takes one pass for each.
@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 from wagerlens.llm.words import ngram_hashes, slices, word_hashes
 from wagerlens.sources.tables import table_path
 
-#: Words in a seed, and how many times one may be expected in the corpus by chance.
-SEED, CHANCE = 4, 0.01
-#: An item's least likely seeds are used even if all are likely.
-LEAST_SEEDS = 3
+#: Words in a seed: a passage has at least so many of the item's in a row.
+SEED = 4
 #: Least score of a passage: matching words less others, as a share of the item's words.
 SCORE = 0.4
 #: Characters of items that are looked up in one pass.
@@ -39,49 +37,20 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(pc.utf8_lower(texts.cast(pa.string()).fill_null("")), punctuation=False)
 
 
-def _word_counts(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
-    """How often the corpus has each of ``words`` (sorted), and all its words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times, total = np.zeros(len(words), np.int64), 0
-        for batch in slices(batches, "text"):
-            found = _words(batch.column("text"))[0]
-            at = np.minimum(np.searchsorted(words, found), len(words) - 1)
-            times += np.bincount(at[words[at] == found], minlength=len(words))
-            total += len(found)
-        used = np.flatnonzero(times)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(times[used], total))],
-                                         ["word", "times"])
-
-    counts = docs.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times"))
-    found = dict(map(tuple, counts.collect()))  # a number for each word of the block of items at most
-    return np.array([found.get(i, 0) for i in range(len(words))]), found.get(-1, 0)
-
-
 class Items:
     """A block of benchmark items with the seeds that lead to them."""
 
-    def __init__(self, items: pa.Table, docs: DataFrame):
+    def __init__(self, items: pa.Table):
         texts = items.column("text").combine_chunks()
         self.ids = items.column("item_id").combine_chunks()
         words, begin = _words(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts)
         self.items = [words[a:b] for a, b in zip(begin[:-1], begin[1:], strict=True)]
-        known = np.unique(words)
-        times, total = _word_counts(docs, known) if len(known) else (known, 0)
-        share = np.log(np.maximum(times, 1) / max(total, 1))
-        seeds, owners, places = [], [], []
-        for i, item in enumerate(self.items):
-            if len(item) < SEED:
-                continue
-            likely = np.convolve(share[np.searchsorted(known, item)], np.ones(SEED), "valid")
-            order = np.argsort(likely, kind="stable")
-            least = order[:max(LEAST_SEEDS, int((likely + np.log(max(total, 1)) < np.log(CHANCE)).sum()))]
-            seeds.append(ngram_hashes(item, SEED)[least])
-            owners.append(np.full(len(least), i))
-            places.append(least)
-        self.seeds, self.owners, self.places = (
-            np.concatenate(x) if x else np.zeros(0, kind)
-            for x, kind in ((seeds, np.uint64), (owners, np.int64), (places, np.int64)))
+        self.seeds = ngram_hashes(words, SEED)
+        at = np.arange(len(self.seeds))
+        self.owners = np.searchsorted(begin, at, "right") - 1
+        self.places = at - begin[self.owners]
+        inside = at + SEED <= begin[self.owners + 1]
+        self.seeds, self.owners, self.places = self.seeds[inside], self.owners[inside], self.places[inside]
         order = np.argsort(self.seeds, kind="stable")
         self.seeds, self.owners, self.places = self.seeds[order], self.owners[order], self.places[order]
         self.common = np.zeros(_COMMON, bool)  # most words of the corpus end at this small table
@@ -109,6 +78,8 @@ class Items:
             r, i, n = int(row[a]), int(item[a]), int(length[a])
             start = max(int(begin[r]), int((at[a:b] - place[a:b]).min()) - n // 2)
             end = min(int(begin[r + 1]), int((at[a:b] - place[a:b]).max()) + n + n // 2)
+            if np.isin(self.items[i], words[start:end]).sum() < SCORE * n:
+                continue  # no alignment has more matching words
             points, last = align(self.items[i], words[start:end])
             if points >= SCORE * n and points / n > best.get((r, i), (0,))[0]:
                 _, back = align(self.items[i][::-1], words[start:start + last][::-1])
@@ -134,12 +105,12 @@ def align(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _blocks(benchmark: DataFrame, docs: DataFrame) -> Iterator[Items]:
+def _blocks(benchmark: DataFrame) -> Iterator[Items]:
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK
     for i in range(blocks):
-        yield Items(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).toArrow(), docs)
+        yield Items(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).toArrow())
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -164,7 +135,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return find
 
     found = docs.sparkSession.createDataFrame([], schema)
-    for items in _blocks(benchmark, docs):
+    for items in _blocks(benchmark):
         found = found.unionByName(docs.select("doc_id", "text").mapInArrow(finder(items), schema))
     return found
 
@@ -181,7 +152,7 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFra
         return keep
 
     kept = docs
-    for items in _blocks(benchmark, docs):
+    for items in _blocks(benchmark):
         kept = kept.mapInArrow(keeper(items), docs.schema)
     return kept
 
