@@ -195,6 +195,16 @@ def test_edited_copies_of_a_frequent_passage_are_found(spark):
     assert got == {*range(0, 6000, 3), *range(10_000, 10_012)}
 
 
+def test_long_parts_of_long_items_are_found(spark):
+    items = {59: [f"a{i}" for i in range(59)], 500: [f"b{i}" for i in range(500)]}
+    rng = random.Random(13)
+    parts = [items[59][30:53], items[500][200:390], items[59][:12], items[500][:12]]
+    docs = spark.createDataFrame([(i, " ".join(prose(rng, 80) + part + prose(rng, 80))) for i, part in enumerate(parts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in items.items()], "item_id long, text string")
+    got = decontamination.benchmark_passages(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.end_word) for r in got} == {(0, 59, 80, 103), (1, 500, 80, 270)}
+
+
 def test_alignment_score():
     from numpy import array
 

@@ -27,6 +27,8 @@ from wagerlens.sources.tables import table_path
 SEED = 4
 #: Least score of a passage: matching words less others, as a share of the item's words.
 SCORE = 0.4
+#: A score in words that is enough however long the item is; texts that share set phrases alone stay well below it.
+LONG_PASSAGE = 20
 #: Characters of items that are looked up in one pass.
 BLOCK = 50_000_000
 
@@ -76,12 +78,13 @@ class Items:
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
             r, i, n = int(row[a]), int(item[a]), int(length[a])
+            least = min(SCORE * n, LONG_PASSAGE)
             start = max(int(begin[r]), int((at[a:b] - place[a:b]).min()) - n // 2)
             end = min(int(begin[r + 1]), int((at[a:b] - place[a:b]).max()) + n + n // 2)
-            if np.isin(self.items[i], words[start:end]).sum() < SCORE * n:
+            if np.isin(self.items[i], words[start:end]).sum() < least:
                 continue  # no alignment has more matching words
             points, last = align(self.items[i], words[start:end])
-            if points >= SCORE * n and points / n > best.get((r, i), (0,))[0]:
+            if points >= least and points / n > best.get((r, i), (0,))[0]:
                 _, back = align(self.items[i][::-1], words[start:start + last][::-1])
                 best[r, i] = points / n, start + last - back - int(begin[r]), start + last - int(begin[r])
         for (r, i), found in best.items():
