@@ -167,6 +167,19 @@ def test_certain_and_added_personal_data(spark):
     assert got[0].clean == "ré two: [card] [card] end" and got[1].clean is None
 
 
+def test_frequent_other_forms_of_personal_data_are_found(spark):
+    # All addresses and numbers are made up for this test.
+    plain = ["write to a.b{0}@mail.example.com now", "call +1 (555) 010-{0} today", "or +1 555-010-{0} at night", "card 4111111111111111 expired", "host 10.20.30.40 is down"]
+    other = ["write to a.b{0} (at) mail (dot) example (dot) com now", "call (555) 010-{0} today", "or 555-010-{0} at night"]
+    wrong = ["on 2024-01-15 12 of them", "from 1990-1995 on", "paid 12 345 678 in all", "order 10203{0}77 left", "token a5550109{0}b"]
+    rows = [(i, t.format(1000 + i)) for i, t in enumerate((plain + other * 2 + wrong) * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = personal_data.with_personal_data(docs, personal_data.learn_finder(docs)).withColumn("clean", personal_data.redacted())
+    assert {r.clean for r in got.where("size(personal_data) > 0").collect()} == {
+        "write to [email] now", "call [phone] today", "or [phone] at night", "card [card] expired", "host [ip] is down"}
+    assert got.where("size(personal_data) > 0").count() == 40 * (len(plain) + 2 * len(other))
+
+
 def test_edited_benchmark_passages_are_found(spark):
     rng = random.Random(11)
     item = [f"{w}{i % 7}" for i, w in enumerate(prose(rng, 30))]
