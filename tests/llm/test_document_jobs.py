@@ -244,6 +244,17 @@ def test_pipeline_keeps_columns_and_one_of_each_group(spark, texts, tmp_path):
         assert empty.count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    """Made-up texts; 5 and 6 are each used for two: a near copy of 1 and another text, and two near copies."""
+    rng = random.Random(14)
+    first, other, third = (prose(rng, 100) for _ in range(3))
+    near = lambda words: [*words[:-1], "changed"]
+    rows = [(1, first), (5, near(first)), (5, other), (6, third), (6, near(third)), (7, near(other))]
+    docs = spark.createDataFrame([(i, " ".join(words), "en", "s", 1) for i, words in rows], SCHEMA)
+    got = [(r.doc_id, r.text.split()[:99]) for r in shingle_join.one_of_each_group(docs).collect()]
+    assert sorted(got) == [(1, first[:99]), (5, other[:99]), (6, third[:99])]
+
+
 def test_near_duplicates_without_ids(spark):
     """Candidates are found by id; made-up rows without one take part all the same."""
     words = [f"word{i}" for i in range(100)]

@@ -53,6 +53,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Repeated rows are each reported. A row without a ``doc_id`` is reported with
     the group of a document with the same set, or NULL if there is none.
     """
+    return _grouped_sets(docs, words, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """:func:`near_duplicate_groups` with the keys of each row's set and of its group."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = materialize(docs.mapInArrow(_Sets(words), "doc_id long, n_shingles long, set_key long"), "shingle-sets")
     filled = sets.where("n_shingles > 0")
@@ -64,25 +69,43 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     named = keys.join(groups, "set_key", "left").select(
         "set_key", "first_id", F.coalesce("group_key", "set_key").alias("group_key"))
     names = named.groupBy("group_key").agg(F.min("first_id").alias("component_id"))
-    named = named.join(names, "group_key").select("set_key", "component_id")
-    return filled.join(named, "set_key", "left").select("doc_id", "n_shingles", "component_id").unionByName(
-        sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    named = named.join(names, "group_key").select("set_key", "group_key", "component_id")
+    return filled.join(named, "set_key", "left").unionByName(sets.where("n_shingles = 0").select(
+        "*", F.col("set_key").alias("group_key"), F.col("doc_id").alias("component_id")))
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the document with the smallest ``doc_id`` stays.
 
-    Rows without a ``doc_id`` stay. Of rows that repeat both ``doc_id`` and ``text`` one stays.
+    Rows without a ``doc_id`` stay. Where several texts have the same ``doc_id``, each is judged by
+    its own group, and of those in one group one stays.
     """
-    groups = materialize(near_duplicate_groups(docs, words, percent), "near-duplicate-groups")
+    groups = materialize(_grouped_sets(docs, words, percent), "near-duplicate-groups")
     others = materialize(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
     kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = materialize(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"),
+                           "repeated-ids")
     if repeated.isEmpty():
         return kept
-    repeats = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(
-        repeats.dropDuplicates(["doc_id", "text"]))
+    own = groups.where("doc_id = component_id").join(repeated, "doc_id", "left_semi").select(
+        "doc_id", "set_key", "group_key", "n_shingles").distinct()
+    repeats = docs.join(repeated, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"))
+    repeats = repeats.select("row", F.col("row.doc_id").alias("doc_id"), _text_key(words)("row.text").alias("set_key"))
+    single = repeats.join(own, ["doc_id", "set_key"]).groupBy(
+        "doc_id", "group_key", F.when(F.col("n_shingles") == 0, F.col("row.text")).alias("wordless")).agg(
+        F.min_by("row", F.struct("set_key", "row.text")).alias("row"))
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(single.select("row.*"))
+
+
+def _text_key(words: int):
+    """A function for text columns that gives the key of a text's shingle set."""
+
+    @F.arrow_udf("long")
+    def key(texts: pa.Array) -> pa.Array:
+        return pa.array([_set_key(s) for start, count in W.cuts(texts)
+                         for s in W.shingle_sets(texts.slice(start, count), words)], pa.int64())
+
+    return key
 
 
 def shingle_groups(spark: SparkSession, base_dir: str) -> DataFrame:
