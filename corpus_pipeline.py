@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wagerlens.llm.decontamination import without_benchmark_passages
-from wagerlens.llm.language import UNKNOWN, learn_profiles, with_language
+from wagerlens.llm.language import UNKNOWN, learn_profiles, least_score, with_language
 from wagerlens.llm.mixing import mixed_stream
 from wagerlens.llm.sharding import shuffled_shards
 from wagerlens.llm.shingle_join import one_of_each_group
@@ -23,8 +23,10 @@ SHARDS = 40
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents with a language, learned from the labelled ones; those without any letter go."""
-    return with_language(docs, learn_profiles(docs)).where(f"lang_pred != '{UNKNOWN}'").select(*docs.columns)
+    """Documents in one of the labelled ones' languages; those in another, of random letters or without any go."""
+    profiles = learn_profiles(docs)
+    known = f"lang_pred != '{UNKNOWN}' AND score >= {least_score(docs, profiles)!r}D"
+    return with_language(docs, profiles).where(known).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -152,6 +152,17 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.lang_pred for r in language.with_language(docs, {}).collect()} == {"und"}
 
 
+def test_texts_in_no_known_language_go(spark, sf001):
+    # Random letters and sentences made up for this test.
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    odd = ["sdkfjh sdkfjhsd fkjsdhf kjsdhfkjsd hfksdjhf", "Жили были дед и баба", "To jest tekst w jezyku polskim ktorego nikt tutaj nie rozumie"]
+    short = ["the cat", "Yes.", "Good morning"]
+    more = spark.createDataFrame([(-1 - i, t, None, None, 1) for i, t in enumerate(odd + short)], SCHEMA).select(*docs.columns)
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(more), sf001)
+    assert {r.text for r in kept.where("doc_id < 0").collect()} == set(short)
+    assert kept.where("doc_id >= 0").count() == docs.where(r"text RLIKE '\\p{L}'").count()
+
+
 def test_certain_and_added_personal_data(spark):
     # All addresses and numbers are made up for this test.
     plain = ["write to a.b@mail.example.com now", "host 10.20.30.40 is down", "card 4111111111111111 expired", "call +1 (555) 010-9999 today",

@@ -151,6 +151,15 @@ def with_language(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
         "score", F.when(letters, F.col("_guess.score")).otherwise(0.0)).drop("_guess")
 
 
+def least_score(labelled: DataFrame, profiles: dict[str, list[int]]) -> float:
+    """A score below which a text is in none of the languages: half the median of all rows of ``text, lang`` with a label.
+
+    Short texts in a known language score less than long ones, but stay well above it.
+    """
+    scored = with_language(labelled.where("lang IS NOT NULL").select("text"), profiles).where(f"lang_pred != '{UNKNOWN}'")
+    return (scored.agg(F.percentile_approx("score", 0.5)).first()[0] or 0.0) / 2
+
+
 def held_out(doc_id: str = "doc_id"):
     """Whether a document is kept from training: a quarter of all, by checksum of the id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
