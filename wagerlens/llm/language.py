@@ -23,6 +23,8 @@ from wagerlens.sources.tables import table_path
 PROFILE, UNKNOWN = 400, "und"
 #: Languages counted at once in a task.
 LANGUAGES_AT_ONCE = 50
+#: Bytes of text at once in a task; their n-grams take many times as much memory.
+BYTES_AT_ONCE = 1 << 19
 
 # A letter is a number from 1 to 58: a-z in either case, then the last five bits of other characters'
 # bytes, which fold upper and lower case of accented Latin letters. 0 ends a word; 255 is skipped.
@@ -65,7 +67,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(times[found], pa.int64())], ["lang", "gram", "times"])
         counts.clear()
 
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", BYTES_AT_ONCE):
         grams, begin = letter_grams(batch.column("text"))
         langs = batch.column("lang").to_pylist()
         for lang in dict.fromkeys(langs):
@@ -129,7 +131,7 @@ def language_guess(profiles: dict[str, list[int]], length: int = PROFILE):
     @F.arrow_udf("struct<lang: string, score: double>")
     def guess(texts: pa.Array) -> pa.Array:
         found = []
-        for start, count in cuts(texts):
+        for start, count in cuts(texts, BYTES_AT_ONCE):
             grams, begin = letter_grams(texts.slice(start, count))
             grams = number[grams]
             found += [guess_one(grams[a:b]) for a, b in zip(begin[:-1].tolist(), begin[1:].tolist(), strict=True)]
