@@ -9,7 +9,10 @@ before:
 2. *Semi-join.* Drop occurrences of phrases that are not frequent, as no longer
    phrase that holds one can be.
 3. *Merge-join.* Two occurrences at adjacent positions of a piece of text make
-   one of the next length, and the new relation is written in the same order.
+   one of the next length, in the same order.
+
+Only the relation of single words is written. The others are larger, and since a
+row holds whole pieces in order, a task can join its own part again.
 
 The semi-join looks phrases up in a bit field of bounded size. What slips
 through it costs time only, for every count is exact.
@@ -74,36 +77,44 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _rows(batch.column("lang"), own, at, words)
 
 
-class _Longer:
-    """Phrases one word longer, from those that are marked in a bit field."""
+class _LongerPhrases:
+    """How often each part of the relation holds phrases of a given length, ``lang, phrase, times``.
+
+    The relation of each shorter length is made anew from that of single words,
+    without what the bit field of its length does not mark.
+    """
 
-    def __init__(self, marked: Broadcast, bits: int, words: int):
-        self.marked, self.bits, self.words = marked, bits, words
+    def __init__(self, marked: list[Broadcast]):
+        self.marked = marked
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field = np.frombuffer(self.marked.value, np.uint8)
+        fields = [np.frombuffer(m.value, np.uint8) for m in self.marked]
         for batch in self._parts(batches):
-            at = batch.column("at")
-            begin = at.offsets.to_numpy().astype(np.int64)
-            begin -= begin[0]
-            at = at.flatten().to_numpy()
+            size = np.diff(batch.column("at").offsets.to_numpy())
+            lang = batch.column("lang").dictionary_encode()
+            row, at = np.repeat(np.arange(batch.num_rows), size), batch.column("at").flatten().to_numpy()
             phrases = batch.column("phrase").flatten().dictionary_encode()
             codes, texts = phrases.indices.to_numpy(), phrases.dictionary.cast(pa.binary())
-            place = np.fromiter(map(crc32, texts.to_pylist()), np.int64, len(texts)) % self.bits
-            kept = (field[place // 8] >> (place % 8).astype(np.uint8) & 1 == 1)[codes]
-            row = np.repeat(np.arange(len(begin) - 1), np.diff(begin))[kept]
-            at, codes = at[kept], codes[kept]
-            joined = np.flatnonzero((at[1:] == at[:-1] + 1) & (row[1:] == row[:-1]))
-            # Each different pair is put together once.
-            pairs, index = np.unique(codes[joined].astype(np.int64) * len(texts) + codes[joined + 1], return_inverse=True)
-            last = texts if self.words == 1 else pc.replace_substring_regex(phrases.dictionary, "^.* ", "").cast(pa.binary())
-            longer = pc.binary_join_element_wise(
-                texts.take(pa.array(pairs // max(1, len(texts)))), last.take(pa.array(pairs % max(1, len(texts)))), b" ")
-            yield _rows(batch.column("lang"), np.searchsorted(row[joined], np.arange(len(begin))), at[joined],
-                        longer.cast(pa.string()).take(pa.array(index)))
+            last = texts
+            for field in fields:
+                # Semi-join with the frequent phrases.
+                place = np.fromiter(map(crc32, texts.to_pylist()), np.int64, len(texts)) % (8 * len(field))
+                kept = (field[place // 8] >> (place % 8).astype(np.uint8) & 1 == 1)[codes]
+                row, at, codes = row[kept], at[kept], codes[kept]
+                # Merge-join with itself at the next position. Each different pair is put together once.
+                first = np.flatnonzero((at[1:] == at[:-1] + 1) & (row[1:] == row[:-1]))
+                pairs, index = np.unique(codes[first].astype(np.int64) * len(texts) + codes[first + 1], return_inverse=True)
+                ends = last.take(pa.array(pairs % max(1, len(texts))))
+                texts = pc.binary_join_element_wise(texts.take(pa.array(pairs // max(1, len(texts)))), ends, b" ")
+                row, at, codes, last = row[first], at[first], index, ends
+            found, times = np.unique(lang.indices.to_numpy()[row].astype(np.int64) * len(texts) + codes, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [lang.dictionary.take(pa.array(found // max(1, len(texts)))),
+                 texts.take(pa.array(found % max(1, len(texts)))).cast(pa.string()), pa.array(times, pa.int64())],
+                ["lang", "phrase", "times"])
 
     @staticmethod
-    def _parts(batches: Iterator[pa.RecordBatch], most: int = 500_000) -> Iterator[pa.RecordBatch]:
+    def _parts(batches: Iterator[pa.RecordBatch], most: int = 400_000) -> Iterator[pa.RecordBatch]:
         """The same rows in batches of about ``most`` occurrences, or of one longer row."""
         for batch in batches:
             begin, start = batch.column("at").offsets.to_numpy(), 0
@@ -113,32 +124,28 @@ class _Longer:
                 start = stop
 
 
-def _frequent(relation: DataFrame, least: int) -> DataFrame:
-    """``lang, phrase, times`` of the phrases that occur at least ``least`` times."""
-    found = relation.select("lang", F.explode("phrase").alias("phrase"))
-    return found.groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") >= least)
+def _marked(frequent: DataFrame) -> Broadcast:
+    """The bit field of frequent phrases."""
+    size = 8 * -(-min(MOST_BITS, 64 * frequent.count() + 64) // 8)
+    places = frequent.select(F.pmod(F.crc32(F.col("phrase").cast("binary")), F.lit(size)).alias("bit"))
+    return frequent.sparkSession.sparkContext.broadcast(bytes(bit_field(places, size)[:size // 8]))
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> tuple[DataFrame, DataFrame]:
     """Frequent phrases ``lang, phrase, times, words`` of up to ``longest`` words, and all words ``lang, n`` per language."""
-    spark = docs.sparkSession
     relation = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where("text IS NOT NULL")
-    relation = materialize(relation.mapInArrow(_words, RELATION), "occurrences-1")
+    relation = materialize(relation.mapInArrow(_words, RELATION), "occurrences")
     sizes = relation.groupBy("lang").agg(F.sum(F.size("at")).alias("n"))
-    found = []
+    found = relation.select("lang", F.explode("phrase").alias("phrase")).groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("times"))
+    counts, marked = None, []
     for words in range(1, longest + 1):
-        frequent = materialize(_frequent(relation, least), "frequent-phrases")
-        found.append(frequent.withColumn("words", F.lit(words)))
+        if words > 1:
+            found = relation.mapInArrow(_LongerPhrases(marked), "lang string, phrase string, times long").groupBy(
+                "lang", "phrase").agg(F.sum("times").alias("times"))
+        frequent = materialize(found.where(F.col("times") >= least).withColumn("words", F.lit(words)), "frequent-phrases")
+        counts = counts.unionByName(frequent) if counts else frequent
         if words < longest:
-            bits = min(MOST_BITS, 64 * frequent.count() + 64)
-            marked = spark.sparkContext.broadcast(bytes(bit_field(
-                frequent.select(F.pmod(F.crc32(F.col("phrase").cast("binary")), F.lit(bits)).alias("bit")), bits)))
-            relation = relation.mapInArrow(_Longer(marked, bits, words), RELATION)
-            if words + 1 < longest:
-                relation = materialize(relation, f"occurrences-{words + 1}")
-    counts = found[0]
-    for more in found[1:]:
-        counts = counts.unionByName(more)
+            marked = [*marked, _marked(frequent)]
     return counts, sizes
 
 
