@@ -29,8 +29,10 @@ SEED = 4
 SCORE = 0.4
 #: A score in words that is enough however long the item is; texts that share set phrases alone stay well below it.
 LONG_PASSAGE = 20
-#: Characters of items that are looked up in one pass.
-BLOCK = 50_000_000
+#: Of a shorter item all words must match, and of any other so many at least: set phrases are no passages.
+SHORT_ITEM = 8
+#: Characters of items that are looked up in one pass; a task needs about six bytes of memory for each.
+BLOCK = 10_000_000
 
 _COMMON = 1 << 20
 
@@ -78,7 +80,7 @@ class Items:
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
             r, i, n = int(row[a]), int(item[a]), int(length[a])
-            least = min(SCORE * n, LONG_PASSAGE)
+            least = min(max(SCORE * n, min(n, SHORT_ITEM)), LONG_PASSAGE)
             start = max(int(begin[r]), int((at[a:b] - place[a:b]).min()) - n // 2)
             end = min(int(begin[r + 1]), int((at[a:b] - place[a:b]).max()) + n + n // 2)
             if np.isin(self.items[i], words[start:end]).sum() < least:
