@@ -276,3 +276,22 @@ def test_near_duplicates_without_ids(spark):
     named = [*rows, (5, " ".join(words[:99]), None, None, None)]
     found = shingle_join.near_duplicate_groups(spark.createDataFrame(named, SCHEMA))
     assert {r.component_id for r in found.collect()} == {5}
+
+
+def test_set_phrases_are_no_passages_of_short_items(spark):
+    rows = [(1, "Nobody knows what is the capital gain on such a sale"), (2, "So: what is the capital of the smallest island state? Tell me."),
+            (3, "what is the capital of the largest island state")]
+    benchmark = spark.createDataFrame([(1, "What is the capital of the smallest island state?"), (2, "Tell me what is new")], "item_id long, text string")
+    got = decontamination.benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert [(r.doc_id, r.item_id) for r in got.collect()] == [(2, 1)]
+
+
+def test_stages_leave_columns_of_any_name_alone(spark, tmp_path):
+    names = ["score", "lang_pred", "_guess", "_words", "size", "row", "piece", "set_key", "component_id"]
+    rng = random.Random(6)
+    rows = [(i, " ".join(prose(rng, 60)), "en", "web", *(f"{n} {i}" for n in names)) for i in range(60)]
+    spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"`{n}` string" for n in names))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len(got) == 60 and all(r[n] == f"{n} {r.doc_id}" for r in got for n in names)

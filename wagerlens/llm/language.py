@@ -147,10 +147,10 @@ def with_language(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     A NULL text, or one without a letter of any script, is ``und`` with score 0.
     """
     guess = language_guess(profiles)(F.coalesce("text", F.lit("")))
-    found = docs.drop("lang_pred", "score").withColumn("_guess", guess)
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return found.withColumn("lang_pred", F.when(letters, F.col("_guess.lang")).otherwise(UNKNOWN)).withColumn(
-        "score", F.when(letters, F.col("_guess.score")).otherwise(0.0)).drop("_guess")
+    found = docs.drop("score").withColumn("lang_pred", guess)
+    return found.withColumn("score", F.when(letters, F.col("lang_pred.score")).otherwise(0.0)).withColumn(
+        "lang_pred", F.when(letters, F.col("lang_pred.lang")).otherwise(UNKNOWN))
 
 
 def least_score(labelled: DataFrame, profiles: dict[str, list[int]]) -> float:

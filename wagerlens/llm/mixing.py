@@ -72,8 +72,8 @@ def fair_mix(docs: DataFrame, size: str = "size", seed: int = 0) -> DataFrame:
 
 def mixed_stream(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` (``doc_id, text, source`` and others) that the mix takes, in its order; repeats included."""
-    mix = fair_mix(docs.withColumn("_words", word_count("text")), "_words", seed)
-    return mix.select("row", F.explode("finished").alias("at")).orderBy("at").select(*(f"row.{c}" for c in docs.columns))
+    mix = fair_mix(docs.select("doc_id", "source", word_count("text").alias("size"), F.struct(*docs.columns).alias("doc")), seed=seed)
+    return mix.select("row.doc", F.explode("finished").alias("at")).orderBy("at").select("doc.*")
 
 
 def _budget_end(queue: DataFrame, budget: int) -> float:
