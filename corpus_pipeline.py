@@ -11,6 +11,7 @@ import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagerlens.llm.decontamination import without_benchmark_passages
 from wagerlens.llm.language import UNKNOWN, learn_profiles, least_score, with_language
@@ -26,7 +27,7 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     """Documents in one of the labelled ones' languages; those in another, of random letters or without any go."""
     profiles = learn_profiles(docs)
     known = f"lang_pred != '{UNKNOWN}' AND score >= {least_score(docs, profiles)!r}D"
-    return with_language(docs, profiles).where(known).select(*docs.columns)
+    return with_language(docs.select("text", F.struct(*docs.columns).alias("doc")), profiles).where(known).select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
