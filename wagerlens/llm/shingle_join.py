@@ -40,6 +40,8 @@ RARE = 16
 SMALL_SET = 64
 #: Sets compared at once, and tokens of one group of the screen.
 BLOCK_SETS, BLOCK_TOKENS = 1024, 250_000
+#: Bytes of text whose shingles a task holds at once.
+PIECE = 1 << 20
 #: Size of the bit field that marks candidates, at most.
 MOST_BITS = 1 << 28
 
@@ -130,7 +132,7 @@ class _Sets:
         self.words = words
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.slices(batches, "text"):
+        for batch in W.slices(batches, "text", PIECE):
             sets = W.shingle_sets(batch.column("text"), self.words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -148,7 +150,7 @@ class _ScreenedTokens:
         self.words, self.percent, self.blocks = words, percent, blocks
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.slices(batches, "text"):
+        for batch in W.slices(batches, "text", PIECE):
             sets = [s for s in W.shingle_sets(batch.column("text"), self.words) if len(s)]
             if not sets:
                 continue
@@ -243,7 +245,7 @@ class _TokenLists:
         for batch in batches:
             place = batch.column("doc_id").fill_null(-1).to_numpy() % self.bits
             batch = batch.filter(pa.array(field[place // 8] >> (place % 8).astype(np.uint8) & 1 == 1))
-            for part in W.slices(iter([batch]), "text"):
+            for part in W.slices(iter([batch]), "text", PIECE):
                 sets = [s for s in W.shingle_sets(part.column("text"), self.words) if len(s)]
                 ends = np.cumsum([0] + [len(s) for s in sets])
                 flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
