@@ -11,7 +11,7 @@ import duckdb
 TABLES = (
     "wagers", "wager_replica", "leg_replica", "tax_legs", "accounts", "bet_type_codes", "status_codes",
     "rating_history", "affiliate_spans", "bonus_bets", "recommendations", "abuse_flags",
-    "account_profiles",
+    "account_profiles", "sports", "bet_methods", "subscriptions",
 )
 
 

@@ -55,7 +55,7 @@ def test_bonus_periods_meet_at_midnight(spark):
     assert got.Last_Month_Bonus_bet_Issued == 4
     assert got.This_Month_Bonus_bet_Issued == 8 + 16
     assert got.bonus_bet_issued_lifetime == 31
-    assert got.bonus_bet_used_lifetime == 0  # no remaining value is known
+    assert got.bonus_bet_used_lifetime is None  # no remaining value is known
 
 
 def test_offer_funnel_counts_crm_offers_with_an_id(spark):

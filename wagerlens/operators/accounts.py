@@ -289,3 +289,10 @@ def subscription_status(contacts: DataFrame, strict: bool = False) -> DataFrame:
     else:
         ok = ~(X.truthy(F.lower(email) != "active") | X.truthy(F.lower(sms) != "active"))
     return contacts.select("account_id", F.when(ok, "Active").otherwise("Unsubscribed").alias("sfmc_status"))
+
+
+def marketing_profile(contacts: DataFrame) -> DataFrame:
+    """Each account's marketing consent, the results of its bonus bets and its turnover adjusted for generosity."""
+    columns = [c for c in contacts.columns if c.startswith(("bb_", "adjusted_"))]
+    status = subscription_status(contacts)
+    return status.join(contacts.select("account_id", *columns), "account_id")

@@ -34,7 +34,7 @@ def bonus_total_aggs(clock: Clock) -> list:
         ).alias("bonus_bet_latest_issued_date"),
         F.to_date(F.min("CreatedEstimate")).alias("first_bb_issued_date"),
         F.coalesce(F.sum(value), X.money_zero()).alias("bonus_bet_issued_lifetime"),
-        F.coalesce(F.sum(value - F.col("RemainingValue")), X.money_zero()).alias("bonus_bet_used_lifetime"),
+        F.sum(value - F.col("RemainingValue")).cast("decimal(30,4)").alias("bonus_bet_used_lifetime"),
         period_sum(claimed.between(start_91, today)).alias("bonus_bet_issued_last_91_days"),
         period_sum((claimed >= last_month) & (claimed < month)).alias("Last_Month_Bonus_bet_Issued"),
         period_sum(claimed >= month).alias("This_Month_Bonus_bet_Issued"),

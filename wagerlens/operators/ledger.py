@@ -273,14 +273,16 @@ def account_brands(accounts: DataFrame, rules: BrandRules = R.DEFAULT_BRAND) ->
 
 def tax_ledger(legs: DataFrame, wagers: DataFrame, accounts: DataFrame, bet_types: DataFrame,
                rating_history: DataFrame, affiliate_spans: DataFrame, rules: R.Rules = R.DEFAULT_RULES,
-               hot_accounts: list[int] | None = None, salt_buckets: int = skew.DEFAULT_BUCKETS) -> DataFrame:
+               hot_accounts: list[int] | None = None, salt_buckets: int = skew.DEFAULT_BUCKETS,
+               sports: DataFrame | None = None, bet_methods: DataFrame | None = None) -> DataFrame:
     """The 73-column ledger.
 
+    ``sports`` and ``bet_methods`` label the codes; a code that they lack keeps its row without a label.
     ``hot_accounts`` lists accounts large enough to need spreading over
     several tasks; when None they are found with :func:`skew.hot_keys`.
     """
-    rows = ledger_union(bet_rows(legs, bet_types),
-                        transfer_rows(wagers, bet_types, rules.accounts.transfer_min_account))
+    rows = ledger_union(bet_rows(legs, bet_types, sports, bet_methods),
+                        transfer_rows(wagers, bet_types, rules.accounts.transfer_min_account, bet_methods))
     rows = rows.withColumn("_day", F.to_date("TransactionDate"))
     if hot_accounts is None:
         # Counted on the account column of the inputs alone: a narrow scan,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagerlens.operators.daily import daily_distinct_keys
+from wagerlens.sources.tables import materialize
 
 
 def compare_counts(source: DataFrame, target: DataFrame, key: str = "day", metric: str = "metric") -> DataFrame:
@@ -64,3 +65,44 @@ def reconcile_day(source: DataFrame, target: DataFrame, ts: str, key: str, on_da
         F.col("_s_rows").isNotNull().alias("in_other"),
     )
     return src.unionByName(tgt)
+
+
+def _digests(rows: DataFrame, key: str, span: int) -> DataFrame:
+    """``_key``, its range, and a checksum over all columns that tells NULLs apart."""
+    columns = [F.col(c) for c in rows.columns]
+    return rows.select(F.col(key).alias("_key"), F.floor(F.col(key) / span).alias("_range"),
+                       F.xxhash64(*columns, *(c.isNull() for c in columns)).alias("_digest"))
+
+
+def _differing(source: DataFrame, target: DataFrame, by: str) -> DataFrame:
+    """Values of ``by`` whose rows have other checksums or numbers on one side."""
+    sides = source.withColumn("_side", F.lit(1)).unionByName(target.withColumn("_side", F.lit(-1)))
+    # Sums of both halves of the checksum cancel out where the sides hold the same rows.
+    sums = sides.groupBy(by).agg(
+        F.sum("_side").alias("n"), F.sum(F.col("_side") * F.shiftright("_digest", 32)).alias("high"),
+        F.sum(F.col("_side") * F.col("_digest").bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"))
+    return sums.where("n != 0 OR high != 0 OR low != 0").select(by)
+
+
+def compare_values(source: DataFrame, target: DataFrame, key: str, span: int = 10_000) -> DataFrame:
+    """Keys on which two tables of the same columns disagree: ``key, source_rows, target_rows, changed_columns``.
+
+    Checksums are first compared for ranges of ``span`` keys, which shuffles one
+    row per range and task, then for the keys of ranges that differ. Only rows
+    of differing keys are compared by value. Where a key has different rows on
+    one side, its smallest row is compared.
+    """
+    s, t = _digests(source, key, span), _digests(target, key, span)
+    ranges = materialize(_differing(s, t, "_range"), "differing-ranges")
+    keys = materialize(_differing(s.join(ranges, "_range", "left_semi"), t.join(ranges, "_range", "left_semi"), "_key"), "differing-keys")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        rows = rows.join(keys, F.col(key) == F.col("_key"), "left_semi")
+        return rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias(f"{name}_rows"), F.min(F.struct(*source.columns)).alias(name))
+
+    both = side(source, "source").join(side(target, "target"), "_key", "full")
+    changed = F.array_compact(F.array(*(F.when(~F.col(f"source.{c}").eqNullSafe(F.col(f"target.{c}")), c) for c in source.columns)))
+    known = F.col("source").isNotNull() & F.col("target").isNotNull()
+    out = both.select(F.col("_key").alias(key), *(F.coalesce(f"{n}_rows", F.lit(0)).alias(f"{n}_rows") for n in ("source", "target")),
+                      F.when(known, changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+    return out.where("source_rows != target_rows OR size(changed_columns) > 0")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlens.functions import rules as R
+from wagerlens.functions import exprs as X
 from wagerlens.functions.clock import Clock, ntz
 from wagerlens.operators import accounts as A
 from wagerlens.operators import bonuses as B
@@ -252,7 +253,7 @@ def account_metrics(t: Tables, c: Clock, daily: DataFrame, rules: R.Rules = R.DE
     for df, key, prefix in [
         (rollup, "account_id", "r"), (recent, "account_id", "w"), (bonus, "AccountID", "b"),
         (abuse, "AccountID", "x"), (managed, "account_id", "m"), (profile, "AccountID", "p"),
-        (preferences, "AccountID", "c"),
+        (preferences, "AccountID", "c"), (A.marketing_profile(t.subscriptions), "account_id", "s"),
     ]:
         name = f"_{prefix}_account"
         right = df.select(F.col(key).alias(name), *[F.col(x) for x in df.columns if x != key])
@@ -265,6 +266,8 @@ def account_metrics(t: Tables, c: Clock, daily: DataFrame, rules: R.Rules = R.DE
         "live_unclaimed_bb_offer": F.coalesce(F.col("live_unclaimed_bb_offer"), F.lit(0)),
         "bb_abuser_flag": F.when(F.col("bb_abuse_level") == R.ABUSER_LEVEL, "true").otherwise("false"),
         "bb_abuse_level": F.coalesce(F.col("bb_abuse_level"), F.lit(0)),
+        "adjusted_lifetime_turnover": F.coalesce(F.col("adjusted_lifetime_turnover"), X.money_zero()),
+        "adjusted_freebet_percentage": F.coalesce(F.col("adjusted_freebet_percentage"), F.lit(0.0)),
         "managed_in_past": F.when(F.col("managed_count") > 0, "managed_in_past").otherwise("unmanaged_in_past"),
         "brand": L.brand(F.col("HeardAbout"), F.col("AccountID"), rules.brand),
         "first_deposit_offer": B.first_deposit_offer(F.col("first_bb_issued_date"), F.col("deposit_date_first"),
@@ -565,7 +568,7 @@ SELECT AccountID,
     AS bonus_bet_latest_issued_date,
   CAST(MIN(CreatedEstimate) AS DATE) AS first_bb_issued_date,
   CAST(COALESCE(SUM(BonusBetValue), 0) AS DECIMAL(29,4)) AS bonus_bet_issued_lifetime,
-  CAST(COALESCE(SUM(BonusBetValue - RemainingValue), 0) AS DECIMAL(30,4)) AS bonus_bet_used_lifetime,
+  CAST(SUM(BonusBetValue - RemainingValue) AS DECIMAL(30,4)) AS bonus_bet_used_lifetime,
   CAST(coalesce(SUM(BonusBetValue) FILTER (WHERE ClaimedAt BETWEEN TIMESTAMP '2024-04-01' AND TIMESTAMP '2024-07-01'), 0)
        AS DECIMAL(29,4)) AS bonus_bet_issued_last_91_days,
   CAST(coalesce(SUM(BonusBetValue) FILTER (WHERE ClaimedAt >= TIMESTAMP '2024-06-01' AND ClaimedAt < TIMESTAMP '2024-07-01'), 0)

@@ -17,10 +17,16 @@ from wagerlens.plans.common import Tables
 LOOKUP_ACCOUNT = 1000007
 
 
+def tax_ledger(t: Tables) -> DataFrame:
+    """The ledger over the tables of one folder."""
+    return L.tax_ledger(t.tax_legs, t.wagers, t.accounts, t.bet_type_codes, t.rating_history, t.affiliate_spans,
+                        sports=t.sports, bet_methods=t.bet_methods)
+
+
 def tax_ledger_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 73-column ledger of legs and kept transfers."""
     t = Tables(spark, base_dir)
-    return L.tax_ledger(t.tax_legs, t.wagers, t.accounts, t.bet_type_codes, t.rating_history, t.affiliate_spans)
+    return tax_ledger(t)
 
 
 def ledger_leg_measures_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,7 +226,7 @@ WITH legs AS (
     l.AccountID, l.UserID, l.EventID,
     CASE WHEN l.ToteDerived = 1 THEN 'Parimutuel' ELSE 'Fixed-Odds' END AS ProductType,
     CASE WHEN l.SportID IN (1, 37, 39) THEN 'Racing' WHEN l.SportID = 0 THEN 'Others' ELSE 'Sports' END AS SportType,
-    l.SportID, CAST(NULL AS VARCHAR) AS Sport, l.RaceDate AS EventDate, l.Meeting AS EventVenue,
+    l.SportID, (SELECT s.Sport FROM sports s WHERE s.SportID = l.SportID) AS Sport, l.RaceDate AS EventDate, l.Meeting AS EventVenue,
     CASE l.RaceType WHEN 'G' THEN 'Greyhounds' WHEN 'H' THEN 'Harness' WHEN 'T' THEN 'Thoroughbreds' END AS RaceType,
     l.RaceNum, l.RaceState AS EventState, l.OptionID, l.TeamA, l.TeamB, l.Description,
     CAST(NULL AS VARCHAR) AS WalletEventDescription, l.Outcome, l.BetTypeID, b.BetType,
@@ -235,7 +241,7 @@ WITH legs AS (
     CAST(row_number() OVER (PARTITION BY l.TransactionID ORDER BY l.MultiLegID ASC NULLS FIRST, l.WTLS_ID) AS INTEGER)
       AS MultiLegNo,
     l.MultiLegID, l.BetAmount, l.TotalAmount, l.Dividend, l.BetReturn, l.BetMethodID,
-    CAST(NULL AS VARCHAR) AS BetMethod, l.Referrer, l.MatchCompID, l.ParentDescription, l.ParentEvent,
+    (SELECT m.BetMethod FROM bet_methods m WHERE m.BetMethodID = l.BetMethodID) AS BetMethod, l.Referrer, l.MatchCompID, l.ParentDescription, l.ParentEvent,
     l.MarketTypeID, l.Country, l.Premium, l.LicenseID,
     CAST(CASE WHEN l.FreeBetBalance <> 0 THEN 0 ELSE l.TotalAmount END AS DECIMAL(19,4)) AS Turnover,
     CAST(l.TotalAmount - l.BetReturn AS DECIMAL(20,4)) AS Revenue,
@@ -269,7 +275,7 @@ WITH legs AS (
       ELSE w.EventDescription END,
     w.Outcome, w.BetTypeID, b.BetType, w.Special, 0, 0, CAST(0 AS DECIMAL(19,4)), 0, 0, 0, 0, 0.0, 0,
     CAST(NULL AS BIGINT), CAST(0 AS DECIMAL(19,4)), CAST(0 AS DECIMAL(19,4)), CAST(0 AS DECIMAL(19,4)),
-    CAST(0 AS DECIMAL(19,4)), w.BetMethodID, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT),
+    CAST(0 AS DECIMAL(19,4)), w.BetMethodID, (SELECT m.BetMethod FROM bet_methods m WHERE m.BetMethodID = w.BetMethodID), CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT),
     CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT), CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER),
     w.LicenseID, CAST(0 AS DECIMAL(19,4)), CAST(0 AS DECIMAL(20,4)), CAST(0 AS DECIMAL(20,4)),
     CAST(NULL AS TIMESTAMP), CAST(NULL AS DECIMAL(19,4)), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR),

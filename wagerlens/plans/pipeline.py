@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from wagerlens.functions.clock import Clock
 from wagerlens.operators import feed as FD
 from wagerlens.operators import graph as G
-from wagerlens.operators import ledger as L
 from wagerlens.plans.account_jobs import account_metrics
 from wagerlens.plans.common import Tables, clock
 from wagerlens.plans.daily_jobs import DAILY_SUMMARY_SQL, daily_summary
-from wagerlens.plans.ledger_jobs import TAX_LEDGER_SQL
+from wagerlens.plans.ledger_jobs import TAX_LEDGER_SQL, tax_ledger
 from wagerlens.plans.review_jobs import GRAPH_EDGES_SQL, RECOMMENDATION_FEED_SQL, SHARED_IP_GRAPH_SQL
 from wagerlens.sources.tables import job_dir, rebuild_table
 
@@ -43,8 +42,7 @@ def rebuild_derived_tables(spark: SparkSession, base_dir: str, lake: str, c: Clo
             return rebuild_table(_by_month(df, month_of), path, [MONTH]).drop(MONTH)
         return rebuild_table(df, path)
 
-    store("tax_ledger", L.tax_ledger(t.tax_legs, t.wagers, t.accounts, t.bet_type_codes,
-                                     t.rating_history, t.affiliate_spans), "TransactionDate")
+    store("tax_ledger", tax_ledger(t), "TransactionDate")
     summary = store("daily_summary", daily_summary(t.wagers, t.tax_legs, c.now_local), "transaction_date")
     store("account_metrics", account_metrics(t, c, summary))
     nodes, edges = G.shared_ip_graph(t.tax_legs)

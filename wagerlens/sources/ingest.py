@@ -212,10 +212,7 @@ def upsert(spark: SparkSession, target: str, source_rows: DataFrame, spec: FactS
     run = uuid.uuid4().hex
 
     # Stage the incoming rows once: they are read several times below.
-    staged_rows = posixpath.join(target + "_staging", f"{run}-rows")
-    versions = key_versions(source_rows, key, keep_last_by)
-    versions.write.parquet(staged_rows)
-    versions = spark.read.schema(versions.schema).parquet(staged_rows)
+    versions = materialize(key_versions(source_rows, key, keep_last_by), "merge-rows")
     accepted, rejected = split_versions(versions, key, keep_last_by is not None)
     accepted = with_partition(accepted, spec)
     schema = accepted.schema
