@@ -11,12 +11,22 @@ from __future__ import annotations
 import argparse
 import sys
 
-from wagerlens.plans import account_jobs, daily_jobs, ingest_jobs, ledger_jobs, model_jobs, pipeline, review_jobs
+from wagerlens.plans import (
+    account_jobs,
+    daily_jobs,
+    ingest_jobs,
+    ledger_jobs,
+    model_jobs,
+    pipeline,
+    review_jobs,
+    study_jobs,
+    upkeep_jobs,
+)
 from wagerlens.plans.common import NOW_SETTING
 from wagerlens.session import build_session
 from wagerlens.sources.tables import JOBS_SETTING
 
-MODULES = (daily_jobs, ledger_jobs, account_jobs, review_jobs, ingest_jobs, model_jobs, pipeline)
+MODULES = (daily_jobs, ledger_jobs, account_jobs, review_jobs, ingest_jobs, model_jobs, study_jobs, upkeep_jobs, pipeline)
 
 
 def jobs() -> dict:

@@ -26,7 +26,8 @@ from wagerlens.sources.tables import job_dir, rebuild_table
 MONTH = "month"
 
 
-def _by_month(df: DataFrame, date_col: str) -> DataFrame:
+def by_month(df: DataFrame, date_col: str) -> DataFrame:
+    """``df`` with the month of ``date_col``, by which stored tables are partitioned."""
     return df.withColumn(MONTH, F.date_format(F.col(date_col), "yyyy-MM"))
 
 
@@ -39,7 +40,7 @@ def rebuild_derived_tables(spark: SparkSession, base_dir: str, lake: str, c: Clo
         path = posixpath.join(lake, name)
         paths[name] = path
         if month_of:
-            return rebuild_table(_by_month(df, month_of), path, [MONTH]).drop(MONTH)
+            return rebuild_table(by_month(df, month_of), path, [MONTH]).drop(MONTH)
         return rebuild_table(df, path)
 
     store("tax_ledger", tax_ledger(t), "TransactionDate")
@@ -69,7 +70,7 @@ def daily_summary_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     summary = daily_summary(t.wagers, t.tax_legs, clock(spark).now_local)
     path = posixpath.join(job_dir(spark, "daily-summary"), "daily_summary")
-    return rebuild_table(_by_month(summary, "transaction_date"), path, [MONTH]).drop(MONTH)
+    return rebuild_table(by_month(summary, "transaction_date"), path, [MONTH]).drop(MONTH)
 
 
 def publish_recommendation_feed(spark: SparkSession, base_dir: str, lake: str, c: Clock) -> DataFrame:
