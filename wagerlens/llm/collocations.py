@@ -1,7 +1,7 @@
 """Word collocations by set-oriented mining over relations of occurrences.
 
 The relation of length k says which phrase of k words begins at which position:
-a row per document with its positions in order. Each length comes from the one
+a row per stretch of text with its positions in order. Each length comes from the one
 before:
 
 1. *Count.* Group the relation by language and phrase; those that occur often
@@ -39,6 +39,8 @@ from wagerlens.sources.tables import materialize, table_path
 UNKNOWN = "und"
 #: Size of the bit field that marks frequent phrases, at most.
 MOST_BITS = 1 << 27
+#: Words in a row of the relation, about, so that ten thousand rows are a small batch.
+ROW_WORDS = 50
 RELATION = "lang string, at array<int>, phrase array<string>"
 
 _is_break = np.zeros(256, bool)
@@ -73,8 +75,13 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.searchsorted(starts, begin)
         breaks = np.concatenate(([0], np.cumsum(_is_break[data])))
         at = np.arange(len(starts)) + breaks[starts]
-        at -= np.repeat(np.concatenate((at, [0]))[own[:-1]], np.diff(own))
-        yield _rows(batch.column("lang"), own, at, words)
+        # A row ends with its text, or at the first end of a piece after about ROW_WORDS words.
+        pieces = np.flatnonzero(np.diff(at) > 1) + 1
+        rows = np.unique(np.concatenate((own, pieces[np.unique(pieces // ROW_WORDS, return_index=True)[1]])))
+        if len(rows) > 1:
+            text = np.searchsorted(own, rows[:-1], "right") - 1
+            at -= np.repeat(at[rows[:-1]], np.diff(rows))
+            yield _rows(batch.column("lang").take(pa.array(text)), rows, at, words)
 
 
 class _LongerPhrases:
@@ -114,7 +121,7 @@ class _LongerPhrases:
                 ["lang", "phrase", "times"])
 
     @staticmethod
-    def _parts(batches: Iterator[pa.RecordBatch], most: int = 400_000) -> Iterator[pa.RecordBatch]:
+    def _parts(batches: Iterator[pa.RecordBatch], most: int = 200_000) -> Iterator[pa.RecordBatch]:
         """The same rows in batches of about ``most`` occurrences, or of one longer row."""
         for batch in batches:
             begin, start = batch.column("at").offsets.to_numpy(), 0
