@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
 from tests.oracle import assert_same
+from wagerlens.operators import graph as G
 from wagerlens.operators import history as H
 from wagerlens.operators import risk as K
 from wagerlens.plans import study_jobs as S
@@ -24,7 +26,7 @@ def test_same_as_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("job", [job for job, _ in STUDIES])
+@pytest.mark.parametrize("job", [job for job, _ in STUDIES] + [S.exclusion_evasion_links_job])
 def test_odd_rows(spark, odd, job):
     assert job(spark, odd).count() > 0
 
@@ -51,3 +53,43 @@ def test_risk_of_a_cluster(spark):
     bonuses = spark.createDataFrame([(2001, 5), (2001, 7), (2004, 1), (999, 100)], "AccountID long, BonusBetValue int")
     got = K.linked_account_risk(clusters, accounts, statuses, abuse, legs, bonuses).collect()
     assert [tuple(r) for r in got] == [("a", 3, 4, 1, 2, 1, 13)]
+
+
+def chain(weights: dict, goals: set, user: str) -> tuple[int, int] | None:
+    """Strength and hops of the best chain from ``user``, by a search through all edges of each weight or more."""
+    for least in sorted(set(weights.values()), reverse=True):
+        seen, now, hops = {("user", user)}, {("user", user)}, 0
+        while now:
+            hops += 1
+            heavy = [(("user", u), ("ip", i)) for (u, i), w in weights.items() if w >= least]
+            now = {b for x, y in heavy for a, b in ((x, y), (y, x)) if a in now} - seen
+            seen |= now
+            if any(("user", g) in now for g in goals):
+                return least, hops
+    return None
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_strongest_chains(spark, seed):
+    rng = random.Random(seed)
+    # Users and addresses share names; some edges are parallel, some have no user.
+    edges = [(f"n{rng.randrange(25)}", f"n{rng.randrange(25)}", rng.randrange(1, 6)) for _ in range(45)] + [(None, "n1", 9), (None, "n2", 9)]
+    weights: dict = {}
+    for u, i, w in edges:
+        if u:
+            weights[u, i] = weights.get((u, i), 0) + w
+    goals = {"n3", "n4", "absent"}
+    got = {r.user: r for r in G.strongest_chains(spark.createDataFrame(edges, "source string, target string, weight long"),
+                                                 spark.createDataFrame([(g,) for g in [*goals, None]], "id string")).collect()}
+    expected = {u: chain(weights, goals, u) for u in {u for u, _ in weights} - goals}
+    assert {u: (r.strength, r.hops) for u, r in got.items()} == {u: c for u, c in expected.items() if c}
+    for user, r in got.items():
+        steps = [(a, b) if k % 2 == 0 else (b, a) for k, (a, b) in enumerate(zip(r.path, r.path[1:]))]
+        assert r.path[0] == user and r.path[-1] in goals and len(steps) == r.hops
+        assert min(weights[s] for s in steps) == r.strength
+
+
+def test_no_chain_without_excluded_users(spark):
+    edges = spark.createDataFrame([("a", "1", 2), ("b", "1", 3)], "source string, target string, weight long")
+    assert G.strongest_chains(edges, spark.createDataFrame([], "id string")).count() == 0
+    assert G.strongest_chains(edges.limit(0), spark.createDataFrame([("a",)], "id string")).count() == 0

@@ -168,3 +168,36 @@ def connected_users(edges: DataFrame) -> DataFrame:
     labels = materialize(labels, "component-labels")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("user", "component", "size")
+
+
+def strongest_chains(edges: DataFrame, goals: DataFrame) -> DataFrame:
+    """Per user, the strongest chain of users and addresses to one of the ``goals`` (one column of user ids).
+
+    A chain is as strong as its lightest edge; parallel edges add up. The result has ``user, strength,
+    hops, path`` for every user who is no goal and has a chain; ``path`` runs from the user to the goal
+    and has the fewest edges among the chains of that strength.
+
+    The search starts at the goals and goes one address further in each round. A user who gains a
+    stronger chain passes it on, with its path, in the next round, so each round only handles users whose
+    chain has just changed, and the first chain of the final strength is a shortest one.
+    """
+    links = materialize(edges.where(F.col("source").isNotNull()).groupBy(F.col("source").alias("user"), F.col("target").alias("ip"))
+                        .agg(F.sum("weight").alias("weight")), "chain-links")
+    unlimited = F.lit((1 << 63) - 1)
+    frontier = links.join(goals.toDF("user"), "user", "left_semi").select("user").distinct()
+    frontier = materialize(frontier.select("user", unlimited.alias("strength"), F.array("user").alias("path")), "chain-ends")
+    reached = frontier
+    while not frontier.isEmpty():
+        # Only the winners' paths are fetched; the edges carry a number and a name.
+        at_ip = frontier.select("user", "strength").join(links, "user").groupBy("ip").agg(
+            F.max(F.struct(F.least("strength", "weight").alias("strength"), F.col("user").alias("next"))).alias("m"))
+        offers = at_ip.join(links, "ip").groupBy("user").agg(
+            F.max(F.struct(F.least("m.strength", "weight").alias("strength"), "ip", "m.next")).alias("o")).select("user", "o.*")
+        known = reached.select("user", F.col("strength").alias("known"))
+        better = offers.join(known, "user", "left").where("known IS NULL OR strength > known")
+        rest = frontier.select(F.col("user").alias("next"), F.col("path").alias("rest"))
+        frontier = materialize(better.join(rest, "next").select(
+            "user", "strength", F.concat(F.array("user", "ip"), "rest").alias("path")), "chain-ends")
+        reached = materialize(reached.join(frontier, "user", "left_anti").unionByName(frontier), "chains")
+    return reached.where(F.col("strength") < unlimited).select(
+        "user", "strength", (F.size("path") - 1).alias("hops"), "path")

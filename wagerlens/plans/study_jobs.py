@@ -34,6 +34,16 @@ def linked_account_risk_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                  B.abuse_level(t.abuse_flags), t.tax_legs, t.bonus_bets)
 
 
+def exclusion_evasion_links_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer linked to someone excluded from betting, the strongest chain of users and addresses to them."""
+    t = Tables(spark, base_dir)
+    statuses = A.rg_status(t.accounts, t.status_codes, clock(spark)).where(F.col("rg_current_status").isin(*K.EXCLUDED))
+    excluded = A.metric_accounts(t.accounts).join(statuses.select("AccountID"), "AccountID", "left_semi").select("UserID").distinct()
+    _, edges = G.shared_ip_graph(t.tax_legs)
+    return G.strongest_chains(edges, excluded).select(
+        "user", F.element_at("path", -1).alias("excluded_user"), "strength", "hops", "path")
+
+
 def acquisition_cohorts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts by opening month and acquisition category: activity and money by months since opening."""
     t = Tables(spark, base_dir)
