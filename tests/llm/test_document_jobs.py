@@ -121,21 +121,42 @@ def test_mix_follows_targets(spark):
 def test_url_rules_and_cascade(spark):
     urls = ["https://Sub.Example.ORG/es/1?x", "http://example.org/en/17", "http://example.org/en/2", "http://a.com/fr/#x",
             "http://a.com/de/", "http://notexample.org", "no url", None, "ftp://spam.net?x=://b/", "http://good.net/p"]
-    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, url_filter.unwanted_hosts(pages)).collect()}
+    # Columns named like the filter's own stay as they are.
+    rows = [(i, u, "k", i, "r") for i, u in enumerate(urls)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, key string, part long, row string")
+    judged = url_filter.judge_urls(pages, spark.createDataFrame([("spam.net",), ("spam.net",), ("unseen.net",), (None,)], "h string"))
+    assert all((r.key, r.part, r.row) == ("k", r.page_id, "r") for r in judged.collect())
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judged.collect()}
     assert got == {
         0: ("sub.example.org", "/es/1", "example.org/es/", "block"), 1: ("example.org", "/en/17", "example.org/en/1", "block"),
         2: ("example.org", "/en/2", "org/", "allow"), 3: ("a.com", "/fr/", "com/fr/", "allow"), 4: ("a.com", "/de/", "com/de/", "block"),
         5: ("notexample.org", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow"),
         8: ("spam.net", "", None, "block"), 9: ("good.net", "/p", None, "allow")}
+    assert url_filter.judge_urls(pages.limit(0), pages.select("url")).count() == 0
 
 
-def test_cascade_is_exact_over_its_universe(spark):
-    keys = spark.range(20_000).selectExpr("concat('host', id) AS key", "id % 7 = 0 AS listed")
-    filters = url_filter.build_cascade(keys.where("listed").select("key"), keys.select("key"))
-    assert len(filters) > 1
-    assert keys.where(url_filter.is_listed("key", filters) != keys["listed"]).count() == 0
-    assert url_filter.build_cascade(keys.limit(0).select("key"), keys.select("key")) == []
+@pytest.mark.parametrize("one_in, part_keys", [(7, 2048), (7, 50), (5000, 50), (1, 2048)])
+def test_cascade_is_exact_over_its_universe(spark, monkeypatch, one_in, part_keys):
+    monkeypatch.setattr(url_filter, "PART_KEYS", part_keys)
+    keys = spark.range(20_000).selectExpr("concat('host', id) AS key", f"id % {one_in} = 0 AS listed")
+    cascade = url_filter.build_cascade(keys.where("listed").select("key"), keys.select("key"))
+    marked = cascade.mark(keys.unionByName(keys.limit(5)), "key", "found")
+    assert marked.count() == 20_005 and marked.where("found != listed OR found IS NULL").count() == 0
+    assert part_keys > 50 or cascade.parts > 10
+
+
+def test_nothing_is_listed_by_an_empty_list(spark):
+    keys = spark.createDataFrame([("a",), (None,)], "key string")
+    assert [r.found for r in url_filter.build_cascade(keys.limit(0), keys).mark(keys, "key", "found").collect()] == [False, False]
+
+
+def test_thin_hosts(spark):
+    # Pages made up for this test: links, scripts and styles are no text to read.
+    full = "<html><p>" + "word " * 300 + "</p>"
+    thin = "<script>" + "x" * 2000 + "</script><A href='x'>" + "link " * 400 + "</a><article>short</article>"
+    rows = [("http://full.net/1", full), ("http://Thin.net/1", thin), ("http://thin.net/2", None), ("http://thin.net/3", full),
+            *[("http://mixed.net/", full)] * 4, ("http://mixed.net/", ""), ("no url", ""), (None, "<" * 100_000)]
+    assert [r.host for r in url_filter.thin_hosts(spark.createDataFrame(rows, "url string, html string")).collect()] == ["thin.net"]
 
 
 def test_languages_of_documents_kept_from_training(spark, sf001):
