@@ -1,18 +1,19 @@
 """Word collocations by set-oriented mining over relations of occurrences.
 
-The relation of length k says which phrase of k words begins at which position:
-a row per stretch of text with its positions in order. Each length comes from the one
-before:
+The relation of length k says which phrase of k words begins at which position,
+in the order of the text. Each length comes from the one before:
 
-1. *Count.* Group the relation by language and phrase; those that occur often
-   enough are frequent.
+1. *Count.* Group the relation by phrase; those that occur often enough are
+   frequent.
 2. *Semi-join.* Drop occurrences of phrases that are not frequent, as no longer
    phrase that holds one can be.
 3. *Merge-join.* Two occurrences at adjacent positions of a piece of text make
    one of the next length, in the same order.
 
-Only the relation of single words is written. The others are larger, and since a
-row holds whole pieces in order, a task can join its own part again.
+Only the relation of single words is written, with a 64-bit key for each word of
+each language. The others are larger, and as a row holds neighbouring words in
+order, a task can join its own part again. Keys become words once more when the
+frequent phrases are known.
 
 The semi-join looks phrases up in a bit field of bounded size. What slips
 through it costs time only, for every count is exact.
@@ -21,71 +22,113 @@ through it costs time only, for every count is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
+from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
 from wagerlens.llm.bits import bit_field
-from wagerlens.llm.words import slices, text_bytes
+from wagerlens.llm.words import mixed, ngram_hashes, slices, text_bytes, word_hashes
 from wagerlens.sources.tables import materialize, table_path
 
 #: Stands for a NULL language.
 UNKNOWN = "und"
 #: Size of the bit field that marks frequent phrases, at most.
 MOST_BITS = 1 << 27
-#: Words in a row of the relation, about, so that ten thousand rows are a small batch.
-ROW_WORDS = 50
-RELATION = "lang string, at array<int>, phrase array<string>"
+#: Positions in a row of the relation.
+ROW_WORDS = 126
+#: Parts in which the candidates of a language are ranked before the best of each meet.
+RANK_PARTS = 64
 
 _is_break = np.zeros(256, bool)
 _is_break[list(b".,;:!?\n\v\f\r")] = True
 _is_gap = _is_break.copy()
 _is_gap[list(b" \t")] = True
+#: Bytes with a space for all that separates words.
+_spaced = np.where(_is_gap, ord(" "), np.arange(256)).astype(np.uint8)
+
+
+class _Words:
+    """The words of a batch of texts in order, each with the key of its language and letters."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        data, begin = text_bytes(batch.column("text"))
+        offsets = pa.py_buffer(begin.astype(np.int32))
+        spaced = pa.Array.from_buffers(pa.string(), batch.num_rows, [None, offsets, pa.py_buffer(_spaced[data])])
+        hashes, own = word_hashes(spaced)
+        self.lang = batch.column("lang").dictionary_encode()
+        seeds = np.array([int.from_bytes(blake2b(x.encode(), digest_size=8).digest()) for x in self.lang.dictionary.to_pylist()], np.uint64)
+        self.langs = np.repeat(self.lang.indices.to_numpy(), np.diff(own))
+        self.keys = mixed(hashes ^ seeds[self.langs]).view(np.int64)
+        self.data, self.begin, self.own = data, begin, own
+
+    def _bounds(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word begins and ends. A text's last word ends there, even if the next text begins with one."""
+        gap = np.ones(len(self.data) + 2, bool)
+        gap[1:-1] = _is_gap[self.data]
+        first = np.zeros(len(self.data) + 1, bool)
+        first[self.begin] = True
+        return (np.flatnonzero(~gap[1:-1] & (gap[:-2] | first[:-1])),
+                np.flatnonzero(~gap[1:-1] & (gap[2:] | first[1:])) + 1)
+
+    def stream(self) -> np.ndarray:
+        """All keys in order, with a 0 wherever a piece of text ends."""
+        starts, _ = self._bounds()
+        piece = np.cumsum(_is_break[self.data])[starts]
+        ends = np.zeros(len(starts), bool)
+        ends[1:] = piece[1:] != piece[:-1]
+        inner = self.own[(self.own > 0) & (self.own < len(starts))]
+        ends[inner] = True
+        return np.insert(self.keys, np.flatnonzero(ends), 0)
+
+    def vocabulary(self) -> pa.RecordBatch:
+        """``key, lang, phrase, times`` of each different word."""
+        starts, ends = self._bounds()
+        keys, first, times = np.unique(self.keys, return_index=True, return_counts=True)
+        lengths = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
+        letters = pa.py_buffer(self.data[~_is_gap[self.data]])
+        words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(lengths), letters])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys), self.lang.dictionary.take(pa.array(self.langs[first])),
+             pc.ascii_lower(words.take(pa.array(first))), pa.array(times, pa.int64())], ["key", "lang", "phrase", "times"])
+
+
+def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        yield _Words(batch).vocabulary()
+
 
+class _Occurrences:
+    """The relation of single words.
 
-def _rows(lang: pa.Array, begin: np.ndarray, at: np.ndarray, phrases: pa.Array) -> pa.RecordBatch:
-    """A batch of the relation; ``begin`` says where each row's occurrences begin."""
-    offsets = pa.array(begin, pa.int32())
-    return pa.RecordBatch.from_arrays(
-        [lang, pa.ListArray.from_arrays(offsets, pa.array(at, pa.int32())), pa.ListArray.from_arrays(offsets, phrases)],
-        ["lang", "at", "phrase"])
+    A row holds the keys at ``ROW_WORDS`` positions in order and those that the longest phrases
+    beginning there reach, so that rows can end anywhere and are all equally long.
+    """
 
+    def __init__(self, longest: int):
+        self.longest = longest
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The relation of single words. Between two pieces of a text, a position stays free."""
-    for batch in slices(batches, "text"):
-        data, begin = text_bytes(pc.ascii_lower(batch.column("text").cast(pa.string())))
-        gap = np.ones(len(data) + 2, bool)
-        gap[1:-1] = _is_gap[data]
-        # A text's last word ends there, even if the next text begins with one.
-        first = np.zeros(len(data) + 1, bool)
-        first[begin] = True
-        starts = np.flatnonzero(~gap[1:-1] & (gap[:-2] | first[:-1]))
-        ends = np.flatnonzero(~gap[1:-1] & (gap[2:] | first[1:])) + 1
-        letters = data[~gap[1:-1]]
-        lengths = np.concatenate(([0], np.cumsum(ends - starts)))
-        words = pa.Array.from_buffers(pa.string(), len(starts), [
-            None, pa.py_buffer(lengths.astype(np.int32)), pa.py_buffer(letters.tobytes())])
-        own = np.searchsorted(starts, begin)
-        breaks = np.concatenate(([0], np.cumsum(_is_break[data])))
-        at = np.arange(len(starts)) + breaks[starts]
-        # A row ends with its text, or at the first end of a piece after about ROW_WORDS words.
-        pieces = np.flatnonzero(np.diff(at) > 1) + 1
-        rows = np.unique(np.concatenate((own, pieces[np.unique(pieces // ROW_WORDS, return_index=True)[1]])))
-        if len(rows) > 1:
-            text = np.searchsorted(own, rows[:-1], "right") - 1
-            at -= np.repeat(at[rows[:-1]], np.diff(rows))
-            yield _rows(batch.column("lang").take(pa.array(text)), rows, at, words)
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            stream = _Words(batch).stream()
+            rows = -(-len(stream) // ROW_WORDS)
+            if rows:
+                padded = np.zeros(rows * ROW_WORDS + self.longest - 1, np.int64)
+                padded[:len(stream)] = stream
+                width = ROW_WORDS + self.longest - 1
+                keys = np.lib.stride_tricks.sliding_window_view(padded, width)[::ROW_WORDS].ravel()
+                offsets = pa.array(np.arange(rows + 1) * width, pa.int32())
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(keys))], ["keys"])
 
 
 class _LongerPhrases:
-    """How often each part of the relation holds phrases of a given length, ``lang, phrase, times``.
+    """How often each part of the relation holds phrases one word longer than those marked, ``w0, w1, ..., times``.
 
     The relation of each shorter length is made anew from that of single words,
     without what the bit field of its length does not mark.
@@ -96,64 +139,59 @@ class _LongerPhrases:
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = [np.frombuffer(m.value, np.uint8) for m in self.marked]
-        for batch in self._parts(batches):
-            size = np.diff(batch.column("at").offsets.to_numpy())
-            lang = batch.column("lang").dictionary_encode()
-            row, at = np.repeat(np.arange(batch.num_rows), size), batch.column("at").flatten().to_numpy()
-            phrases = batch.column("phrase").flatten().dictionary_encode()
-            codes, texts = phrases.indices.to_numpy(), phrases.dictionary.cast(pa.binary())
-            last = texts
-            for field in fields:
+        words = len(fields) + 1
+        for batch in batches:
+            keys = batch.column("keys").flatten().to_numpy()
+            width = len(keys) // max(1, batch.num_rows)
+            begins = keys != 0
+            for size, field in enumerate(fields, 1):
                 # Semi-join with the frequent phrases.
-                place = np.fromiter(map(crc32, texts.to_pylist()), np.int64, len(texts)) % (8 * len(field))
-                kept = (field[place // 8] >> (place % 8).astype(np.uint8) & 1 == 1)[codes]
-                row, at, codes = row[kept], at[kept], codes[kept]
-                # Merge-join with itself at the next position. Each different pair is put together once.
-                first = np.flatnonzero((at[1:] == at[:-1] + 1) & (row[1:] == row[:-1]))
-                pairs, index = np.unique(codes[first].astype(np.int64) * len(texts) + codes[first + 1], return_inverse=True)
-                ends = last.take(pa.array(pairs % max(1, len(texts))))
-                texts = pc.binary_join_element_wise(texts.take(pa.array(pairs // max(1, len(texts)))), ends, b" ")
-                row, at, codes, last = row[first], at[first], index, ends
-            found, times = np.unique(lang.indices.to_numpy()[row].astype(np.int64) * len(texts) + codes, return_counts=True)
+                at = np.flatnonzero(begins)
+                place = reduce(np.bitwise_xor, (keys[at + i] << i for i in range(size))) % (8 * len(field))
+                begins[at] = field[place // 8] >> (place % 8).astype(np.uint8) & 1 == 1
+                # Merge-join with itself at the next position.
+                begins[:-1] &= begins[1:]
+                begins[width - size::width] = False
+            at = np.flatnonzero(begins)
+            at = at[at % width < ROW_WORDS]
+            _, first, times = np.unique(ngram_hashes(keys.view(np.uint64), words)[at], return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [lang.dictionary.take(pa.array(found // max(1, len(texts)))),
-                 texts.take(pa.array(found % max(1, len(texts)))).cast(pa.string()), pa.array(times, pa.int64())],
-                ["lang", "phrase", "times"])
-
-    @staticmethod
-    def _parts(batches: Iterator[pa.RecordBatch], most: int = 200_000) -> Iterator[pa.RecordBatch]:
-        """The same rows in batches of about ``most`` occurrences, or of one longer row."""
-        for batch in batches:
-            begin, start = batch.column("at").offsets.to_numpy(), 0
-            while start < batch.num_rows:
-                stop = max(start + 1, int(np.searchsorted(begin, begin[start] + most, "right")) - 1)
-                yield batch.slice(start, stop - start)
-                start = stop
+                [*(pa.array(keys[at[first] + i]) for i in range(words)), pa.array(times, pa.int64())],
+                [*(f"w{i}" for i in range(words)), "times"])
 
 
-def _marked(frequent: DataFrame) -> Broadcast:
-    """The bit field of frequent phrases."""
+def _marked(frequent: DataFrame, words: int) -> Broadcast:
+    """The bit field of frequent phrases, given by the keys of their words."""
     size = 8 * -(-min(MOST_BITS, 64 * frequent.count() + 64) // 8)
-    places = frequent.select(F.pmod(F.crc32(F.col("phrase").cast("binary")), F.lit(size)).alias("bit"))
+    mix: Column = reduce(Column.bitwiseXOR, (F.shiftleft(f"w{i}", i) for i in range(words)))
+    places = frequent.select(F.pmod(mix, F.lit(size)).alias("bit"))
     return frequent.sparkSession.sparkContext.broadcast(bytes(bit_field(places, size)[:size // 8]))
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> tuple[DataFrame, DataFrame]:
     """Frequent phrases ``lang, phrase, times, words`` of up to ``longest`` words, and all words ``lang, n`` per language."""
-    relation = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where("text IS NOT NULL")
-    relation = materialize(relation.mapInArrow(_words, RELATION), "occurrences")
-    sizes = relation.groupBy("lang").agg(F.sum(F.size("at")).alias("n"))
-    found = relation.select("lang", F.explode("phrase").alias("phrase")).groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("times"))
-    counts, marked = None, []
-    for words in range(1, longest + 1):
-        if words > 1:
-            found = relation.mapInArrow(_LongerPhrases(marked), "lang string, phrase string, times long").groupBy(
-                "lang", "phrase").agg(F.sum("times").alias("times"))
-        frequent = materialize(found.where(F.col("times") >= least).withColumn("words", F.lit(words)), "frequent-phrases")
-        counts = counts.unionByName(frequent) if counts else frequent
+    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where("text IS NOT NULL")
+    vocabulary = texts.mapInArrow(_vocabulary, "key long, lang string, phrase string, times long")
+    vocabulary = materialize(vocabulary.groupBy("key", "lang", "phrase").agg(F.sum("times").alias("times")), "vocabulary")
+    sizes = vocabulary.groupBy("lang").agg(F.sum("times").alias("n"))
+    relation = materialize(texts.mapInArrow(_Occurrences(longest), "keys array<long>"), "occurrences")
+    frequent = vocabulary.where(F.col("times") >= least)
+    counts = frequent.select("lang", "phrase", "times", F.lit(1).alias("words"))
+    marked = [_marked(frequent.select(F.col("key").alias("w0")), 1)]
+    for words in range(2, longest + 1):
+        keys = [f"w{i}" for i in range(words)]
+        found = relation.mapInArrow(_LongerPhrases(marked), ", ".join(f"{k} long" for k in [*keys, "times"]))
+        found = found.groupBy(*keys).agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+        found = materialize(found, "frequent-phrases")
+        # All words of a phrase are of one language.
+        named = found.join(frequent.select(F.col("key").alias("w0"), "lang", "phrase"), "w0")
+        for k in keys[1:]:
+            word = frequent.select(F.col("key").alias(k), F.col("phrase").alias("word"))
+            named = named.join(word, k).withColumn("phrase", F.concat_ws(" ", "phrase", "word")).drop("word")
+        counts = counts.unionByName(named.select("lang", "phrase", "times", F.lit(words).alias("words")))
         if words < longest:
-            marked = [*marked, _marked(frequent)]
-    return counts, sizes
+            marked.append(_marked(found, words))
+    return materialize(counts, "phrase-counts"), sizes
 
 
 def _scored(counts: DataFrame) -> DataFrame:
@@ -193,9 +231,11 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, percent: in
     """
     counts, sizes = phrase_counts(docs, longest, least)
     kept = _scored(counts).join(_covered(counts, percent), ["lang", "phrase"], "left_anti")
-    place = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    best = kept.withColumn("rank", place).where(F.col("rank") <= top)
-    return best.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    order = F.desc("score"), F.desc("a"), "phrase"
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS))
+    for group in (("lang", part), ("lang",)):
+        kept = kept.withColumn("rank", F.row_number().over(W.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= top)
+    return kept.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
