@@ -125,3 +125,21 @@ def test_hot_keys_finds_only_large_keys(spark):
     assert skew.hot_keys(df, "k", 0.1) == [1]
     assert skew.hot_keys(df, "k", 0.5) == []
     assert skew.hot_keys(df.where("k > 1"), "k", 0.01) == []
+
+
+def test_large_keys_are_spread_over_several_tasks(spark):
+    from wagerlens.operators import skew
+    # Half a percent of the rows is eight times the average of 1,600 tasks.
+    rows = [(1, i) for i in range(200)] + [(2, i) for i in range(10_000)] + [(1000 + i, i) for i in range(29_800)] + [(None, 1)]
+    df = spark.createDataFrame(rows, "k bigint, id bigint")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1600")
+    try:
+        hot = skew.key_tasks(df.coalesce(1), "k")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert hot == {1: 8, 2: 512}
+    salted = skew.salt_rows(df, "k", hot, "id")
+    assert {r.k: r.n for r in salted.where("k < 1000").groupBy("k").agg(F.countDistinct(skew.SALT).alias("n")).collect()} == {1: 8, 2: 512}
+    dims = skew.replicate_rows(df.select("k").distinct(), "k", hot)
+    assert salted.join(dims, ["k", skew.SALT]).count() == len(rows) - 1

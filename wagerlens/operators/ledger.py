@@ -273,13 +273,13 @@ def account_brands(accounts: DataFrame, rules: BrandRules = R.DEFAULT_BRAND) ->
 
 def tax_ledger(legs: DataFrame, wagers: DataFrame, accounts: DataFrame, bet_types: DataFrame,
                rating_history: DataFrame, affiliate_spans: DataFrame, rules: R.Rules = R.DEFAULT_RULES,
-               hot_accounts: list[int] | None = None, salt_buckets: int = skew.DEFAULT_BUCKETS,
+               hot_accounts: dict[int, int] | None = None,
                sports: DataFrame | None = None, bet_methods: DataFrame | None = None) -> DataFrame:
     """The 73-column ledger.
 
     ``sports`` and ``bet_methods`` label the codes; a code that they lack keeps its row without a label.
-    ``hot_accounts`` lists accounts large enough to need spreading over
-    several tasks; when None they are found with :func:`skew.hot_keys`.
+    ``hot_accounts`` says over how many tasks large accounts are spread;
+    when None they are found with :func:`skew.key_tasks`.
     """
     rows = ledger_union(bet_rows(legs, bet_types, sports, bet_methods),
                         transfer_rows(wagers, bet_types, rules.accounts.transfer_min_account, bet_methods))
@@ -287,14 +287,14 @@ def tax_ledger(legs: DataFrame, wagers: DataFrame, accounts: DataFrame, bet_type
     if hot_accounts is None:
         # Counted on the account column of the inputs alone: a narrow scan,
         # not a second evaluation of the shaped ledger.
-        hot_accounts = skew.hot_keys(
+        hot_accounts = skew.key_tasks(
             legs.select("AccountID").unionByName(
                 wagers.where(F.col("BetTypeID") == R.BET_TYPE_TRANSFER).select("AccountID")),
             "AccountID",
         )
-    rows = skew.salt_rows(rows, "AccountID", hot_accounts, salt_buckets, "WTLS_ID")
-    history = skew.replicate_rows(rating_history, "account_id", hot_accounts, salt_buckets)
-    spans = skew.replicate_rows(affiliate_spans, "account_id", hot_accounts, salt_buckets)
+    rows = skew.salt_rows(rows, "AccountID", hot_accounts, "WTLS_ID")
+    history = skew.replicate_rows(rating_history, "account_id", hot_accounts)
+    spans = skew.replicate_rows(affiliate_spans, "account_id", hot_accounts)
     clients = skew.replicate_rows(
         accounts.select(
             F.col("AccountID").alias("_c_account"),
@@ -303,7 +303,7 @@ def tax_ledger(legs: DataFrame, wagers: DataFrame, accounts: DataFrame, bet_type
             "DateOpened",
             "HeardAbout",
         ),
-        "_c_account", hot_accounts, salt_buckets,
+        "_c_account", hot_accounts,
     ).withColumnRenamed(skew.SALT, "_c_salt")
     rows = rating_as_of(rows, history, salt_col=skew.SALT)
     rows = affiliate_as_of(rows, spans, salt_col=skew.SALT)

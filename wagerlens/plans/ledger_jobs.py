@@ -62,15 +62,15 @@ def wallet_transfer_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _salted_legs(legs: DataFrame):
     legs = legs.withColumn("_day", F.to_date("TransactionDate"))
-    hot = skew.hot_keys(legs, "AccountID")
-    return skew.salt_rows(legs, "AccountID", hot, None, "WTLS_ID"), hot
+    hot = skew.key_tasks(legs, "AccountID")
+    return skew.salt_rows(legs, "AccountID", hot, "WTLS_ID"), hot
 
 
 def ledger_rating_as_of_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each leg with the client rating valid on its placement day."""
     t = Tables(spark, base_dir)
     legs, hot = _salted_legs(t.tax_legs.select("WTLS_ID", "AccountID", "TransactionDate"))
-    history = skew.replicate_rows(t.rating_history, "account_id", hot, None)
+    history = skew.replicate_rows(t.rating_history, "account_id", hot)
     return L.rating_as_of(legs, history, salt_col=skew.SALT).select(
         "WTLS_ID", "AccountID", "scd_version", "client_rating_scd"
     )
@@ -80,7 +80,7 @@ def ledger_affiliate_as_of_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each leg with the affiliate of every span covering its placement day."""
     t = Tables(spark, base_dir)
     legs, hot = _salted_legs(t.tax_legs.select("WTLS_ID", "AccountID", "TransactionDate"))
-    spans = skew.replicate_rows(t.affiliate_spans, "account_id", hot, None)
+    spans = skew.replicate_rows(t.affiliate_spans, "account_id", hot)
     return L.affiliate_as_of(legs, spans, salt_col=skew.SALT).select("WTLS_ID", "affiliate_name_scd")
 
 
