@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -93,3 +94,8 @@ def test_no_chain_without_excluded_users(spark):
     edges = spark.createDataFrame([("a", "1", 2), ("b", "1", 3)], "source string, target string, weight long")
     assert G.strongest_chains(edges, spark.createDataFrame([], "id string")).count() == 0
     assert G.strongest_chains(edges.limit(0), spark.createDataFrame([("a",)], "id string")).count() == 0
+
+
+def test_days_around_bonus_claims_are_not_sent_to_every_task(spark, sf001, capsys):
+    S.bonus_campaign_results_job(spark, sf001).explain()
+    assert re.search(r"SortMergeJoin \[AccountID#\d+L?, at#\d+\]", capsys.readouterr().out)

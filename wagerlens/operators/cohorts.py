@@ -53,7 +53,8 @@ def bonus_campaign_results(bonuses: DataFrame, daily: DataFrame, yesterday: date
         F.lit(-CAMPAIGN_DAYS), F.lit(CAMPAIGN_DAYS - 1))).alias("offset"), "claim")
     days = days.groupBy("AccountID", "BonusBetPromotion", F.date_add("claim", F.col("offset")).alias("at")).agg(
         F.count_if(F.col("offset") < 0).alias("before"), F.count_if(F.col("offset") >= 0).alias("after"))
-    active = days.join(daily, (F.col("AccountID") == F.col("account_id")) & (F.col("at") == F.col("transaction_date")))
+    # A claim has many days, which Spark takes to be as small as the claims: without the hint it may send them all to every task.
+    active = days.hint("merge").join(daily, (F.col("AccountID") == F.col("account_id")) & (F.col("at") == F.col("transaction_date")))
     names = {"deposits": "deposits", "turnover_amount": "turnover", "revenue_gross_amount": "revenue_gross"}
     sums = active.groupBy("BonusBetPromotion").agg(*(
         F.sum(F.col(c).cast("decimal(25,4)") * F.col(side).cast("decimal(9,0)")).alias(f"{names[c]}_{side}")

@@ -58,7 +58,8 @@ def deposit_limit_breaches(accounts: DataFrame, deposits: DataFrame, as_of: date
         F.struct(F.lit(name).alias("period"), F.lit(days).alias("days"), F.col(c).cast("decimal(19,4)").alias("deposit_limit"))
         for c, (name, days) in LIMIT_DAYS.items()))).alias("l")).select("AccountID", "l.*").where(
         F.col("deposit_limit") <= dec(R.NO_LIMIT_ABOVE))
-    spread = limits.join(deposits.where("deposits != 0"), F.col("AccountID") == F.col("account_id")).withColumn(
+    # Spark takes the limits to be as small as the accounts: without the hint it may send them all to every task.
+    spread = limits.hint("merge").join(deposits.where("deposits != 0"), F.col("AccountID") == F.col("account_id")).withColumn(
         "day", F.explode(F.expr("sequence(transaction_date, date_add(transaction_date, days - 1))"))).where(F.col("day") <= day(as_of))
     sums = spread.groupBy("AccountID", "period", "deposit_limit", "day").agg(F.sum("deposits").cast("decimal(38,4)").alias("total"))
     over = sums.where("total > deposit_limit AND total > 0")
