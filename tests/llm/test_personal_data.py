@@ -56,3 +56,12 @@ def test_tables_without_anything_to_learn_from(spark, texts):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, personal_data string")
     got = P.with_personal_data(docs, P.learn_finder(docs)).collect()
     assert [r.personal_data for r in got] == [[]] * len(texts)
+
+
+def test_every_document_is_learnt_from(spark):
+    """Texts without any number or address teach nothing, so their count must not matter."""
+    rows = [(f"write to a.b{i}@mail.example.com or call +1 (555) 010-{1000 + i}, not {i}.{i}.{i}.999",) for i in range(40)]
+    docs = spark.createDataFrame(rows, "text string")
+    alone, among_others = P.learn_finder(docs), P.learn_finder(docs.union(spark.range(50_000).selectExpr("'nothing here'")))
+    assert alone.trees.trees and among_others.trees.trees == alone.trees.trees
+    assert list(among_others.thresholds) == list(alone.thresholds)

@@ -7,7 +7,7 @@ those above a calibrated threshold are added where nothing certain is. So a
 card beside another card, or a phone number followed by an address, is found
 although the strict pattern takes both for one number.
 
-The trees learn from a bounded sample of documents. Right cases are what the
+The trees learn from all documents. Right cases are what the
 strict patterns accept, and the same spans in forms that those patterns do not
 know: phone numbers without country code and spelled-out addresses. Wrong cases
 fail a check of their format; what is neither is left out.
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,8 +29,8 @@ from wagerlens.llm.boosting import BoostedTrees
 from wagerlens.sources.tables import table_path
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents to learn from, at most about; share of accepted spans above a threshold that must be right.
-TRAINING_DOCUMENTS, PRECISION = 20_000, 0.95
+#: Share of accepted spans above a threshold that must be right.
+PRECISION = 0.95
 
 #: An address is found from its middle, so that long runs of letters are read once.
 NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -209,30 +210,32 @@ class Finder:
         return [(s, x) for s, x in candidates(text) if not any(taken[s[0]:s[1]])]
 
 
-def learn_finder(docs: DataFrame, most_documents: int = TRAINING_DOCUMENTS) -> Finder:
-    """Train on about ``most_documents`` rows of ``docs``, chosen by a hash of their text.
+def learn_finder(docs: DataFrame) -> Finder:
+    """Train on every text of ``docs``.
 
-    Half of the sample grows the trees, the other half sets each kind's
+    Half of the texts, by a hash, grow the trees; the others set each kind's
     threshold: the least chance above which at least ``PRECISION`` of the
     known cases are right. A kind without such a threshold gets no additions.
+    Cases are counted by their features, small whole numbers, so what reaches the
+    driver depends on the forms that occur and not on the number of documents.
     """
-    part = 1 + docs.count() // most_documents
 
     def cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for half, text in zip(batch.column("half").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                found += [(half, *case) for case in training_cases(text)]
+            found: Counter = Counter()
+            for half, text in zip(batch.column("half"), batch.column("text"), strict=True):
+                found.update((half.as_py(), right, *map(int, x)) for right, x in training_cases(text.as_py()))
             if found:
-                half, right, x = zip(*found, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(half, pa.int32()), pa.array(right), pa.array(
-                    [list(map(int, row)) for row in x], pa.list_(pa.int32()))], ["half", "is_right", "features"])
+                half, right, *x = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(half, pa.int32()), pa.array(right), pa.array(list(zip(*x, strict=True)), pa.list_(pa.int32())),
+                     pa.array(found.values(), pa.int64())], ["half", "is_right", "features", "times"])
 
     key = F.xxhash64("text")
-    sample = docs.where("text IS NOT NULL").where(F.pmod(key, F.lit(part)) == 0).select(
-        F.pmod(F.shiftright(key, 32), F.lit(2)).cast("int").alias("half"), "text")
-    counted = sample.mapInArrow(cases, "half int, is_right boolean, features array<int>").groupBy("half", "features").agg(
-        F.count_if("is_right").alias("positive"), F.count_if(~F.col("is_right")).alias("negative"))
+    texts = docs.where("text IS NOT NULL").select(F.pmod(F.shiftright(key, 32), F.lit(2)).cast("int").alias("half"), "text")
+    counted = texts.mapInArrow(cases, "half int, is_right boolean, features array<int>, times long").groupBy("half", "features").agg(
+        *(F.sum(F.when(F.col("is_right") == right, F.col("times")).otherwise(0)).alias(name)
+          for name, right in (("positive", True), ("negative", False))))
     rows = counted.orderBy("half", "features").collect()
     halves = []
     for half in (0, 1):
