@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
+from wagerlens.operators import daily as D
 from wagerlens.plans import daily_jobs as J
+from wagerlens.sources.schemas import WAGERS
 
 CASES = [
     (J.reporting_day_job, J.REPORTING_DAY_SQL),
@@ -34,3 +36,15 @@ def test_daily_summary_columns(spark, sf0001):
     df = J.daily_summary_job(spark, sf0001)
     assert len(df.columns) == 42
     assert df.count() == df.select("account_id", "transaction_date").distinct().count()
+
+
+def test_many_wagers_are_summed_in_more_tasks(spark, monkeypatch):
+    values = {"BetAndReturnsID": "id", "AccountID": "id % 70", "BetTypeID": "1", "BetStatusID": "1", "TotalAmount": "5", "BetAmount": "5",
+              "TransactionDate": "date_add(DATE'2024-01-01', CAST(id % 2 AS int))", "Finalised": "DATE'2024-01-03'"}
+    wagers = spark.range(2000).selectExpr(*(
+        f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in WAGERS.fields))
+    few = D.daily_activity(wagers)
+    monkeypatch.setattr(D, "TASK_WAGERS", 100)
+    many = D.daily_activity(wagers)
+    assert many.rdd.getNumPartitions() == 20
+    assert few.count() == 70 and sorted(map(str, many.collect())) == sorted(map(str, few.collect()))

@@ -38,6 +38,9 @@ REVENUE_MEASURES = [
 ]
 DAILY_MEASURES = WALLET_MEASURES + STAKE_MEASURES + PAYOUT_MEASURES + REVENUE_MEASURES
 
+#: Wagers for one task that sums them by account and day; a day's measures take about 3 KB of its memory.
+TASK_WAGERS = 200_000
+
 _ACTIVITY_COLUMNS = [
     "BetAndReturnsID", "AccountID", "TransactionDate", "Finalised", "BetTypeID", "BetStatusID",
     "BetAmount", "TotalAmount", "ReturnAmount", "BalanceEffect", "FreeBetBalance",
@@ -165,7 +168,14 @@ def daily_activity(wagers: DataFrame, measures: list[str] | None = None, day_rul
     if measures is not None:
         wanted = set(measures)
         aggs = [a for a, name in zip(aggs, DAILY_MEASURES) if name in wanted]
-    return reportable_wagers(wagers, day_rule).groupBy(*DAY_KEYS).agg(*aggs)
+    rows = reportable_wagers(wagers, day_rule)
+    # Days without activity of a kind are almost nothing in a shuffle, by whose bytes Spark would size the tasks, but not in memory.
+    tasks = wagers.count() // TASK_WAGERS
+    if tasks > wagers.sparkSession.sparkContext.defaultParallelism:
+        # With fewer partitions than is usual, a join would deal the days out again.
+        usual = int(wagers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartition(max(tasks, usual), *DAY_KEYS)
+    return rows.groupBy(*DAY_KEYS).agg(*aggs)
 
 
 def daily_distinct_keys(df: DataFrame, ts: str, key: str, metric: str) -> DataFrame:
