@@ -22,7 +22,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagerlens.sources.tables import materialize
@@ -243,10 +243,12 @@ def upsert(spark: SparkSession, target: str, source_rows: DataFrame, spec: FactS
     if not exists:
         key_layout(accepted, key).write.mode("overwrite").partitionBy(PART).parquet(target)
     elif touched:
-        kept = current.join(accepted.select(key), key, "left_anti")
+        # Stored and incoming rows meet in the exchange that also orders them for the write, so each moves once.
+        rows = current.withColumn("_new", F.lit(0)).unionByName(accepted.withColumn("_new", F.lit(1)))
+        newest = F.max("_new").over(Window.partitionBy(PART, key))
+        merged = key_layout(rows, key).withColumn("_newest", newest).where("_new = _newest").drop("_new", "_newest")
         staging = posixpath.join(target + "_staging", run)
-        merged = kept.unionByName(accepted.select(*kept.columns))
-        key_layout(merged, key).write.mode("overwrite").partitionBy(PART).parquet(staging)
+        merged.write.mode("overwrite").partitionBy(PART).parquet(staging)
         _touch(spark, posixpath.join(staging, READY))
         _swap_in(spark, staging, target, schema)
         fs, path, _ = _fs(spark, staging)
