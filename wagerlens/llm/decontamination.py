@@ -31,6 +31,8 @@ SCORE = 0.4
 LONG_PASSAGE = 20
 #: Of a shorter item all words must match, and of any other so many at least: set phrases are no passages.
 SHORT_ITEM = 8
+#: Bytes of text that a task takes at once; its arrays need many times as much memory.
+PIECE = 1 << 20
 #: Characters of items that are looked up in one pass; a task needs about six bytes of memory for each.
 BLOCK = 10_000_000
 
@@ -49,6 +51,7 @@ class Items:
         self.ids = items.column("item_id").combine_chunks()
         words, begin = _words(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts)
         self.items = [words[a:b] for a, b in zip(begin[:-1], begin[1:], strict=True)]
+        self.lengths = np.diff(begin)
         self.seeds = ngram_hashes(words, SEED)
         at = np.arange(len(self.seeds))
         self.owners = np.searchsorted(begin, at, "right") - 1
@@ -73,7 +76,7 @@ class Items:
         at, row, item, place = at[inside], row[inside], self.owners[seed[inside]], self.places[seed[inside]]
         order = np.lexsort((at, item, row))
         at, row, item, place = at[order], row[order], item[order], place[order]
-        length = np.array([len(x) for x in self.items])[item] if len(item) else item
+        length = self.lengths[item]
         apart = np.ones(len(at) + 1, bool)
         apart[1:-1] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(at) > length[1:])
         cuts = np.flatnonzero(apart)
@@ -130,7 +133,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def finder(items: Items) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "text", PIECE):
                 found = list(items.matches(batch.column("text")))
                 if found:
                     rows, own, *rest = zip(*found, strict=True)
@@ -150,7 +153,7 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFra
 
     def keeper(items: Items) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "text", PIECE):
                 clean = np.ones(batch.num_rows, bool)
                 clean[[row for row, *_ in items.matches(batch.column("text"))]] = False
                 yield batch.filter(pa.array(clean))
