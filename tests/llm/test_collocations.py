@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from wagerlens.llm import collocations as C
@@ -63,6 +66,25 @@ def test_a_small_bit_field_changes_nothing(spark, rows, monkeypatch):
     assert sorted(map(tuple, C.collocations(docs, 3, 5).collect())) == expected(rows, 3, 5, 50, 2000)
 
 
+def test_many_small_parts_change_nothing(spark, rows, monkeypatch):
+    monkeypatch.setattr(C, "PART_WORDS", 256)
+    monkeypatch.setattr(C, "ROWS_AT_ONCE", 7)
+    docs = spark.createDataFrame([(t, lang, "clash", 1) for t, lang in rows], SCHEMA).repartition(3)
+    assert sorted(map(tuple, C.collocations(docs, 3, 5).collect())) == expected(rows, 3, 5, 50, 2000)
+
+
+def test_phrases_travel_as_one_row_for_each_part():
+    # Made-up keys of 5,000 words in one language, nearly all pairs different.
+    keys = np.random.default_rng(2).integers(1, 1 << 62, (40, C.ROW_WORDS + 2))
+    batch = pa.RecordBatch.from_pydict({"keys": [row.tobytes() for row in keys]})
+    every = Mock(value=b"\xff" * 8)
+    found, = C._LongerPhrases([every], 3)(iter([batch]))
+    assert found.num_rows == 8
+    counted = [C._frequent_in(2, 1)(pa.Table.from_batches([found.slice(i, 1)] * 2)) for i in range(8)]
+    pairs = {(w0, w1): n for part in counted for w0, w1, n in zip(*part.to_pydict().values(), strict=True)}
+    assert pairs == {(int(row[i]), int(row[i + 1])): 2 for row in keys for i in range(C.ROW_WORDS)}
+
+
 def test_no_rows(spark):
     assert C.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 

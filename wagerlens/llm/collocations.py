@@ -21,7 +21,7 @@ through it costs time only, for every count is exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from hashlib import blake2b
 
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
 from wagerlens.llm.bits import bit_field
-from wagerlens.llm.words import mixed, ngram_hashes, slices, text_bytes, word_hashes
+from wagerlens.llm.words import mixed, slices, text_bytes, word_hashes
 from wagerlens.sources.tables import materialize, table_path
 
 #: Stands for a NULL language.
@@ -43,9 +43,14 @@ UNKNOWN = "und"
 MOST_BITS = 1 << 27
 #: Positions in a row of the relation.
 ROW_WORDS = 126
+#: Rows of the relation that a task writes at once.
+ROWS_AT_ONCE = 10_000
+#: Positions of the relation for each part in which phrases are counted, at least half of it. A task holds one part.
+PART_WORDS = 1 << 20
 #: Parts in which the candidates of a language are ranked before the best of each meet.
 RANK_PARTS = 64
 
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _is_break = np.zeros(256, bool)
 _is_break[list(b".,;:!?\n\v\f\r")] = True
 _is_gap = _is_break.copy()
@@ -118,30 +123,46 @@ class _Occurrences:
         for batch in slices(batches, "text"):
             stream = _Words(batch).stream()
             rows = -(-len(stream) // ROW_WORDS)
-            if rows:
-                padded = np.zeros(rows * ROW_WORDS + self.longest - 1, np.int64)
-                padded[:len(stream)] = stream
-                width = ROW_WORDS + self.longest - 1
-                keys = np.lib.stride_tricks.sliding_window_view(padded, width)[::ROW_WORDS].ravel()
-                offsets = pa.array(np.arange(rows + 1) * width, pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(keys))], ["keys"])
+            width = ROW_WORDS + self.longest - 1
+            padded = np.zeros(rows * ROW_WORDS + self.longest - 1, np.int64)
+            padded[:len(stream)] = stream
+            keys = np.lib.stride_tricks.sliding_window_view(padded, width)[::ROW_WORDS] if rows else padded[:0]
+            for i in range(0, rows, ROWS_AT_ONCE):
+                part = keys[i:i + ROWS_AT_ONCE]
+                offsets = np.arange(len(part) + 1, dtype=np.int32) * np.int32(8 * width)
+                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(part.tobytes())]
+                yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), len(part), buffers)], ["keys"])
+
+
+def _summed(keys: list[np.ndarray], times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different phrases, given by a key for each word, in order of their hashes.
+
+    Returns the hashes, and a row for each word's keys with the sums of ``times`` in a last one.
+    """
+    hashes = mixed(reduce(lambda h, k: h * _STEP + k, (k.view(np.uint64) for k in keys)))
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(order)), bool), hashes[1:] != hashes[:-1])))
+    sums = np.add.reduceat(times[order], first) if len(first) else times
+    return hashes[first], np.stack([*(k[order[first]] for k in keys), sums])
 
 
 class _LongerPhrases:
-    """How often each part of the relation holds phrases one word longer than those marked, ``w0, w1, ..., times``.
+    """Phrases one word longer than those marked, dealt into ``2 ** bits`` parts by hash: ``part, phrases``.
 
-    The relation of each shorter length is made anew from that of single words,
-    without what the bit field of its length does not mark.
+    A row has what a batch of the relation holds for a part, as :func:`_summed` gives it. The relation of
+    each shorter length is made anew from that of single words, without what the bit field of its length
+    does not mark.
     """
 
-    def __init__(self, marked: list[Broadcast]):
-        self.marked = marked
+    def __init__(self, marked: list[Broadcast], bits: int):
+        self.marked, self.bits = marked, bits
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = [np.frombuffer(m.value, np.uint8) for m in self.marked]
         words = len(fields) + 1
         for batch in batches:
-            keys = batch.column("keys").flatten().to_numpy()
+            keys = np.frombuffer(b"".join(batch.column("keys").to_pylist()), np.int64)
             width = len(keys) // max(1, batch.num_rows)
             begins = keys != 0
             for size, field in enumerate(fields, 1):
@@ -154,10 +175,25 @@ class _LongerPhrases:
                 begins[width - size::width] = False
             at = np.flatnonzero(begins)
             at = at[at % width < ROW_WORDS]
-            _, first, times = np.unique(ngram_hashes(keys.view(np.uint64), words)[at], return_index=True, return_counts=True)
+            hashes, phrases = _summed([keys[at + i] for i in range(words)], np.ones(len(at), np.int64))
+            part = (hashes >> np.uint64(64 - self.bits)).astype(np.int32)
+            cuts = np.flatnonzero(np.diff(part, prepend=-1))
+            ends = [*cuts[1:].tolist(), len(part)]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(keys[at[first] + i]) for i in range(words)), pa.array(times, pa.int64())],
-                [*(f"w{i}" for i in range(words)), "times"])
+                [pa.array(part[cuts]), pa.array([phrases[:, a:b].tobytes() for a, b in zip(cuts.tolist(), ends, strict=True)], pa.binary())],
+                ["part", "phrases"])
+
+
+def _frequent_in(words: int, least: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that gives the phrases ``w0, w1, ..., times`` of a part that occur ``least`` times in all its rows."""
+
+    def frequent(part: pa.Table) -> pa.Table:
+        found = [np.frombuffer(x.as_buffer(), np.int64).reshape(words + 1, -1) for x in part.column("phrases")]
+        *keys, times = np.concatenate(found, axis=1)
+        _, phrases = _summed(keys, times)
+        return pa.table(list(phrases[:, phrases[-1] >= least]), [*(f"w{i}" for i in range(words)), "times"])
+
+    return frequent
 
 
 def _marked(frequent: DataFrame, words: int) -> Broadcast:
@@ -174,14 +210,15 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> tuple[D
     vocabulary = texts.mapInArrow(_vocabulary, "key long, lang string, phrase string, times long")
     vocabulary = materialize(vocabulary.groupBy("key", "lang", "phrase").agg(F.sum("times").alias("times")), "vocabulary")
     sizes = vocabulary.groupBy("lang").agg(F.sum("times").alias("n"))
-    relation = materialize(texts.mapInArrow(_Occurrences(longest), "keys array<long>"), "occurrences")
+    relation = materialize(texts.mapInArrow(_Occurrences(longest), "keys binary"), "occurrences")
+    bits = max(1, (relation.count() * ROW_WORDS // PART_WORDS).bit_length())
     frequent = vocabulary.where(F.col("times") >= least)
     counts = frequent.select("lang", "phrase", "times", F.lit(1).alias("words"))
     marked = [_marked(frequent.select(F.col("key").alias("w0")), 1)]
     for words in range(2, longest + 1):
         keys = [f"w{i}" for i in range(words)]
-        found = relation.mapInArrow(_LongerPhrases(marked), ", ".join(f"{k} long" for k in [*keys, "times"]))
-        found = found.groupBy(*keys).agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+        found = relation.mapInArrow(_LongerPhrases(marked, bits), "part int, phrases binary").groupBy("part").applyInArrow(
+            _frequent_in(words, least), ", ".join(f"{k} long" for k in [*keys, "times"]))
         found = materialize(found, "frequent-phrases")
         # All words of a phrase are of one language.
         named = found.join(frequent.select(F.col("key").alias("w0"), "lang", "phrase"), "w0")
