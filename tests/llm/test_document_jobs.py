@@ -6,11 +6,13 @@ import itertools
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from wagerlens.llm import decontamination, language, mixing, personal_data, sharding, shingle_join, spotsigs, url_filter
+from wagerlens.llm import decontamination, language, mixing, personal_data, sharding, shingle_join, spotsigs, url_filter, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = "the of and to in stone river cloud paper green seven under night horse glass winter train music bread light".split()
@@ -316,3 +318,14 @@ def test_stages_leave_columns_of_any_name_alone(spark, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     got = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert len(got) == 60 and all(r[n] == f"{n} {r.doc_id}" for r in got for n in names)
+
+
+def test_shingles_of_a_large_batch_are_made_in_pieces_and_its_memory_goes_back(spark, monkeypatch):
+    pieces, pool = [], Mock()
+    made = words.shingle_sets
+    monkeypatch.setattr(words, "shingle_sets", lambda texts, size: pieces.append(texts.nbytes) or made(texts, size))
+    monkeypatch.setattr(words.pa, "default_memory_pool", lambda: pool)
+    texts = pa.array([f"{i} made up words " * 5_000 for i in range(40)])
+    assert len(set(shingle_join._text_key(5).func(texts).to_pylist())) == 40
+    assert len(pieces) > 1 and max(pieces) < 1.1 * shingle_join.PIECE
+    pool.release_unused.assert_called_once_with()

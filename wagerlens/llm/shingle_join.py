@@ -104,7 +104,7 @@ def _text_key(words: int):
 
     @F.arrow_udf("long")
     def key(texts: pa.Array) -> pa.Array:
-        return pa.array([_set_key(s) for start, count in W.cuts(texts)
+        return pa.array([_set_key(s) for start, count in W.cuts(texts, PIECE)
                          for s in W.shingle_sets(texts.slice(start, count), words)], pa.int64())
 
     return key

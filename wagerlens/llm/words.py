@@ -40,13 +40,18 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 4 <<
 
 
 def cuts(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
-    """Start and length of pieces of ``texts`` with about ``most_bytes``, or with one longer text."""
+    """Start and length of pieces of ``texts`` with about ``most_bytes``, or with one longer text.
+
+    After the last piece Arrow returns the memory it no longer uses: Spark keeps Python processes for
+    later tasks, and what they hold is missing elsewhere.
+    """
     begin = text_bytes(texts)[1]
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(begin, begin[start] + most_bytes, "right")) - 1)
         yield start, stop - start
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
