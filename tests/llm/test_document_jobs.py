@@ -186,6 +186,13 @@ def test_texts_in_no_known_language_go(spark, sf001):
     assert kept.where("doc_id >= 0").count() == docs.where(r"text RLIKE '\\p{L}'").count()
 
 
+def test_languages_are_guessed_once_for_the_median_score(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    median = language.median_score(docs, language.learn_profiles(docs))
+    assert median._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert 0 < median.first()[0] < 1
+
+
 def test_certain_and_added_personal_data(spark):
     # All addresses and numbers are made up for this test.
     plain = ["write to a.b@mail.example.com now", "host 10.20.30.40 is down", "card 4111111111111111 expired", "call +1 (555) 010-9999 today",

@@ -158,8 +158,14 @@ def least_score(labelled: DataFrame, profiles: dict[str, list[int]]) -> float:
 
     Short texts in a known language score less than long ones, but stay well above it.
     """
-    scored = with_language(labelled.where("lang IS NOT NULL").select("text"), profiles).where(f"lang_pred != '{UNKNOWN}'")
-    return (scored.agg(F.percentile_approx("score", 0.5)).first()[0] or 0.0) / 2
+    return (median_score(labelled, profiles).first()[0] or 0.0) / 2
+
+
+def median_score(labelled: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
+    """One row with the median score of the labelled texts that have a language, NULL if there is none."""
+    scored = with_language(labelled.where("lang IS NOT NULL").select("text"), profiles)
+    # A filter on the language would have Spark guess it twice, in two Python processes per task.
+    return scored.agg(F.percentile_approx(F.when(F.col("lang_pred") != UNKNOWN, F.col("score")), 0.5))
 
 
 def held_out(doc_id: str = "doc_id"):

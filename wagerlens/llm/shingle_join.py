@@ -308,14 +308,15 @@ def _verifier(percent: int):
         order = np.argsort(columns, kind="stable")
         rows, columns = rows[order], columns[order]
         common = np.zeros((len(keys), len(keys)), np.float32)
-        width = max(256, min(4096, (32 << 20) // (4 * len(keys))))
+        width = max(256, min(4096, (8 << 20) // (4 * len(keys))))
         for start in range(0, int(columns[-1]) + 1, width):
             a, b = np.searchsorted(columns, (start, start + width))
             held = np.zeros((len(keys), width), np.float32)
             held[rows[a:b], columns[a:b] - start] = 1
             common += held @ held.T
-        union = sizes[:, None] + sizes[None, :] - common
-        linked = 100 * common >= percent * union
+        linked = np.empty(common.shape, bool)
+        for i, shared in enumerate(common):  # a row at a time: the union of all pairs would take four times the memory of ``common``
+            linked[i] = 100 * shared.astype(np.int64) >= percent * (sizes[i] + sizes - shared.astype(np.int64))
         np.fill_diagonal(linked, True)
         return pa.table({"set_key": keys, "other": keys[_lowest_reachable(linked)]})
 
