@@ -6,6 +6,7 @@ import datetime as dt
 import posixpath
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from wagerlens.plans import ingest_jobs as J
@@ -146,3 +147,15 @@ def test_change_log_compaction_keeps_latest_rows(spark, scratch):
     assert sorted(map(tuple, changelog.latest(spark, log, ["k"]).collect())) == [(1, "d"), (2, "c"), (3, "e")]
     assert changelog.compact(spark, log, ["k"]) == 2
     assert sorted(map(tuple, changelog.latest(spark, log, ["k"]).collect())) == [(1, "d"), (2, "c"), (3, "e")]
+
+
+def test_storing_a_copy_computes_its_rows_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def see(k):
+        seen.add(1)
+        return str(k)
+
+    rows = spark.range(100).select(F.col("id").alias("k"), F.udf(see)("id").alias("v"))
+    copy = I.adopt_copy(spark, rows, posixpath.join(scratch, "once"), I.FactSpec("t", "k", ("ts",), part_keys=10))
+    assert seen.value == 100 and {(r.k, r.v) for r in copy.collect()} == {(k, str(k)) for k in range(100)}

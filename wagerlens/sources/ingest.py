@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from wagerlens.sources.tables import materialize
 
 PART = "_part"
+PIECE = "_piece"
+#: Pieces of a part that different tasks may write, each to a file of its own.
+PART_PIECES = 8
 READY = "_READY"
 DONE = "_DONE"
 
@@ -150,9 +153,14 @@ def with_partition(df: DataFrame, spec: FactSpec) -> DataFrame:
     return df.withColumn(PART, F.expr(f"{spec.key} div {spec.part_keys}"))
 
 
-def key_layout(df: DataFrame, key: str) -> DataFrame:
-    """Range-partition rows by key before a partitioned write, so that each task writes to one or two parts."""
-    return df.repartitionByRange(F.col(PART), F.col(key))
+def key_layout(df: DataFrame, spec: FactSpec) -> DataFrame:
+    """Bring the rows of each range of keys together before a partitioned write, so that a part gets few files.
+
+    Adds ``_piece``, the range within the part. The ranges follow from the keys alone:
+    ``repartitionByRange`` would first compute all rows once more to sample their keys.
+    """
+    piece = F.expr(f"{spec.key} div {max(1, spec.part_keys // PART_PIECES)}")
+    return df.withColumn(PIECE, piece).repartition(PART, PIECE)
 
 
 def read_copy(spark: SparkSession, path: str, columns: list[str], schema=None) -> DataFrame:
@@ -163,7 +171,7 @@ def read_copy(spark: SparkSession, path: str, columns: list[str], schema=None) -
 
 def adopt_copy(spark: SparkSession, rows: DataFrame, target: str, spec: FactSpec) -> DataFrame:
     """Store an existing replica as the partitioned analytics copy at ``target``."""
-    key_layout(with_partition(rows, spec), spec.key).write.mode("overwrite").partitionBy(PART).parquet(target)
+    key_layout(with_partition(rows, spec), spec).drop(PIECE).write.mode("overwrite").partitionBy(PART).parquet(target)
     return read_copy(spark, target, rows.columns)
 
 
@@ -241,12 +249,12 @@ def upsert(spark: SparkSession, target: str, source_rows: DataFrame, spec: FactS
     )
 
     if not exists:
-        key_layout(accepted, key).write.mode("overwrite").partitionBy(PART).parquet(target)
+        key_layout(accepted, spec).drop(PIECE).write.mode("overwrite").partitionBy(PART).parquet(target)
     elif touched:
         # Stored and incoming rows meet in the exchange that also orders them for the write, so each moves once.
         rows = current.withColumn("_new", F.lit(0)).unionByName(accepted.withColumn("_new", F.lit(1)))
-        newest = F.max("_new").over(Window.partitionBy(PART, key))
-        merged = key_layout(rows, key).withColumn("_newest", newest).where("_new = _newest").drop("_new", "_newest")
+        newest = F.max("_new").over(Window.partitionBy(PART, PIECE, key))
+        merged = key_layout(rows, spec).withColumn("_newest", newest).where("_new = _newest").drop("_new", "_newest", PIECE)
         staging = posixpath.join(target + "_staging", run)
         merged.write.mode("overwrite").partitionBy(PART).parquet(staging)
         _touch(spark, posixpath.join(staging, READY))
