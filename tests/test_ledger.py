@@ -143,3 +143,10 @@ def test_large_keys_are_spread_over_several_tasks(spark):
     assert {r.k: r.n for r in salted.where("k < 1000").groupBy("k").agg(F.countDistinct(skew.SALT).alias("n")).collect()} == {1: 8, 2: 512}
     dims = skew.replicate_rows(df.select("k").distinct(), "k", hot)
     assert salted.join(dims, ["k", skew.SALT]).count() == len(rows) - 1
+
+
+def test_exchange_by_transaction_carries_no_derived_columns(spark, sf0001):
+    t = Tables(spark, sf0001)
+    plan = L.bet_rows(t.tax_legs, t.bet_type_codes)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Window [row_number", 1)
+    assert "ProductType" in above and "ProductType" not in below

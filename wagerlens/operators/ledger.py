@@ -99,7 +99,8 @@ def number_legs(legs: DataFrame) -> DataFrame:
 def bet_rows(legs: DataFrame, bet_types: DataFrame, sports: DataFrame | None = None,
              bet_methods: DataFrame | None = None) -> DataFrame:
     """Shape bet legs into the 65 ledger columns (no row is gained or lost)."""
-    shaped = number_legs(leg_classes(leg_measures(legs), bet_types))
+    # Numbered first, so that the exchange by transaction carries no derived columns.
+    shaped = leg_classes(leg_measures(number_legs(legs)), bet_types)
     shaped = _attach_label(shaped, sports, "SportID", "Sport")
     shaped = _attach_label(shaped, bet_methods, "BetMethodID", "BetMethod")
     renames = {

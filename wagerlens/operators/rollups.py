@@ -3,16 +3,18 @@
 All measures are conditional aggregates of one ``groupBy(account_id)``
 over the per account and day rows (at most one row per account and day, so
 no group is larger than the number of days). Date windows are literal bounds
-derived from the reporting clock, so Catalyst folds them to constants.
+derived from the reporting clock, so that they are constants.
 """
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerlens.functions import rules as R
-from wagerlens.functions.clock import Clock, day
+from wagerlens.functions.clock import Clock
 
 LIFETIME_SUMS = [
     "deposits", "withdrawals", "adjustments", "deposits_count", "withdrawals_count", "adjustments_count",
@@ -24,8 +26,13 @@ TRAILING_MEASURES = ["deposits", "freebet_amount", "turnover_amount", "revenue_g
 WEEKDAYS = ["sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday"]
 
 
-def _zero_sum(cond: Column, value: str) -> Column:
-    return F.coalesce(F.sum(F.when(cond, F.col(value)).otherwise(F.lit(0))), F.lit(0))
+def _zero_sum(cond: str, value: str) -> Column:
+    """The sum of ``value`` where ``cond`` holds, 0 if nowhere. A filter skips the other rows, where adding zeros takes time."""
+    return F.expr(f"coalesce(sum({value}) FILTER (WHERE {cond}), 0)")
+
+
+def _between(first: date, last: date) -> str:
+    return f"transaction_date BETWEEN DATE'{first}' AND DATE'{last}'"
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -82,28 +89,25 @@ def weekday_aggs() -> list[Column]:
 
 def trailing_aggs(clock: Clock, measures: list[str], windows=R.TRAILING_WINDOWS) -> list[Column]:
     """Sums over the N days ending yesterday, and over today."""
-    d = F.col("transaction_date")
-    today = d == day(clock.as_of)
+    today = _between(clock.as_of, clock.as_of)
     out = []
     for m in measures:
         for n in windows:
-            inside = d.between(day(clock.days_back(n)), day(clock.yesterday))
+            inside = _between(clock.days_back(n), clock.yesterday)
             out.append(_zero_sum(inside, m).alias(f"{m}_last_{n}_days"))
         out.append(_zero_sum(today, m).alias(f"{m}_today"))
     return out
 
 
 def calendar_aggs(clock: Clock) -> list[Column]:
-    d = F.col("transaction_date")
-    this_week = d.between(day(clock.week_start), day(clock.as_of))
-    last_week = d.between(day(clock.last_week_start), day(clock.week_start) - F.expr("INTERVAL 1 DAY"))
-    this_month = d.between(day(clock.month_start), day(clock.as_of))
-    last_month = (d >= day(clock.last_month_start)) & (d < day(clock.month_start))
+    this_week = _between(clock.week_start, clock.as_of)
+    last_week = _between(clock.last_week_start, clock.week_start - timedelta(days=1))
+    months = month_bounds(clock)
     return [
         _zero_sum(last_week, "turnover_amount").alias("turnover_amount_last_week"),
         _zero_sum(this_week, "turnover_amount").alias("turnover_amount_this_week"),
-        _zero_sum(last_month, "revenue_gross_amount").alias("revenue_gross_amount_last_month"),
-        _zero_sum(this_month, "revenue_gross_amount").alias("revenue_gross_amount_this_month"),
+        _zero_sum(months["Last"], "revenue_gross_amount").alias("revenue_gross_amount_last_month"),
+        _zero_sum(months["This"], "revenue_gross_amount").alias("revenue_gross_amount_this_month"),
     ]
 
 
@@ -113,11 +117,11 @@ def monthly_net_revenue_aggs(clock: Clock) -> list[Column]:
     return [_zero_sum(months[m], "revenue_ngr_amount").alias(f"revenue_ngr_amount_{m.lower()}_month") for m in ("Last", "This")]
 
 
-def month_bounds(clock: Clock) -> dict[str, Column]:
-    d = F.col("transaction_date")
+def month_bounds(clock: Clock) -> dict[str, str]:
+    """Conditions for the days of last month and of this one up to today."""
     return {
-        "Last": (d >= day(clock.last_month_start)) & (d < day(clock.month_start)),
-        "This": d.between(day(clock.month_start), day(clock.as_of)),
+        "Last": _between(clock.last_month_start, clock.month_start - timedelta(days=1)),
+        "This": _between(clock.month_start, clock.as_of),
     }
 
 

@@ -236,7 +236,8 @@ def account_metrics(t: Tables, c: Clock, daily: DataFrame, rules: R.Rules = R.DE
     aggs = [*U.lifetime_aggs(), F.sum("revenue_ngr_amount").alias("revenue_ngr_amount_lifetime")]
     aggs += (U.average_aggs() + U.extreme_aggs() + U.activity_date_aggs() + U.weekday_aggs()
              + U.trailing_aggs(c, trailing) + U.calendar_aggs(c) + U.monthly_net_revenue_aggs(c) + U.monthly_kpi_aggs(c))
-    rollup = U.account_rollup(daily, aggs)
+    # An account's days lie in many files, so partial sums per task would hardly be fewer than days, and several times as wide.
+    rollup = U.account_rollup(daily.repartition("account_id"), aggs)
     recent = U.recent_deposits(daily)
     bonus = B.bonus_measures(t.bonus_bets, c)
     abuse = B.abuse_level(t.abuse_flags)
