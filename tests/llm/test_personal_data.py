@@ -34,6 +34,19 @@ def test_certain_spans_are_those_of_the_patterns():
         assert P.certain_spans(text) == plain_spans(text), text
 
 
+def test_rows_of_numbers_are_those_of_the_plain_pattern():
+    rng = random.Random(5)
+    for _ in range(30_000):
+        text = "".join(rng.choice(["+", "+", "(", "(", ")", "1", "23", " ", ".", "-", "a", "\u0663"]) for _ in range(rng.randrange(16)))
+        plain = [m.span() for m in re.finditer(r"\+?\(?[0-9](?:[ ().-]{0,3}[0-9])+", text)]
+        assert [m.span() for m in P.NUMBERS.finditer(text)] == plain, text
+
+
+def test_spelled_addresses_are_candidates_in_any_case():
+    for text in ("a.b (at) mail (dot) example", "a.b[AT]mail.example", "a.b@mail.example"):
+        assert [span for span, _ in P.candidates(text)] == [(0, len(text), 0)]
+
+
 @pytest.fixture(scope="module")
 def finder(spark):
     rows = [(i, f"write to a.b{i}@mail.example.com or call +1 (555) 010-{1000 + i} by 2024-01-15") for i in range(200)]

op5_personal_data: search texts for numbers three times faster

Symptom: Finding personal data took most of its CPU time in Python, even on texts without any number or address.
Evidence: the profiler counted 315 of 338 CPU seconds a GB in Python on 0.51 GB of documents. In plain Python, nearly all of that was the search for IP addresses, rows of numbers and spelled-out addresses, whose patterns begin with something optional or repeated, so that re tries them at every character.
Fix: The patterns for IP addresses and rows of numbers now begin with one set of characters, to which re skips. Spelled-out addresses are searched for only in texts with a bracketed "at". What is found stays the same; tests compare the rows of numbers with the plain pattern.
Effect: at 0.6 GB of input CPU 365 -> 181 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2178 -> 998 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 171 -> 139 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -36,13 +36,15 @@ PRECISION = 0.95
 NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 AT = re.compile("@")
 HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
-IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+#: Patterns of numbers begin with one set of characters, as ``re`` skips to those several times faster than to anything optional or repeated.
+IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: E-mail addresses that are spelled out, and rows of numbers.
 SPELLED_AT = re.compile(r" ?[\[(]at[\])] ?", re.I)
+BRACKETED_AT = re.compile(r"[\[(]at[\])]", re.I)
 SPELLED_HOST = re.compile(r"[A-Za-z0-9-]++(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]++)+", re.I)
-NUMBERS = re.compile(r"\+?\(?[0-9](?:[ ().-]{0,3}[0-9])+")
+NUMBERS = re.compile(r"[+(0-9](?:(?<=[0-9])|(?<=\+)\(?[0-9]|(?<=\()[0-9])(?:[ ().-]{0,3}[0-9])+")
 GROUP = re.compile(r"[0-9]+")
 #: Dates, spans of years and amounts like 12 345 678, which are no phone numbers; a country code and what follows it.
 OTHER_NUMBERS = re.compile(r"""(?<![0-9])(?:(?:19|20)[0-9]{2}[ .-][01]?[0-9][ .-][0-3]?[0-9]|[0-3]?[0-9][ .-][0-3]?[0-9][ .-](?:19|20)[0-9]{2}
@@ -98,7 +100,8 @@ def certain_spans(text: str) -> list[Span]:
 
 def candidates(text: str) -> Iterator[tuple[Span, list[int]]]:
     """Possible spans with their features: whole numbers from 0 to 20."""
-    for start, end in (*addresses(text), *addresses(text, SPELLED_AT, SPELLED_HOST)):
+    spelled = addresses(text, SPELLED_AT, SPELLED_HOST) if BRACKETED_AT.search(text) else ()
+    for start, end in (*addresses(text), *spelled):
         plain = SPELLED_AT.sub("@", re.sub(r" ?[\[(]dot[\])] ?", ".", text[start:end], flags=re.I))
         yield (start, end, 0), [0, min(20, plain.partition("@")[2].count(".")), [*addresses(plain)] == [(0, len(plain))], *[0] * 8]
     for m in NUMBERS.finditer(text):
