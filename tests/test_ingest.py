@@ -135,6 +135,19 @@ def test_report_without_a_merge_equals_the_merge(spark, scratch):
     assert tuple(report) == (1, 1, 2, 2)
 
 
+def test_report_counts_every_replaced_row(spark, scratch):
+    """Stored keys that repeat count once for each stored row, and an empty merge counts nothing."""
+    spec = I.FactSpec("t", "k", ("ts",), part_keys=10)
+    target = posixpath.join(scratch, "counted")
+    I.adopt_copy(spark, spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "n")], "k bigint, v string"), target, spec)
+    rows = spark.createDataFrame([(1, "c"), (3, "d"), (40, "e")], "k bigint, v string")
+    out = I.upsert(spark, target, rows, spec)
+    assert tuple(out.report.first()) == (2, 2, 4, 0)
+    assert sorted(map(tuple, out.table.collect()), key=repr) == [(1, "c"), (2, "b"), (3, "d"), (40, "e"), (None, "n")]
+    assert tuple(I.upsert(spark, target, rows.limit(0), spec).report.first()) == (0, 0, 0, 0)
+    assert tuple(I.upsert(spark, posixpath.join(scratch, "nothing"), rows.limit(0), spec).report.first()) == (0, 0, 0, 0)
+
+
 def test_change_log_compaction_keeps_latest_rows(spark, scratch):
     from wagerlens.streaming import changelog
     log = posixpath.join(scratch, "change-log")

@@ -48,6 +48,10 @@ def test_daily_activity_aggregates_before_each_exchange(spark, sf0001):
         assert "HashAggregate" in lines[i + 1], lines[i:i + 2]
 
 
+def test_preferences_read_the_legs_once(spark, sf0001):
+    assert plan_of(AJ.customer_preferences_job(spark, sf0001)).count("FileScan parquet") == 1
+
+
 def test_lookup_pushes_account(spark, sf0001):
     plan = plan_of(LJ.customer_ledger_lookup_job(spark, sf0001))
     assert "EqualTo(AccountID,1000007)" in plan

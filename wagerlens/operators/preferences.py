@@ -36,6 +36,8 @@ PREFERENCE_SLOTS = (
     ("channel", "fav_betting_channel", 1, None),
 )
 TOP_VENUES = 3
+#: The category of all of an account's legs.
+EVERY_LEG = "leg"
 
 
 def _clean(c: Column) -> Column:
@@ -44,7 +46,10 @@ def _clean(c: Column) -> Column:
 
 
 def preference_values(legs: DataFrame) -> DataFrame:
-    """One row per leg and category it contributes to: (AccountID, category, value)."""
+    """One row per leg and category it contributes to: (AccountID, category, value).
+
+    Each leg counts in ``EVERY_LEG`` too, so that an account's total needs no second look at the legs.
+    """
     race_letter = F.upper(F.trim(F.col("RaceType")))
     racing = F.col("SportID").isin(*R.RACING_SPORTS)
     weekday = F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.dayofweek("TransactionDate"))
@@ -63,18 +68,20 @@ def preference_values(legs: DataFrame) -> DataFrame:
         F.struct(F.concat(F.lit("venue_"), race_letter).alias("category"), F.when(racing, venue).alias("value")),
         F.struct(F.lit("venue").alias("category"), F.when(racing, venue).alias("value")),
         F.struct(F.lit("channel").alias("category"), F.lower(_clean(F.col("InterfaceTag"))).alias("value")),
+        F.struct(F.lit(EVERY_LEG).alias("category"), F.lit("").alias("value")),
     )
-    exploded = legs.select("AccountID", F.explode(items).alias("item")).select("AccountID", "item.*")
+    exploded = legs.where(F.col("AccountID").isNotNull()).select("AccountID", F.explode(items).alias("item")).select("AccountID", "item.*")
     return exploded.where(F.col("value").isNotNull() & F.col("category").isNotNull())
 
 
 def ranked_preferences(legs: DataFrame) -> DataFrame:
     """Per account and category: each value's rank, leg count and share of the account's legs."""
     counts = preference_values(legs).groupBy("AccountID", "category", "value").agg(F.count(F.lit(1)).alias("legs"))
-    totals = legs.groupBy("AccountID").agg(F.count(F.lit(1)).alias("_total"))
+    # Both windows share one exchange by account, where an account has one row per value.
+    total = F.max(F.when(F.col("category") == EVERY_LEG, F.col("legs"))).over(Window.partitionBy("AccountID"))
     w = Window.partitionBy("AccountID", "category").orderBy(F.col("legs").desc(), F.col("value").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w))
-    return ranked.join(totals, "AccountID").withColumn("share", F.col("legs") / F.col("_total")).drop("_total")
+    ranked = counts.withColumn("share", F.col("legs") / total).withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("category") != EVERY_LEG).select("AccountID", "category", "value", "legs", "rank", "share")
 
 
 def customer_preferences(legs: DataFrame) -> DataFrame:

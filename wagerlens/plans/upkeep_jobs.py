@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlens.functions.clock import Clock
@@ -50,20 +50,24 @@ def nightly_refresh(spark: SparkSession, base_dir: str, lake: str, c: Clock) ->
         merged[name] = I.incremental_load(spark, source, path, spec, c.load_window(), posixpath.join(lake, "quarantine", name)).table
     t.wagers, t.tax_legs = merged["wager_replica"], merged["leg_replica"]
 
-    def store(name: str, df: DataFrame, month_of: str | None = None) -> DataFrame:
+    def totals(amount: str) -> list[Column]:
+        return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,4)").alias("amount")]
+
+    stored = {}
+
+    def store(name: str, df: DataFrame, amount: str, month_of: str | None = None) -> DataFrame:
         path = posixpath.join(lake, name)
+        stored[name] = Observation()  # sums while the rows are written, so that they need not be read again
+        df = df.observe(stored[name], *totals(amount))
         return rebuild_table(by_month(df, month_of), path, [MONTH]).drop(MONTH) if month_of else rebuild_table(df, path)
 
-    ledger = store("tax_ledger", tax_ledger(t), "TransactionDate")
-    summary = store("daily_summary", daily_summary(t.wagers, t.tax_legs, c.now_local), "transaction_date")
-    metrics = store("account_metrics", account_metrics(t, c, summary))
-    out = None
-    for name, table, amount in (
-            ("wager_replica", t.wagers, "TotalAmount"), ("leg_replica", t.tax_legs, "TotalAmount"), ("tax_ledger", ledger, "Turnover"),
-            ("daily_summary", summary, "turnover_amount"), ("account_metrics", metrics, "turnover_amount_lifetime")):
-        row = table.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,4)").alias("amount"))
-        row = row.select(F.lit(name).alias("table_name"), "rows", "amount")
-        out = out.unionByName(row) if out else row
+    store("tax_ledger", tax_ledger(t), "Turnover", "TransactionDate")
+    summary = store("daily_summary", daily_summary(t.wagers, t.tax_legs, c.now_local), "turnover_amount", "transaction_date")
+    store("account_metrics", account_metrics(t, c, summary), "turnover_amount_lifetime")
+    out = spark.createDataFrame([(name, seen.get["rows"], seen.get["amount"]) for name, seen in stored.items()],
+                                "table_name string, rows bigint, amount decimal(38,4)")
+    for name, table in merged.items():
+        out = out.unionByName(table.agg(*totals("TotalAmount")).select(F.lit(name).alias("table_name"), "rows", "amount"))
     return out
 
 

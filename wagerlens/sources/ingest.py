@@ -22,13 +22,14 @@ import uuid
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagerlens.sources.tables import materialize
 
 PART = "_part"
 PIECE = "_piece"
+NEW = "_new"
 #: Pieces of a part that different tasks may write, each to a file of its own.
 PART_PIECES = 8
 READY = "_READY"
@@ -205,6 +206,39 @@ class MergeResult:
     rejected: DataFrame
 
 
+def merge_accepted(spark: SparkSession, target: str, accepted: DataFrame, spec: FactSpec) -> tuple[int, int]:
+    """Put ``accepted`` rows in place of the stored ones with their keys; creates the copy when it is missing.
+
+    ``_new`` numbers the rows from 1 in the order of their arrival; of one key the last row stays. Returns how
+    many stored rows were replaced and how many keys were inserted, both counted while the rows are written.
+    """
+    finish_pending(spark, target)
+    rows = with_partition(accepted, spec)
+    schema = rows.drop(NEW).schema
+    exists = path_exists(spark, target)
+    if exists:
+        touched = [r[PART] for r in rows.select(PART).distinct().collect()]
+        if not touched:
+            return 0, 0
+        current = spark.read.schema(schema).parquet(target).where(F.col(PART).isin(*touched))
+        rows = current.withColumn(NEW, F.lit(0)).unionByName(rows)
+    # Stored and incoming rows meet in the exchange that also orders them for the write, so each moves once.
+    same_key = Window.partitionBy(PART, PIECE, spec.key)
+    rows = key_layout(rows, spec).withColumns({"_oldest": F.min(NEW).over(same_key), "_newest": F.max(NEW).over(same_key)})
+    counts = Observation()
+    rows = rows.observe(counts, F.count_if(F.expr(f"{NEW} = 0 AND _newest > 0")).alias("updated"),
+                        F.count_if(F.expr(f"_oldest > 0 AND {NEW} = _newest")).alias("inserted"))
+    merged = rows.where(f"{NEW} = _newest").drop(NEW, "_oldest", "_newest", PIECE)
+    staging = posixpath.join(target + "_staging", uuid.uuid4().hex)
+    merged.write.mode("overwrite").partitionBy(PART).parquet(staging if exists else target)
+    if exists:
+        _touch(spark, posixpath.join(staging, READY))
+        _swap_in(spark, staging, target, schema)
+        fs, path, _ = _fs(spark, staging)
+        fs.delete(path, True)  # written above by this very merge
+    return counts.get["updated"], counts.get["inserted"]
+
+
 def upsert(spark: SparkSession, target: str, source_rows: DataFrame, spec: FactSpec,
            quarantine: str | None = None, keep_last_by: str | None = None) -> MergeResult:
     """Merge ``source_rows`` into the partitioned copy at ``target`` by key.
@@ -215,52 +249,16 @@ def upsert(spark: SparkSession, target: str, source_rows: DataFrame, spec: FactS
     rejected) and the rejected keys.
     """
     columns = [c for c in source_rows.columns if c != keep_last_by]
-    key = spec.key
-    finish_pending(spark, target)
-    run = uuid.uuid4().hex
-
     # Stage the incoming rows once: they are read several times below.
-    versions = materialize(key_versions(source_rows, key, keep_last_by), "merge-rows")
-    accepted, rejected = split_versions(versions, key, keep_last_by is not None)
-    accepted = with_partition(accepted, spec)
-    schema = accepted.schema
+    versions = materialize(key_versions(source_rows, spec.key, keep_last_by), "merge-rows")
+    accepted, rejected = split_versions(versions, spec.key, keep_last_by is not None)
+    schema = with_partition(accepted, spec).schema
     if quarantine:
         rejected.write.mode("append").parquet(quarantine)
 
-    exists = path_exists(spark, target)
-    current = matched = None
-    if exists:
-        touched = [r[PART] for r in accepted.select(PART).distinct().collect()]
-        current = spark.read.schema(schema).parquet(target).where(F.col(PART).isin(*touched))
-        matched = current.select(key).join(accepted.select(key), key, "left_semi")
-
-    # One pass over the accepted keys gives both counts; rejected rows are one per key already.
-    if matched is None:
-        n_accepted = n_inserted = accepted.count()
-    else:
-        seen = matched.select(key).withColumn("_seen", F.lit(True))
-        counts = accepted.select(key).join(seen, key, "left").agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(F.col("_seen").isNull()).alias("new")).first()
-        n_accepted, n_inserted = counts["n"], counts["new"]
-    n_rejected = rejected.count()
-    report = spark.createDataFrame(
-        [(n_accepted - n_inserted, n_inserted, n_accepted, n_rejected)],
-        "updated bigint, inserted bigint, affected bigint, rejected bigint",
-    )
-
-    if not exists:
-        key_layout(accepted, spec).drop(PIECE).write.mode("overwrite").partitionBy(PART).parquet(target)
-    elif touched:
-        # Stored and incoming rows meet in the exchange that also orders them for the write, so each moves once.
-        rows = current.withColumn("_new", F.lit(0)).unionByName(accepted.withColumn("_new", F.lit(1)))
-        newest = F.max("_new").over(Window.partitionBy(PART, PIECE, key))
-        merged = key_layout(rows, spec).withColumn("_newest", newest).where("_new = _newest").drop("_new", "_newest", PIECE)
-        staging = posixpath.join(target + "_staging", run)
-        merged.write.mode("overwrite").partitionBy(PART).parquet(staging)
-        _touch(spark, posixpath.join(staging, READY))
-        _swap_in(spark, staging, target, schema)
-        fs, path, _ = _fs(spark, staging)
-        fs.delete(path, True)  # written above by this very merge
+    updated, inserted = merge_accepted(spark, target, accepted.withColumn(NEW, F.lit(1)), spec)
+    report = spark.createDataFrame([(updated, inserted, updated + inserted, rejected.count())],
+                                   "updated bigint, inserted bigint, affected bigint, rejected bigint")
     return MergeResult(read_copy(spark, target, columns, schema), report, rejected)
 
 
