@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import posixpath
 
 import pytest
@@ -148,6 +149,39 @@ def test_report_counts_every_replaced_row(spark, scratch):
     assert tuple(I.upsert(spark, posixpath.join(scratch, "nothing"), rows.limit(0), spec).report.first()) == (0, 0, 0, 0)
 
 
+def test_stream_merges_once_per_run_and_after_a_stop(spark, scratch, sf0001, monkeypatch):
+    """Made-up versions of two wagers: the last file wins, also if the first run stops before its merge."""
+    from wagerlens.streaming.wager_ingest import ingest_wager_stream
+    lake = posixpath.join(scratch, "stream-runs")
+    inbox, target, checkpoint, quarantine = (posixpath.join(lake, x) for x in ("inbox", "copy", "progress", "bad"))
+    replica = read_table(spark, sf0001, "wager_replica")
+    two = replica.orderBy("BetAndReturnsID").limit(2).localCheckpoint()
+    merge, merges = I.merge_accepted, []
+
+    def arrive(*outcomes):
+        for outcome in outcomes:
+            two.withColumn("Outcome", F.lit(outcome)).coalesce(1).write.mode("append").parquet(inbox)
+
+    def run():
+        return ingest_wager_stream(spark, inbox, target, checkpoint, replica, quarantine, files_per_batch=1)
+
+    def stop(*_):
+        raise InterruptedError
+
+    arrive("a", "b", "c")
+    monkeypatch.setattr(I, "merge_accepted", stop)
+    with pytest.raises(InterruptedError):
+        run()
+    os.makedirs(posixpath.join(checkpoint + "_kept", "broken-off", "batch=0"))  # a batch that was never written
+    monkeypatch.setattr(I, "merge_accepted", lambda *a: merges.append(a) or merge(*a))
+    changed = run().join(two.select("BetAndReturnsID"), "BetAndReturnsID")
+    assert [r.Outcome for r in changed.collect()] == ["c", "c"] and len(merges) == 1
+    arrive("d", "e")
+    out = run()
+    assert [r.Outcome for r in out.join(two.select("BetAndReturnsID"), "BetAndReturnsID").collect()] == ["e", "e"]
+    assert len(merges) == 2 and out.count() == replica.count() and spark.read.parquet(quarantine).count() == 0
+
+
 def test_change_log_compaction_keeps_latest_rows(spark, scratch):
     from wagerlens.streaming import changelog
     log = posixpath.join(scratch, "change-log")

streaming_wager_ingest: merge all batches of a run at once

Symptom: Every micro-batch rewrote the touched parts of the replica, so with more files, and hence more batches, the cost grows with the number of batches times the size of the replica.
Evidence: On 0.05 GB, with four batches in two runs, the profiler counted 7,767,696 rows read and 722 MB shuffled; most stages belonged to the four merges.
Fix: A run keeps its batches beside the checkpoint and merges them together at its end, the last batch winning for each key. Batches of an interrupted run are merged when the next one starts. More batches are dealt out in more pieces, so that a task sorts no more than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 949 -> 928 s, shuffle 7.35 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 3.17 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4153 -> 3283 s, shuffle 44.17 -> 34.07 GB, spill 0.00 -> 0.00 GB, read 27.30 -> 19.21 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 960 -> 722 s, shuffle 7.29 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 3.14 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -30,6 +30,7 @@ from wagerlens.sources.tables import materialize
 PART = "_part"
 PIECE = "_piece"
 NEW = "_new"
+BATCH = "batch"
 #: Pieces of a part that different tasks may write, each to a file of its own.
 PART_PIECES = 8
 READY = "_READY"
@@ -154,13 +155,13 @@ def with_partition(df: DataFrame, spec: FactSpec) -> DataFrame:
     return df.withColumn(PART, F.expr(f"{spec.key} div {spec.part_keys}"))
 
 
-def key_layout(df: DataFrame, spec: FactSpec) -> DataFrame:
+def key_layout(df: DataFrame, spec: FactSpec, pieces: int = PART_PIECES) -> DataFrame:
     """Bring the rows of each range of keys together before a partitioned write, so that a part gets few files.
 
     Adds ``_piece``, the range within the part. The ranges follow from the keys alone:
     ``repartitionByRange`` would first compute all rows once more to sample their keys.
     """
-    piece = F.expr(f"{spec.key} div {max(1, spec.part_keys // PART_PIECES)}")
+    piece = F.expr(f"{spec.key} div {max(1, spec.part_keys // pieces)}")
     return df.withColumn(PIECE, piece).repartition(PART, PIECE)
 
 
@@ -206,11 +207,12 @@ class MergeResult:
     rejected: DataFrame
 
 
-def merge_accepted(spark: SparkSession, target: str, accepted: DataFrame, spec: FactSpec) -> tuple[int, int]:
+def merge_accepted(spark: SparkSession, target: str, accepted: DataFrame, spec: FactSpec, batches: int = 1) -> tuple[int, int]:
     """Put ``accepted`` rows in place of the stored ones with their keys; creates the copy when it is missing.
 
     ``_new`` numbers the rows from 1 in the order of their arrival; of one key the last row stays. Returns how
     many stored rows were replaced and how many keys were inserted, both counted while the rows are written.
+    The rows of several ``batches`` are dealt out in as many times more pieces, so that no task sorts more than for one.
     """
     finish_pending(spark, target)
     rows = with_partition(accepted, spec)
@@ -224,7 +226,7 @@ def merge_accepted(spark: SparkSession, target: str, accepted: DataFrame, spec:
         rows = current.withColumn(NEW, F.lit(0)).unionByName(rows)
     # Stored and incoming rows meet in the exchange that also orders them for the write, so each moves once.
     same_key = Window.partitionBy(PART, PIECE, spec.key)
-    rows = key_layout(rows, spec).withColumns({"_oldest": F.min(NEW).over(same_key), "_newest": F.max(NEW).over(same_key)})
+    rows = key_layout(rows, spec, PART_PIECES * batches).withColumns({"_oldest": F.min(NEW).over(same_key), "_newest": F.max(NEW).over(same_key)})
     counts = Observation()
     rows = rows.observe(counts, F.count_if(F.expr(f"{NEW} = 0 AND _newest > 0")).alias("updated"),
                         F.count_if(F.expr(f"_oldest > 0 AND {NEW} = _newest")).alias("inserted"))
@@ -239,6 +241,35 @@ def merge_accepted(spark: SparkSession, target: str, accepted: DataFrame, spec:
     return counts.get["updated"], counts.get["inserted"]
 
 
+def keep_batch(batch: DataFrame, batch_id: int, run: str, spec: FactSpec, keep_last_by: str, quarantine: str | None = None) -> None:
+    """Store the :func:`key_versions` of a batch in the folder ``run`` for :func:`merge_batches`; report its conflicts."""
+    spark, path = batch.sparkSession, posixpath.join(run, f"{BATCH}={batch_id}")
+    versions = key_versions(batch, spec.key, keep_last_by)
+    versions.write.mode("overwrite").parquet(path)
+    if quarantine:
+        stored = spark.read.schema(versions.schema).parquet(path)
+        split_versions(stored, spec.key, keep_last=True)[1].write.mode("append").parquet(quarantine)
+    _touch(spark, posixpath.join(path, READY))
+
+
+def merge_batches(spark: SparkSession, kept: str, target: str, spec: FactSpec, own: str | None = None) -> None:
+    """Merge at once the complete batches of each run under ``kept`` that has not been merged yet.
+
+    The caller's ``own`` run is removed afterwards; others are only marked.
+    """
+    for run in list_dirs(spark, kept):
+        done = posixpath.join(run, DONE)
+        batches = [b for b in list_dirs(spark, run) if path_exists(spark, posixpath.join(b, READY))]
+        if batches and not path_exists(spark, done):
+            order = F.col(BATCH).cast("long") + 1
+            rows = spark.read.option("basePath", run).parquet(*batches).where("_key IS NOT NULL").select("_row.*", order.alias(NEW))
+            merge_accepted(spark, target, rows, spec, len(batches))
+            _touch(spark, done)
+    if own:
+        fs, path, _ = _fs(spark, own)
+        fs.delete(path, True)
+
+
 def upsert(spark: SparkSession, target: str, source_rows: DataFrame, spec: FactSpec,
            quarantine: str | None = None, keep_last_by: str | None = None) -> MergeResult:
     """Merge ``source_rows`` into the partitioned copy at ``target`` by key.

@@ -1,20 +1,23 @@
 """Streaming ingest of wager files into the analytics replica.
 
-New Parquet files in the source folder are read as a stream. Each
-micro-batch is merged into the partitioned replica by key (see
-:func:`wagerlens.sources.ingest.upsert`): an identical repeat changes
-nothing, a new key is inserted, a changed row replaces the stored one. Two
-different rows of one key in the same batch keep the later arrival (file
-order, then row order) and the key is written to the quarantine.
-
-Progress lives in the streaming checkpoint; a batch replayed after a crash
-merges the same rows again, which changes nothing, so a restart neither
-loses nor repeats rows.
+New Parquet files in the source folder are read as a stream. Each micro-batch
+is kept beside the checkpoint, and all batches of a run are merged into the
+partitioned replica at once (see :func:`wagerlens.sources.ingest.merge_batches`),
+so the replica is rewritten once however many batches arrive: an identical
+repeat changes nothing, a new key is inserted, a changed row replaces the stored
+one and the rows of earlier batches. Two different rows of one key in the same
+batch keep the later arrival (file order, then row order) and the key is written
+to the quarantine.
+
+Progress lives in the streaming checkpoint. What an interrupted run has kept is
+merged before the next one starts; a batch replayed after a crash merges the same
+rows again, which changes nothing, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,17 +53,24 @@ def ingest_wager_stream(spark: SparkSession, source_dir: str, target: str, check
     if initial is not None and not I.path_exists(spark, target):
         I.adopt_copy(spark, initial, target, I.WAGERS_SPEC)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        I.upsert(batch.sparkSession, target, batch, I.WAGERS_SPEC, quarantine, keep_last_by=ARRIVAL)
+    kept = checkpoint.rstrip("/") + "_kept"
+    I.merge_batches(spark, kept, target, I.WAGERS_SPEC)
+    run = posixpath.join(kept, uuid.uuid4().hex)
+
+    def keep_batch(batch: DataFrame, batch_id: int) -> None:
+        I.keep_batch(batch, batch_id, run, I.WAGERS_SPEC, ARRIVAL, quarantine)
 
     query = (
         wager_stream(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(merge_batch)
+        .writeStream.foreachBatch(keep_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        I.merge_batches(spark, kept, target, I.WAGERS_SPEC, own=run)
     return I.read_copy(spark, target, WAGER_COLUMNS)
 
 
